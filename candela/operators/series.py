@@ -52,8 +52,9 @@ def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_RO
               .withColumn("_len", F.least(
                   F.lit(chunk_rows).cast("bigint"),
                   n - F.col("_chunk") * F.lit(chunk_rows))))
-    spread = (chunks.repartition(num_partitions) if num_partitions
-              else chunks.repartition())
+    if num_partitions is None:
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(num_partitions)
     return (spread.withColumn("_i", F.explode(F.sequence(
                 F.lit(1).cast("bigint"), F.col("_len"))))
             .drop("_chunk", "_len", "_i", count_col))
