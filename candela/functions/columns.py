@@ -84,3 +84,19 @@ def hash_split_is_train(ticker_col: str = "ticker", date_col: str = "date") -> C
                       F.date_format(F.col(date_col), "yyyy-MM-dd"),
                       F.lit(HASH_SPLIT_SEED))
     return F.substring(F.md5(key), 1, 4) < F.lit(HASH_SPLIT_CUTOFF)
+
+
+def sql_without_nan(name: str) -> str:
+    """DuckDB expression: ``name`` with NaN read as NULL."""
+    return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
+
+
+# DuckDB relation over the ``bars`` view with NaN prices read as NULL; the
+# reference SQL of the bar reports selects from it.
+CLEAN_BARS_SQL = f"""(SELECT date, {sql_without_nan('open')} AS open, {sql_without_nan('high')} AS high,
+       {sql_without_nan('low')} AS low, {sql_without_nan('close')} AS close, volume, ticker
+FROM bars)"""
+
+# Traded value and close turnover as DuckDB expressions over CLEAN_BARS_SQL.
+TRADED_VALUE_EXPR = "volume * ((open + high + low + close) / 4)"
+CLOSE_TURNOVER_EXPR = "volume * close"

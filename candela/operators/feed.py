@@ -79,3 +79,60 @@ def merge_current_bars(bars: DataFrame, current: DataFrame) -> DataFrame:
                   "left_anti")
             .select(*BAR_COLUMNS))
     return kept.unionByName(current.select(*BAR_COLUMNS))
+
+
+# Reference SQL (DuckDB, over ``bars`` and ``bar_updates`` views).
+FEED_REDELIVERY_DEDUP_SQL = """
+SELECT update_id, received_at, ticker, date, open, high, low, close, volume
+FROM bar_updates
+QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
+"""
+
+FEED_LATEST_BARS_SQL = """
+SELECT upper(trim(ticker)) AS ticker, date, open, high, low, close, volume,
+       update_id, received_at
+FROM bar_updates
+WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL)
+QUALIFY row_number() OVER (PARTITION BY upper(trim(ticker)), date
+                           ORDER BY received_at DESC, update_id DESC) = 1
+"""
+
+FEED_LATE_CORRECTIONS_SQL = """
+SELECT update_id, upper(trim(ticker)) AS ticker, date, received_at,
+       CAST(date_diff('day', date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER)
+         AS days_late
+FROM bar_updates
+WHERE CAST(timezone('UTC', received_at) AS DATE) > date
+QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
+"""
+
+BARS_UPSERT_FROM_FEED_SQL = f"""
+WITH cur AS ({FEED_LATEST_BARS_SQL})
+SELECT b.date, b.open, b.high, b.low, b.close, b.volume, b.ticker
+FROM bars b
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.ticker = upper(trim(b.ticker))
+                  AND cur.date = b.date)
+UNION ALL
+SELECT date, open, high, low, close, volume, ticker FROM cur
+"""
+
+MERGED_DAILY_TOTAL_TRADED_VALUE_SQL = f"""
+SELECT date, CAST(sum(volume * ((o + h + l + c) / 4)) AS DOUBLE) AS days_avg_trade
+FROM (SELECT date, volume,
+             CASE WHEN isnan(open) THEN NULL ELSE open END AS o,
+             CASE WHEN isnan(high) THEN NULL ELSE high END AS h,
+             CASE WHEN isnan(low) THEN NULL ELSE low END AS l,
+             CASE WHEN isnan(close) THEN NULL ELSE close END AS c
+      FROM ({BARS_UPSERT_FROM_FEED_SQL}))
+GROUP BY date ORDER BY date
+"""
+
+FEED_TICKER_DAILY_VALUE_SQL = f"""
+SELECT date, ticker, volume * ((open + high + low + close) / 4) AS average_return, update_id
+FROM ({FEED_LATEST_BARS_SQL})
+"""
+
+FEED_DAILY_VALUE_SQL = f"""
+SELECT date, CAST(sum(volume * ((open + high + low + close) / 4)) AS DOUBLE) AS days_avg_trade
+FROM ({FEED_LATEST_BARS_SQL}) GROUP BY date ORDER BY date
+"""

@@ -11,16 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions import close_turnover as close_turnover_expr
-from candela.functions import mean_price, traded_value as traded_value_expr
+from candela.functions import PRICE_COLUMNS, without_nan
+from candela.functions import traded_value as traded_value_expr
+from candela.functions.columns import (
+    CLEAN_BARS_SQL,
+    CLOSE_TURNOVER_EXPR,
+    TRADED_VALUE_EXPR,
+)
+from candela.functions.columns import sql_without_nan as _n
 
 
 def with_average_price(bars: DataFrame) -> DataFrame:
     """Add ``average_price``: the four-price mean rounded half up to cents.
 
     Null when any price is null or NaN; zero and negative prices are used as
-    they are.
+    they are. The mean is taken in decimal arithmetic on the prices as written
+    (205.57, not its nearest binary fraction), so a mean of exactly 207.985
+    rounds up to 207.99 rather than falling just below the half.
     """
-    return bars.withColumn("average_price", F.round(mean_price(bars), 2))
+    exact = [without_nan(bars, p).try_cast(EXACT_PRICE_TYPE) for p in PRICE_COLUMNS]
+    mean = (exact[0] + exact[1] + exact[2] + exact[3]) / F.lit(4)
+    return bars.withColumn("average_price", F.round(mean, 2).cast("double"))
 
 
 def with_traded_value(bars: DataFrame) -> DataFrame:
@@ -50,3 +61,39 @@ def bars_by_turnover(bars: DataFrame) -> DataFrame:
     return (with_close_turnover(bars)
             .select("stock_name", "average_trade")
             .orderBy(F.desc_nulls_last("average_trade")))
+
+
+# Decimal type the four prices are read into for the rounded mean.
+EXACT_PRICE_TYPE = "decimal(28,8)"
+
+# Reference SQL (DuckDB, over a ``bars`` view) for the per-bar projections.
+OHLC_AVERAGE_PRICE_SQL = f"""
+SELECT date, open, high, low, close, volume, ticker,
+       CAST(round((CAST({_n('open')} AS DECIMAL(28,8)) + CAST({_n('high')} AS DECIMAL(28,8))
+                   + CAST({_n('low')} AS DECIMAL(28,8)) + CAST({_n('close')} AS DECIMAL(28,8)))
+                  * 0.25, 2) AS DOUBLE) AS average_price
+FROM bars
+"""
+
+TRADED_VALUE_SQL = f"""
+SELECT date, open, high, low, close, volume, ticker,
+       volume * (({_n('open')} + {_n('high')} + {_n('low')} + {_n('close')}) / 4)
+         AS average_return
+FROM bars
+"""
+
+TICKER_DAILY_TRADED_VALUE_SQL = f"""
+SELECT date, {TRADED_VALUE_EXPR} AS average_return, ticker
+FROM {CLEAN_BARS_SQL} ORDER BY date, ticker
+"""
+
+CLOSE_TURNOVER_SQL = f"""
+SELECT date, open, high, low, close, volume, ticker AS stock_name,
+       volume * {_n('close')} AS average_trade
+FROM bars
+"""
+
+BARS_BY_TURNOVER_SQL = f"""
+SELECT ticker AS stock_name, {CLOSE_TURNOVER_EXPR} AS average_trade
+FROM {CLEAN_BARS_SQL} ORDER BY average_trade DESC NULLS LAST
+"""

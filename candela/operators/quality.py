@@ -121,3 +121,48 @@ def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2)
             .select("ticker", "date", "rows", "versions"))
+
+
+# Reference SQL (DuckDB, over a ``bars`` view).
+_VERSIONS_SQL = """
+SELECT date, open, high, low, close, volume, ticker, count(*) AS copies
+FROM bars GROUP BY ALL
+"""
+
+DUPLICATE_BAR_KEYS_SQL = f"""
+SELECT ticker, date, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS versions
+FROM ({_VERSIONS_SQL}) GROUP BY ticker, date HAVING sum(copies) >= 2
+"""
+
+_N = {p: f"CASE WHEN isnan({p}) THEN NULL ELSE {p} END" for p in PRICE_COLUMNS}
+_ALL_PRESENT = " AND ".join(f"({_N[p]}) IS NOT NULL" for p in PRICE_COLUMNS)
+
+BAR_QUALITY_CHECKS_SQL = f"""
+WITH r AS (
+  SELECT
+    count_if(NOT ({_ALL_PRESENT})) AS null_price,
+    count_if(volume IS NULL) AS null_volume,
+    count_if(volume < 0) AS negative_volume,
+    count_if({' OR '.join(f"coalesce(({_N[p]}) <= 0, false)" for p in PRICE_COLUMNS)})
+      AS nonpositive_price,
+    count_if(({_ALL_PRESENT}) AND (high < low OR open < low OR open > high
+                                   OR close < low OR close > high)) AS inverted_range,
+    count_if(dayofweek(date) IN (0, 6)) AS weekend_date,
+    count_if(ticker <> upper(trim(ticker))) AS untidy_ticker
+  FROM bars),
+v AS (SELECT *, count(*) OVER (PARTITION BY ticker, date) AS versions
+      FROM ({_VERSIONS_SQL})),
+c AS (SELECT coalesce(sum(copies - 1), 0) AS repeated_row,
+             coalesce(sum(CASE WHEN versions >= 2 THEN copies END), 0) AS conflicting_key
+      FROM v)
+SELECT rule, bad_rows::BIGINT AS bad_rows FROM (
+  SELECT 'null_price' AS rule, null_price AS bad_rows FROM r
+  UNION ALL SELECT 'null_volume', null_volume FROM r
+  UNION ALL SELECT 'negative_volume', negative_volume FROM r
+  UNION ALL SELECT 'nonpositive_price', nonpositive_price FROM r
+  UNION ALL SELECT 'inverted_range', inverted_range FROM r
+  UNION ALL SELECT 'weekend_date', weekend_date FROM r
+  UNION ALL SELECT 'untidy_ticker', untidy_ticker FROM r
+  UNION ALL SELECT 'repeated_row', repeated_row FROM c
+  UNION ALL SELECT 'conflicting_key', conflicting_key FROM c)
+"""

@@ -22,7 +22,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators.features import MAX_BROADCAST_TICKERS
+from candela.operators.features import (
+    MAX_BROADCAST_TICKERS,
+    TICKER_INDEX_SQL,
+    TRAIN_TEST_HASH_SPLIT_SQL,
+)
 from candela.session import checkpoint_root
 
 TERM_PREVIOUS_CLOSE = "previous_close"
@@ -138,3 +142,59 @@ def training_metrics(model: CloseRegressionModel, train: DataFrame) -> DataFrame
         (F.lit(1.0) - F.try_divide(F.col("mse"), F.col("var_y"))).alias("r2"),
         F.col("mae"),
         (F.col("var_p") + F.col("shift") * F.col("shift")).alias("explained_variance"))
+
+
+# Reference SQL (DuckDB, over a ``bars`` view): the closed-form fit on the
+# hash split, and what it implies for scores, residuals and metrics.
+_FIT_SQL = f"""
+split AS ({TRAIN_TEST_HASH_SPLIT_SQL}),
+idx AS ({TICKER_INDEX_SQL}),
+t AS (SELECT ticker, count(*) AS n, avg(close) AS my, avg(previous_close) AS mx,
+             regr_sxx(close, previous_close) AS sxx, regr_sxy(close, previous_close) AS sxy
+      FROM split WHERE is_train GROUP BY ticker),
+s AS (SELECT coalesce(sum(sxy) / nullif(sum(sxx), 0), 0) AS b FROM t),
+a AS (SELECT idx.ticker, idx.ticker_index, CASE WHEN t.n > 0 THEN t.my - s.b * t.mx END AS a
+      FROM idx LEFT JOIN t USING (ticker), s),
+base AS (SELECT coalesce(max_by(a, ticker_index), 0) AS intercept,
+                max(ticker_index) AS last_index FROM a),
+m AS (SELECT a.ticker, coalesce(a.a, base.intercept) AS a, s.b FROM a, base, s)
+"""
+
+CLOSE_REGRESSION_FIT_SQL = f"""
+WITH {_FIT_SQL}
+SELECT term, coefficient FROM (
+  SELECT 'previous_close' AS term, b AS coefficient, -1.0 AS o FROM s
+  UNION ALL
+  SELECT 'ticker=' || a.ticker, coalesce(a.a - base.intercept, 0), a.ticker_index
+  FROM a, base WHERE a.ticker_index < base.last_index
+  UNION ALL
+  SELECT 'intercept', intercept, 1e18 FROM base)
+ORDER BY o
+"""
+
+CLOSE_PREDICTION_SQL = f"""
+WITH {_FIT_SQL}
+SELECT split.date, split.ticker, split.close, split.previous_close,
+       m.a + m.b * split.previous_close AS prediction
+FROM split JOIN m USING (ticker) WHERE NOT split.is_train
+"""
+
+TRAINING_RESIDUALS_SQL = f"""
+WITH {_FIT_SQL}
+SELECT split.date, split.ticker, split.close, m.a + m.b * split.previous_close AS prediction,
+       split.close - (m.a + m.b * split.previous_close) AS residuals
+FROM split JOIN m USING (ticker) WHERE split.is_train
+"""
+
+TRAINING_METRICS_SQL = f"""
+WITH {_FIT_SQL},
+p AS (SELECT split.close AS y, m.a + m.b * split.previous_close AS p
+      FROM split JOIN m USING (ticker) WHERE split.is_train),
+mean AS (SELECT avg(y) AS my FROM p)
+SELECT CAST(0 AS INTEGER) AS total_iterations,
+       sqrt(avg((y - p) * (y - p))) AS rmse,
+       1 - sum((y - p) * (y - p)) / sum((y - my) * (y - my)) AS r2,
+       avg(abs(y - p)) AS mae,
+       avg((p - my) * (p - my)) AS explained_variance
+FROM p, mean
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from candela.functions import close_turnover, traded_value, year_text
+from candela.functions.columns import CLEAN_BARS_SQL, CLOSE_TURNOVER_EXPR, TRADED_VALUE_EXPR
 
 # Session name under which the most-traded-stock statement reads the bars.
 BARS_VIEW = "stock_prices_table"
@@ -174,3 +175,74 @@ def stock_answers(spark: SparkSession, bars: DataFrame,
         F.col("vol.t").alias("volatile_ticker"),
         F.col("vol.y").alias("volatile_year"),
         F.col("vol.v").alias("annual_std_deviation"))
+
+
+# Reference SQL (DuckDB, over a ``bars`` view) for the reports above.
+DAILY_TOTAL_TRADED_VALUE_SQL = f"""
+SELECT date, CAST(sum({TRADED_VALUE_EXPR}) AS DOUBLE) AS days_avg_trade
+FROM {CLEAN_BARS_SQL} GROUP BY date ORDER BY date
+"""
+
+TICKER_TOTAL_TURNOVER_SQL = f"""
+SELECT ticker AS stock_name, CAST(sum({CLOSE_TURNOVER_EXPR}) AS DOUBLE) AS avg_trade_by_stock
+FROM {CLEAN_BARS_SQL} GROUP BY ticker ORDER BY avg_trade_by_stock DESC NULLS LAST
+"""
+
+_MEAN_TURNOVER = (f"round(CAST(sum({CLOSE_TURNOVER_EXPR}) AS DOUBLE) "
+                  f"/ nullif(count(volume), 0) / 1000, 2)")
+
+TICKER_MEAN_TURNOVER_SQL = f"""
+SELECT ticker, {_MEAN_TURNOVER} AS BestTradedStockReduced1000
+FROM {CLEAN_BARS_SQL} GROUP BY ticker
+"""
+
+MOST_TRADED_STOCK_SQL = f"""
+{TICKER_MEAN_TURNOVER_SQL}
+ORDER BY BestTradedStockReduced1000 DESC NULLS LAST, ticker LIMIT 1
+"""
+
+_YEARLY_VOLATILITY = f"""
+SELECT ticker, strftime(date, '%Y') AS year,
+       stddev_samp({TRADED_VALUE_EXPR}) * sqrt(count({TRADED_VALUE_EXPR}))
+         AS annual_STD_deviation
+FROM {CLEAN_BARS_SQL} GROUP BY ticker, year
+"""
+
+ANNUAL_VOLATILITY_SQL = f"""
+{_YEARLY_VOLATILITY}
+ORDER BY annual_STD_deviation DESC NULLS LAST, ticker, year
+"""
+
+MOST_VOLATILE_STOCK_YEAR_SQL = f"""
+{ANNUAL_VOLATILITY_SQL} LIMIT 1
+"""
+
+TICKER_YEAR_TRADED_VALUE_SQL = f"""
+SELECT ticker, strftime(date, '%Y') AS year, count(*) AS bars,
+       CAST(sum({TRADED_VALUE_EXPR}) AS DOUBLE) AS total_traded_value
+FROM {CLEAN_BARS_SQL} GROUP BY ticker, year
+"""
+
+TICKER_REPORT_CARD_SQL = f"""
+WITH per_ticker AS (
+  SELECT ticker, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
+         CAST(sum({CLOSE_TURNOVER_EXPR}) AS DOUBLE) AS avg_trade_by_stock,
+         {_MEAN_TURNOVER} AS BestTradedStockReduced1000
+  FROM {CLEAN_BARS_SQL} GROUP BY ticker),
+vol AS (
+  SELECT ticker, max(annual_STD_deviation) AS max_annual_std_deviation
+  FROM ({_YEARLY_VOLATILITY}) GROUP BY ticker)
+SELECT p.*, v.max_annual_std_deviation
+FROM per_ticker p JOIN vol v USING (ticker)
+"""
+
+STOCK_ANSWERS_REPORT_SQL = f"""
+WITH best AS ({MOST_TRADED_STOCK_SQL}),
+vol AS (SELECT * FROM ({_YEARLY_VOLATILITY}) WHERE annual_STD_deviation IS NOT NULL
+        ORDER BY annual_STD_deviation DESC, ticker, year LIMIT 1)
+SELECT best.ticker AS best_ticker,
+       best.BestTradedStockReduced1000 AS best_traded_stock_reduced_1000,
+       vol.ticker AS volatile_ticker, vol.year AS volatile_year,
+       vol.annual_STD_deviation AS annual_std_deviation
+FROM best FULL OUTER JOIN vol ON TRUE
+"""

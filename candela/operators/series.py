@@ -105,3 +105,23 @@ def complete_rows(bars: DataFrame) -> DataFrame:
     for name in list(BAR_COLUMNS) + ["previous_close"]:
         keep = keep & without_nan(lagged, name).isNotNull()
     return lagged.where(keep)
+
+
+# Reference SQL (DuckDB, over a ``bars`` view). DuckDB sorts NaN after all
+# numbers, as Spark does.
+PREVIOUS_CLOSE_SQL = """
+SELECT date, open, high, low, close, volume, ticker,
+       lag(close) OVER (PARTITION BY ticker
+                        ORDER BY date, close NULLS FIRST, open NULLS FIRST,
+                                 high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST)
+         AS previous_close
+FROM bars
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT * FROM ({PREVIOUS_CLOSE_SQL})
+WHERE date IS NOT NULL AND ticker IS NOT NULL AND volume IS NOT NULL
+  AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high)
+  AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL AND NOT isnan(close)
+  AND previous_close IS NOT NULL AND NOT isnan(previous_close)
+"""

@@ -10,7 +10,6 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candela.operators import feed, features, prices, quality, reports, series
 from candela.plans.model_run import run_close_model

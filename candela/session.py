@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,8 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
         if not conf_dir:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder")
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder")
+            # Local mode runs on one machine, so a fresh local folder is shared
+            # by every task.
+            conf_dir = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(conf_dir)
     return conf_dir or sc.getCheckpointDir()
 
