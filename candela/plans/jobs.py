@@ -15,7 +15,7 @@ from candela.operators import feed, features, prices, quality, reports, series
 from candela.plans.model_run import run_close_model
 from candela.plans.upsert import upsert_bars_table
 from candela.session import scratch_path
-from candela.sources import landed_csv, sinks, tables
+from candela.sources import csv_files, landed_csv, sinks, tables
 
 # --------------------------------------------------------------------------
 # Per-bar projections
@@ -171,6 +171,17 @@ def landed_csv_ingest(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{target}/bars")
 
 
+def csv_scan_inferred(spark: SparkSession, folder: str,
+                      target: str | None = None) -> DataFrame:
+    """Landed CSV files read with their header and inferred column types.
+
+    The lines are written back out as files (under ``target``, default a fresh
+    folder in the checkpoint folder) and read per header layout.
+    """
+    target = target or scratch_path(spark, "landed-files")
+    return csv_files.read_landed_inferred(spark, tables.read_bar_lines(spark, folder), target)
+
+
 def landed_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the landed files that cannot become bars, with the reason."""
     return landed_csv.rejected_lines(
