@@ -10,15 +10,18 @@ step bounded:
 1. Exact copies are collapsed with a ``groupBy`` over all seven columns
    (map-side combined), giving one row per distinct *version* and its copy
    count.
-2. The lag runs over versions partitioned by (ticker, date), where a group
-   holds only the distinct restatements of one ticker-day.
-3. The first version of each day takes the last close of the ticker's
-   previous day from a day-level table (at most one row per ticker and
-   calendar day), lagged per ticker: its size per ticker is bounded by the
-   calendar, not by the data.
+2. The lag runs over versions partitioned by (ticker, calendar year): a group
+   holds at most one year of one ticker's days, bounded by the calendar.
+3. The first row of each ticker-year takes the last close of the ticker's
+   previous year from a year table (one row per ticker and year) lagged per
+   ticker - a few dozen rows per ticker.
 4. Each extra copy of a version follows an identical row, so its previous
-   close is its own close. Copies are re-expanded in chunks spread over tasks,
-   so a hot group of copies is split across the cluster.
+   close is its own close. Copies are re-created where the version lies, and
+   beyond ``COPY_CHUNK_ROWS`` in chunks spread over tasks, so a hot group of
+   copies is split across the cluster.
+
+The full data is shuffled twice (copy collapse, then ticker-year); the year
+table and its join are small.
 """
 
 from __future__ import annotations
@@ -68,29 +71,41 @@ def with_previous_close(bars: DataFrame) -> DataFrame:
     Repeated rows stay repeated.
     """
     cols = list(BAR_COLUMNS)
-    versions = bars.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = (bars.select(*cols).withColumn("_year", F.year("date"))
+                .groupBy(*cols, "_year").agg(F.count(F.lit(1)).alias("_copies")))
 
-    day = Window.partitionBy("ticker", "date").orderBy(*SAME_DAY_ORDER)
+    in_year = Window.partitionBy("ticker", "_year").orderBy("date", *SAME_DAY_ORDER)
     ordered = (versions
-               .withColumn("_in_day_prev", F.lag("close").over(day))
-               .withColumn("_pos", F.row_number().over(day)))
-
-    day_last = (ordered.groupBy("ticker", "date")
-                .agg(F.max_by("close", F.struct(*SAME_DAY_ORDER)).alias("_last_close")))
-    by_ticker = Window.partitionBy("ticker").orderBy("date")
-    day_prev = day_last.select(
-        "ticker", "date",
-        F.lag("_last_close").over(by_ticker).alias("_day_prev"))
-
-    first_copies = (ordered.join(day_prev, ["ticker", "date"], "left")
-                    .select(*cols, F.when(F.col("_pos") == 1, F.col("_day_prev"))
-                            .otherwise(F.col("_in_day_prev")).alias("previous_close")))
-
-    extra = versions.where(F.col("_copies") > 1).withColumn(
-        "_copies", F.col("_copies") - 1)
-    extra_copies = (expand_copies(extra, "_copies")
-                    .select(*cols, F.col("close").alias("previous_close")))
-    return first_copies.unionByName(extra_copies)
+               .withColumn("_lag", F.lag("close").over(in_year))
+               .withColumn("_first", F.row_number().over(in_year) == 1)
+               .withColumn("_last", F.lead(F.lit(1)).over(in_year).isNull()))
+
+    # Last close of each ticker-year, lagged per ticker. The year table keeps
+    # the copy count of its row, so it reads the same collapsed versions as
+    # the main branch and Spark reuses that shuffle instead of redoing it.
+    by_ticker = Window.partitionBy("ticker").orderBy("_year")
+    prev_year = (ordered.where(F.col("_last"))
+                 .select("ticker", "_year",
+                         F.lag("close").over(by_ticker).alias("_prev_close"),
+                         F.lag("_copies").over(by_ticker).alias("_prev_copies")))
+
+    first = F.col("_first") & (F.col("_prev_copies") >= 1)
+    light = F.least(F.col("_copies"), F.lit(COPY_CHUNK_ROWS))
+    # Null-safe keys keep Spark from adding a not-null filter to the year
+    # branch only, which would make its plan differ from the main branch.
+    prev_year = prev_year.withColumnRenamed("ticker", "_t").withColumnRenamed("_year", "_y")
+    on = (F.col("ticker").eqNullSafe(F.col("_t"))) & (F.col("_year").eqNullSafe(F.col("_y")))
+    in_place = (ordered.join(prev_year, on, "left")
+                .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), light)))
+                .select(*cols, F.when(F.col("_i") > 1, F.col("close"))
+                        .when(first, F.col("_prev_close"))
+                        .otherwise(F.col("_lag")).alias("previous_close")))
+
+    heavy = (versions.where(F.col("_copies") > COPY_CHUNK_ROWS)
+             .withColumn("_copies", F.col("_copies") - COPY_CHUNK_ROWS))
+    spread = (expand_copies(heavy, "_copies")
+              .select(*cols, F.col("close").alias("previous_close")))
+    return in_place.unionByName(spread)
 
 
 def complete_rows(bars: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     when a source stores it as int.
     """
     df = read_table(spark, folder, BARS)
-    return df.withColumn("volume", F.col("volume").cast("bigint"))
+    if dict(df.dtypes).get("volume") != "bigint":
+        df = df.withColumn("volume", F.col("volume").cast("bigint"))
+    return df
 
 
 def read_bar_updates(spark: SparkSession, folder: str) -> DataFrame:
