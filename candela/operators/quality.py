@@ -109,6 +109,23 @@ def quarantine_rows(bars: DataFrame) -> DataFrame:
     return row_level.unionByName(repeated).unionByName(conflicting)
 
 
+def rule_counts_from_quarantine(quarantine: DataFrame) -> DataFrame:
+    """(rule, bad_rows) counted from a quarantine table, all nine rules.
+
+    Every quarantined row is one breach, so counting the stored quarantine
+    per rule gives the same numbers as ``bar_rule_counts`` without a second
+    pass over the bars.
+    """
+    spark = quarantine.sparkSession
+    rules = spark.createDataFrame([(r, i) for i, r in enumerate(RULES)],
+                                  "rule string, _order int")
+    counts = quarantine.groupBy("rule").agg(F.count(F.lit(1)).alias("bad_rows"))
+    return (F.broadcast(rules).join(counts, "rule", "left")
+            .select("rule", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
+                    "_order")
+            .orderBy("_order").drop("_order"))
+
+
 def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
     """(ticker, date, rows, versions) for ticker-days delivered 2+ times.
 

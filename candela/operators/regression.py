@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators.features import (
@@ -37,8 +37,8 @@ TERM_INTERCEPT = "intercept"
 class CloseRegressionModel:
     """A fitted close model.
 
-    ``tickers`` has one row per indexed ticker: ticker, ticker_index, a (its
-    intercept), has_train. It is checkpointed, so scoring never re-runs the fit.
+    ``tickers`` has one row per indexed ticker: ticker, rows (its complete
+    rows), ticker_index, a (its intercept) and has_train. It is checkpointed, so scoring never re-runs the fit.
     """
 
     slope: float
@@ -81,22 +81,32 @@ class CloseRegressionModel:
         return ends.unionByName(per_ticker).orderBy("_order").drop("_order")
 
 
-def fit_close_regression(train: DataFrame, index: DataFrame) -> CloseRegressionModel:
-    """Fit on ``train`` (ticker, close, previous_close) with the ticker table.
+def fit_close_regression(rows: DataFrame, train_col: str | None = "is_train"
+                         ) -> CloseRegressionModel:
+    """Fit on rows (ticker, close, previous_close[, is_train]).
 
-    ``index`` is a ``ticker_index`` table over all complete rows, so tickers
-    keep their numbering whichever rows are drawn for training.
+    Tickers are numbered over all ``rows`` (most rows first, ties by ticker),
+    so the numbering does not depend on which rows are drawn for training;
+    the least-squares statistics use the rows where ``train_col`` is true (all
+    rows when the column is absent). Both come from one aggregation per
+    ticker; the K-row ticker table is checkpointed.
     """
-    spark: SparkSession = train.sparkSession
+    spark: SparkSession = rows.sparkSession
     checkpoint_root(spark)
-    stats = (train.groupBy("ticker")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.avg("close").alias("my"),
-                  F.avg("previous_close").alias("mx"),
-                  F.regr_sxx("close", "previous_close").alias("sxx"),
-                  F.regr_sxy("close", "previous_close").alias("sxy")))
-    tickers = (index.select("ticker", "ticker_index")
-               .join(stats, "ticker", "left")
+    train = (F.col(train_col) if train_col and train_col in rows.columns
+             else F.lit(True))
+    y = F.when(train, F.col("close"))
+    x = F.when(train, F.col("previous_close"))
+    stats = (rows.groupBy("ticker")
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count(y).alias("n"),
+                  F.avg(y).alias("my"),
+                  F.avg(x).alias("mx"),
+                  F.regr_sxx(y, x).alias("sxx"),
+                  F.regr_sxy(y, x).alias("sxy")))
+    order = Window.orderBy(F.desc("rows"), F.asc("ticker"))
+    tickers = (stats.withColumn("ticker_index",
+                                (F.row_number().over(order) - 1).cast("double"))
                .checkpoint(eager=True))
     totals = tickers.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
                          F.count(F.lit(1)).alias("k"),
@@ -111,8 +121,8 @@ def fit_close_regression(train: DataFrame, index: DataFrame) -> CloseRegressionM
         intercept = float(last["my"] - slope * last["mx"])
     a = F.when(F.col("n") > 0, F.col("my") - F.lit(slope) * F.col("mx")).otherwise(
         F.lit(intercept))
-    table = tickers.select("ticker", "ticker_index", a.alias("a"),
-                           F.coalesce(F.col("n") > 0, F.lit(False)).alias("has_train"))
+    table = tickers.select("ticker", "rows", "ticker_index", a.alias("a"),
+                           (F.col("n") > 0).alias("has_train"))
     return CloseRegressionModel(slope=slope, intercept=intercept,
                                 tickers=table, ticker_count=int(totals["k"] or 0))
 

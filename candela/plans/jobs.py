@@ -114,7 +114,7 @@ def bar_quality_checks(spark: SparkSession, folder: str,
     bars = tables.read_bars(spark, folder)
     target = quarantine_path or scratch_path(spark, "bar-quarantine")
     quality.quarantine_rows(bars).write.mode("errorifexists").parquet(target)
-    return quality.bar_rule_counts(bars)
+    return quality.rule_counts_from_quarantine(spark.read.parquet(target))
 
 
 # --------------------------------------------------------------------------
@@ -202,9 +202,12 @@ def csv_daily_value_report(spark: SparkSession, folder: str,
     report = reports.daily_total_traded_value(landed_csv.accepted_bars(parsed))
     sinks.write_single_file(report, f"{target}/stocks.parquet", "parquet",
                             sort_by=["date"], overwrite=overwrite)
-    sinks.write_single_file(report, f"{target}/stocks.csv", "csv",
+    # The CSV copy is written from the Parquet file just written, so the
+    # report is computed once.
+    written = spark.read.parquet(f"{target}/stocks.parquet")
+    sinks.write_single_file(written, f"{target}/stocks.csv", "csv",
                             sort_by=["date"], overwrite=overwrite)
-    return spark.read.parquet(f"{target}/stocks.parquet")
+    return written
 
 
 # --------------------------------------------------------------------------

@@ -25,7 +25,11 @@ from candela.session import checkpoint_root
 class ModelRun:
     model: regression.CloseRegressionModel
     split: DataFrame
-    index: DataFrame
+
+    @property
+    def index(self) -> DataFrame:
+        """(ticker, rows, ticker_index) over all complete rows."""
+        return self.model.tickers.select("ticker", "rows", "ticker_index")
 
     @property
     def train(self) -> DataFrame:
@@ -67,6 +71,5 @@ def run_close_model(bars: DataFrame, split: str = "random",
     else:
         raise ValueError(f"unknown split: {split}")
     drawn = drawn.checkpoint(eager=True)
-    index = features.ticker_index(drawn)
-    model = regression.fit_close_regression(drawn.where(F.col("is_train")), index)
-    return ModelRun(model=model, split=drawn, index=index)
+    model = regression.fit_close_regression(drawn)
+    return ModelRun(model=model, split=drawn)

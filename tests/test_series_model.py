@@ -106,9 +106,8 @@ def test_splits(clean_bars):
 
 
 def _fit_all(complete):
-    index = features.ticker_index(complete)
     train = complete.select("date", "ticker", "close", "previous_close")
-    return regression.fit_close_regression(train, index), train
+    return regression.fit_close_regression(train), train
 
 
 def test_closed_form_fit_matches_fixture(clean_bars):
