@@ -73,12 +73,24 @@ def read_landed_inferred(spark: SparkSession, lines: DataFrame, target: str) ->
     layouts = write_landed_files(lines, target).limit(MAX_LAYOUTS + 1).collect()
     if len(layouts) > MAX_LAYOUTS:
         raise ValueError(f"more than {MAX_LAYOUTS} header layouts; normalize them first")
-    result = None
+    frames = []
     for row in layouts:
         df = read_csv_inferred(spark, f"{target}/layout={row['layout']}",
                                basePath=f"{target}/layout={row['layout']}")
-        df = df.drop("chunk").withColumnRenamed("file", "path")
-        result = df if result is None else result.unionByName(df, allowMissingColumns=True)
-    if result is None:
+        frames.append(df.drop("chunk").withColumnRenamed("file", "path"))
+    if not frames:
         return spark.createDataFrame([], "path string")
+    # A column inferred with different types in different layouts is kept as
+    # text everywhere, rather than letting the union cast text to, say, a
+    # timestamp and fail on values written another way.
+    types: dict[str, set] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name.lower(), set()).add(dtype)
+    mixed = {name for name, found in types.items() if len(found) > 1}
+    result = None
+    for df in frames:
+        df = df.select(*[F.col(c).cast("string").alias(c) if c.lower() in mixed else F.col(c)
+                         for c in df.columns])
+        result = df if result is None else result.unionByName(df, allowMissingColumns=True)
     return result

@@ -136,3 +136,14 @@ def test_long_landed_file_is_split_without_losing_lines(spark, scratch_dir):
     df = csv_files.read_csv_inferred(spark, target)
     assert sorted(r["volume"] for r in df.collect()) == list(range(1, 50))
     assert df.select("chunk").distinct().count() == 8
+
+
+def test_layouts_with_conflicting_inferred_types_union_as_text(spark, scratch_dir):
+    files = {"p.csv": ["date,open,high,low,close,volume,ticker",
+                       "2024-01-02,1,1,1,1,5,AB"],
+             "q.csv": ["ticker,date,open,high,low,close,volume",
+                       "CD,20240103,1,1,1,1,6"]}
+    df = csv_files.read_landed_inferred(spark, _lines(spark, files),
+                                        os.path.join(scratch_dir, "files"))
+    assert dict(df.dtypes)["date"] == "string"
+    assert sorted(r["date"] for r in df.collect()) == ["2024-01-02", "20240103"]
