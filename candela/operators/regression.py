@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.features import (
@@ -27,6 +27,7 @@ from candela.operators.features import (
     TICKER_INDEX_SQL,
     TRAIN_TEST_HASH_SPLIT_SQL,
 )
+from candela.operators.ordering import number_rows
 from candela.session import checkpoint_root
 
 TERM_PREVIOUS_CLOSE = "previous_close"
@@ -89,7 +90,8 @@ def fit_close_regression(rows: DataFrame, train_col: str | None = "is_train"
     so the numbering does not depend on which rows are drawn for training;
     the least-squares statistics use the rows where ``train_col`` is true (all
     rows when the column is absent). Both come from one aggregation per
-    ticker; the K-row ticker table is checkpointed.
+    ticker; the K-row ticker table is numbered by a distributed sort and
+    checkpointed on the way.
     """
     spark: SparkSession = rows.sparkSession
     checkpoint_root(spark)
@@ -104,10 +106,9 @@ def fit_close_regression(rows: DataFrame, train_col: str | None = "is_train"
                   F.avg(x).alias("mx"),
                   F.regr_sxx(y, x).alias("sxx"),
                   F.regr_sxy(y, x).alias("sxy")))
-    order = Window.orderBy(F.desc("rows"), F.asc("ticker"))
-    tickers = (stats.withColumn("ticker_index",
-                                (F.row_number().over(order) - 1).cast("double"))
-               .checkpoint(eager=True))
+    tickers = (number_rows(stats, [F.desc("rows"), F.asc("ticker")], "_position")
+               .withColumn("ticker_index", F.col("_position").cast("double"))
+               .drop("_position"))
     totals = tickers.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
                          F.count(F.lit(1)).alias("k"),
                          F.max_by(F.struct("n", "my", "mx"), "ticker_index").alias("last"),

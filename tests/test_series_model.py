@@ -149,3 +149,18 @@ def test_closed_form_equals_mllib_least_squares(spark):
     ours = [r[1] for r in model.coefficients().collect()]
     theirs = list(lr.coefficients) + [lr.intercept]
     assert ours == pytest.approx(theirs, rel=1e-6, abs=1e-6)
+
+
+def test_number_rows_is_consecutive_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from candela.operators.ordering import number_rows
+
+    rng = random.Random(11)
+    rows = [(f"T{rng.randrange(500):03d}", rng.randrange(20)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "ticker string, rows int").repartition(7)
+    got = number_rows(df, [F.desc("rows"), F.asc("ticker")], "pos").collect()
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted(r["pos"] for r in got) == list(range(len(rows)))
+    by_pos = sorted(got, key=lambda r: r["pos"])
+    assert [(r["ticker"], r["rows"]) for r in by_pos] == ordered
