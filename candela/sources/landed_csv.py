@@ -138,3 +138,89 @@ def count_files(lines: DataFrame) -> int:
 def parse_landed(lines: DataFrame) -> DataFrame:
     """``parse_lines`` with the header table broadcast when its size allows."""
     return parse_lines(lines, broadcast_headers=count_files(lines) <= MAX_BROADCAST_FILES)
+
+
+# Reference SQL (DuckDB, over a ``bar_lines`` view) for the same rules.
+_FIELD_SQL = "trim(CASE WHEN p_{c} > 0 THEN f[p_{c}] END)"
+
+
+def _f(c: str) -> str:
+    return _FIELD_SQL.format(c=c)
+
+
+def _null_marker_sql(x: str) -> str:
+    return f"lower({x}) IN ('', 'na', 'null')"
+
+
+def _number_ok_sql(x: str, pattern: str, cast: str) -> str:
+    return (f"({_null_marker_sql(x)} OR (regexp_full_match({x}, '{pattern[1:-1]}')"
+            f" AND TRY_CAST({x} AS {cast}) IS NOT NULL))")
+
+
+def _number_sql(x: str, cast: str) -> str:
+    return f"CASE WHEN NOT {_null_marker_sql(x)} THEN TRY_CAST({x} AS {cast}) END"
+
+
+_DATE_SQL = f"""CASE
+  WHEN regexp_full_match({_f('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    THEN CAST(try_strptime({_f('date')}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({_f('date')}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+    THEN CAST(try_strptime({_f('date')}, '%m/%d/%Y') AS DATE)
+  WHEN regexp_full_match({_f('date')}, '[0-9]{{8}}')
+    THEN CAST(try_strptime({_f('date')}, '%Y%m%d') AS DATE)
+END"""
+
+_POSITIONS_SQL = ",\n       ".join(
+    f"coalesce(list_position(names, '{c}'), 0) AS p_{c}" for c in BAR_COLUMNS)
+
+_NUMBERS_OK_SQL = " AND ".join(
+    [_number_ok_sql(_f(p), DECIMAL_PATTERN, "DOUBLE") for p in PRICE_COLUMNS]
+    + [_number_ok_sql(_f("volume"), WHOLE_PATTERN, "BIGINT")])
+
+_MISSING_SQL = " OR ".join(["n IS NULL"] + [f"p_{c} = 0" for c in BAR_COLUMNS])
+
+PARSED_LINES_SQL = f"""
+WITH l AS (SELECT path, line_no, text, regexp_replace(text, '\\r$', '') AS clean
+           FROM bar_lines),
+h AS (SELECT path, regexp_replace(clean, '^\\x{{FEFF}}', '') AS hdr FROM l WHERE line_no = 1),
+hp AS (SELECT path, lower(regexp_replace(hdr, '\\s', '', 'g')) AS hdr_key,
+              len(string_split(hdr, ',')) AS n,
+              {_POSITIONS_SQL}
+       FROM (SELECT path, hdr,
+                    list_transform(string_split(hdr, ','), lambda x: lower(trim(x))) AS names
+             FROM h)),
+b AS (SELECT l.path, l.line_no, l.text, string_split(l.clean, ',') AS f, hp.* EXCLUDE (path)
+      FROM l LEFT JOIN hp USING (path)
+      WHERE l.line_no > 1
+        AND NOT coalesce(regexp_full_match(l.clean, '\\s*')
+                         OR lower(regexp_replace(l.clean, '\\s', '', 'g')) = hp.hdr_key, false))
+SELECT path, line_no, text,
+       {_DATE_SQL} AS date,
+       {_number_sql(_f('open'), 'DOUBLE')} AS open,
+       {_number_sql(_f('high'), 'DOUBLE')} AS high,
+       {_number_sql(_f('low'), 'DOUBLE')} AS low,
+       {_number_sql(_f('close'), 'DOUBLE')} AS close,
+       {_number_sql(_f('volume'), 'BIGINT')} AS volume,
+       {_f('ticker')} AS ticker,
+       CASE WHEN {_MISSING_SQL} THEN 'missing_column'
+            WHEN len(f) <> n THEN 'field_count'
+            WHEN ({_DATE_SQL}) IS NULL THEN 'bad_date'
+            WHEN NOT ({_NUMBERS_OK_SQL}) THEN 'bad_number'
+            WHEN {_f('ticker')} = '' THEN 'empty_ticker'
+       END AS reason
+FROM b
+"""
+
+LANDED_CSV_REJECTS_SQL = f"""
+SELECT path, line_no, text, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+LANDED_CSV_INGEST_SQL = f"""
+SELECT path, line_no, date, open, high, low, close, volume, ticker
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+CSV_DAILY_VALUE_REPORT_SQL = f"""
+SELECT date, CAST(sum(volume * ((open + high + low + close) / 4)) AS DOUBLE) AS days_avg_trade
+FROM ({LANDED_CSV_INGEST_SQL}) GROUP BY date ORDER BY date
+"""
