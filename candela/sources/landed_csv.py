@@ -65,6 +65,13 @@ def _is_null_marker(value):
     return F.lower(value).isin(*NULL_MARKERS)
 
 
+def _parsed_date(text):
+    parsed = F.lit(None).cast("date")
+    for pattern, fmt in reversed(DATE_FORMS):
+        parsed = F.when(text.rlike(pattern), F.try_to_date(text, fmt)).otherwise(parsed)
+    return parsed
+
+
 def parse_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> DataFrame:
     """Classify every line: bar columns plus ``reason`` (null when accepted).
 
@@ -72,6 +79,9 @@ def parse_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> Data
     header table has one row per file; it is broadcast when ``broadcast_headers``
     is true, and otherwise left to adaptive execution, which broadcasts it when
     measured small and splits a file's skewed partition when not.
+
+    The work is staged - split, bind fields, convert, classify - so each field
+    is extracted and converted once and the generated code stays small.
     """
     headers = _headers(lines)
     if broadcast_headers:
@@ -82,41 +92,41 @@ def parse_lines(lines: DataFrame, broadcast_headers: bool | None = None) -> Data
     skip = (F.col("_clean").rlike(r"^\s*$")
             | (F.lower(F.regexp_replace("_clean", r"\s", "")) == F.col("_hdr_key")))
     body = body.where(~F.coalesce(skip, F.lit(False)))
-    body = body.withColumn("_fields", F.split("_clean", ",", -1))
 
-    date_text = _field("date")
-    parsed_date = F.lit(None).cast("date")
-    for pattern, fmt in reversed(DATE_FORMS):
-        parsed_date = F.when(date_text.rlike(pattern),
-                             F.try_to_date(date_text, fmt)).otherwise(parsed_date)
+    missing = F.col("_hdr_n").isNull()
+    for c in BAR_COLUMNS:
+        missing = missing | (F.col(f"_pos_{c}") == 0)
+    fields = (body.withColumn("_fields", F.split("_clean", ",", -1))
+              .select("path", "line_no", "text",
+                      missing.alias("_missing"),
+                      (F.size("_fields") != F.col("_hdr_n")).alias("_bad_count"),
+                      *[_field(c).alias(f"_t_{c}") for c in BAR_COLUMNS]))
 
     def number(name, pattern, cast):
-        text = _field(name)
-        value = F.when(~_is_null_marker(text), text.try_cast(cast))
-        ok = _is_null_marker(text) | (text.rlike(pattern) & value.isNotNull())
-        return ok, value
+        text = F.col(f"_t_{name}")
+        marker = _is_null_marker(text)
+        value = F.when(~marker, text.try_cast(cast))
+        ok = marker | (text.rlike(pattern) & value.isNotNull())
+        return value.alias(name), ok.alias(f"_ok_{name}")
+
+    converted = []
+    for p in PRICE_COLUMNS:
+        converted.extend(number(p, DECIMAL_PATTERN, "double"))
+    converted.extend(number("volume", WHOLE_PATTERN, "bigint"))
+    values = fields.select(
+        "path", "line_no", "text", "_missing", "_bad_count",
+        _parsed_date(F.col("_t_date")).alias("date"), *converted,
+        F.col("_t_ticker").alias("ticker"))
 
-    checks = {p: number(p, DECIMAL_PATTERN, "double") for p in PRICE_COLUMNS}
-    checks["volume"] = number("volume", WHOLE_PATTERN, "bigint")
     numbers_ok = F.lit(True)
-    for ok, _ in checks.values():
-        numbers_ok = numbers_ok & ok
-
-    missing = F.col("_hdr_n").isNull()
-    for c in BAR_COLUMNS:
-        missing = missing | (F.col(f"_pos_{c}") == 0)
-    reason = (F.when(missing, F.lit("missing_column"))
-              .when(F.size("_fields") != F.col("_hdr_n"), F.lit("field_count"))
-              .when(parsed_date.isNull(), F.lit("bad_date"))
+    for c in list(PRICE_COLUMNS) + ["volume"]:
+        numbers_ok = numbers_ok & F.col(f"_ok_{c}")
+    reason = (F.when(F.col("_missing"), F.lit("missing_column"))
+              .when(F.col("_bad_count"), F.lit("field_count"))
+              .when(F.col("date").isNull(), F.lit("bad_date"))
               .when(~numbers_ok, F.lit("bad_number"))
-              .when(_field("ticker") == F.lit(""), F.lit("empty_ticker")))
-    return body.select(
-        "path", "line_no", "text",
-        parsed_date.alias("date"),
-        *[checks[p][1].alias(p) for p in PRICE_COLUMNS],
-        checks["volume"][1].alias("volume"),
-        _field("ticker").alias("ticker"),
-        reason.alias("reason"))
+              .when(F.col("ticker") == F.lit(""), F.lit("empty_ticker")))
+    return values.select("path", "line_no", "text", *BAR_COLUMNS, reason.alias("reason"))
 
 
 def accepted_bars(parsed: DataFrame) -> DataFrame:

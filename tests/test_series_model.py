@@ -10,7 +10,7 @@ from conftest import BAR_SCHEMA, d
 
 
 def _brute_previous_close(rows):
-    """Reference lag computed in plain Python over the same ordering."""
+    """Brute-force lag computed in plain Python over the same ordering."""
 
     def key(r):
         def num(v):
