@@ -209,3 +209,32 @@ SELECT CAST(0 AS INTEGER) AS total_iterations,
        avg((p - my) * (p - my)) AS explained_variance
 FROM p, mean
 """
+
+
+def fit_with_mllib(features: DataFrame, max_iter: int = 100):
+    """Fit MLlib's ``LinearRegression`` on ``feature_vector`` rows.
+
+    The same model through MLlib's solver (normal equations up to 4,096
+    features, iterative beyond), for callers who want an MLlib model object.
+    ``model.coefficients`` come in feature order - previous_close, then one
+    per ticker in numbering order, the last-numbered ticker having none - and
+    ``model.intercept`` is the base ticker's intercept. The closed form above
+    gives the same numbers without a K x K matrix.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    data = features.select("close", array_to_vector("features").alias("features"))
+    return LinearRegression(labelCol="close", featuresCol="features",
+                            maxIter=max_iter).fit(data)
+
+
+def mllib_training_metrics(model) -> DataFrame:
+    """One-row metrics of an MLlib linear model, from its training summary."""
+    summary = model.summary
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame(
+        [(int(summary.totalIterations), float(summary.rootMeanSquaredError),
+          float(summary.r2), float(summary.meanAbsoluteError),
+          float(summary.explainedVariance))],
+        "total_iterations int, rmse double, r2 double, mae double, explained_variance double")

@@ -1,8 +1,6 @@
 import random
 
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 
 from candela.operators import features, regression, series
 
@@ -143,12 +141,14 @@ def test_closed_form_equals_mllib_least_squares(spark):
                          px, px, px, px, 100, t))
     complete = series.complete_rows(spark.createDataFrame(rows, BAR_SCHEMA))
     model, train = _fit_all(complete)
-    assembled = features.feature_vector(complete).select(
-        "close", array_to_vector("features").alias("features"))
-    lr = LinearRegression(labelCol="close", featuresCol="features").fit(assembled)
+    lr = regression.fit_with_mllib(features.feature_vector(complete))
     ours = [r[1] for r in model.coefficients().collect()]
     theirs = list(lr.coefficients) + [lr.intercept]
     assert ours == pytest.approx(theirs, rel=1e-6, abs=1e-6)
+    theirs_m = regression.mllib_training_metrics(lr).first()
+    ours_m = regression.training_metrics(model, train).first()
+    for name in ("rmse", "r2", "mae", "explained_variance"):
+        assert ours_m[name] == pytest.approx(theirs_m[name], rel=1e-6, abs=1e-9)
 
 
 def test_number_rows_is_consecutive_across_partitions(spark):
