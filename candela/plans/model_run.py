@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators import features, regression, series
-from candela.session import checkpoint_root
+from candela.session import materialize
 
 
 @dataclass
@@ -62,7 +62,6 @@ def run_close_model(bars: DataFrame, split: str = "random",
     ``split`` is ``"random"`` (independent draw per row, seeded) or ``"hash"``
     (repeatable split by ticker and date).
     """
-    checkpoint_root(bars.sparkSession)
     complete = series.complete_rows(bars)
     if split == "hash":
         drawn = features.train_test_hash_split(complete)
@@ -70,6 +69,6 @@ def run_close_model(bars: DataFrame, split: str = "random",
         drawn = features.train_test_split(complete, fraction=fraction, seed=seed)
     else:
         raise ValueError(f"unknown split: {split}")
-    drawn = drawn.checkpoint(eager=True)
+    drawn = materialize(drawn)
     model = regression.fit_close_regression(drawn)
     return ModelRun(model=model, split=drawn)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import feed
-from candela.session import checkpoint_root
+from candela.session import materialize
 
 
 def upsert_bars_table(spark: SparkSession, table_path: str, current: DataFrame) -> None:
@@ -17,6 +17,5 @@ def upsert_bars_table(spark: SparkSession, table_path: str, current: DataFrame)
     replaced and keeps a complete copy until the overwrite has committed.
     Running the same upsert again leaves the table unchanged.
     """
-    checkpoint_root(spark)
     merged = feed.merge_current_bars(spark.read.parquet(table_path), current)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+    materialize(merged).write.mode("overwrite").parquet(table_path)

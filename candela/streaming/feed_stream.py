@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.functions import traded_value
 from candela.operators.feed import CURRENT_BAR_COLUMNS, FEED_COLUMNS, latest_bars
-from candela.session import scratch_path
+from candela.session import materialize, scratch_path
 from candela.sources.tables import BAR_UPDATES, table_path
 from candela.streaming import snapshots
 
@@ -83,7 +83,7 @@ def fold_batch(spark: SparkSession, tables: FeedTables, batch: DataFrame,
     """Fold one micro-batch of snapshots into the current-bars snapshot."""
     base_version = snapshots.latest_below(spark, tables.current, batch_id)
     base = snapshots.read_version(spark, tables.current, base_version, CURRENT_SCHEMA)
-    touched = latest_bars(batch).checkpoint(eager=True)
+    touched = materialize(latest_bars(batch))
     if touched.isEmpty():
         return
     merged = latest_bars(base.select(*FEED_COLUMNS).unionByName(
