@@ -54,13 +54,25 @@ def _row_rule_conditions(bars: DataFrame) -> dict:
     }
 
 
-def _versions(bars: DataFrame) -> DataFrame:
-    """Distinct rows with their copy count and their key's version count."""
+def _copies(bars: DataFrame) -> DataFrame:
+    """Distinct rows with their copy count (map-side combined)."""
     cols = list(BAR_COLUMNS)
-    versions = bars.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = (versions.groupBy("ticker", "date")
-               .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")))
-    return versions.join(per_key, ["ticker", "date"], "inner")
+    return bars.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _versions(bars: DataFrame) -> DataFrame:
+    """Distinct rows with their copy count and their key's version count.
+
+    Both sides of the join come from the same copy-count aggregate (each side
+    reads the copy count), and the keys are compared null-safely, so Spark
+    computes that aggregate once and reuses its shuffle.
+    """
+    copies = _copies(bars)
+    per_key = (copies.groupBy("ticker", "date")
+               .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
+               .withColumnRenamed("ticker", "_t").withColumnRenamed("date", "_d"))
+    on = F.col("ticker").eqNullSafe(F.col("_t")) & F.col("date").eqNullSafe(F.col("_d"))
+    return copies.join(per_key, on, "inner").drop("_t", "_d")
 
 
 def bar_rule_counts(bars: DataFrame) -> DataFrame:
@@ -98,13 +110,13 @@ def quarantine_rows(bars: DataFrame) -> DataFrame:
     row_level = (bars.select(*cols, broken.alias("_rules"))
                  .where(F.size("_rules") > 0)
                  .select(*cols, F.explode("_rules").alias("rule")))
-    versions = _versions(bars)
     repeated = expand_copies(
-        versions.where(F.col("copies") > 1).select(
+        _copies(bars).where(F.col("copies") > 1).select(
             *cols, (F.col("copies") - 1).alias("_n")), "_n"
     ).withColumn("rule", F.lit("repeated_row"))
     conflicting = expand_copies(
-        versions.where(F.col("versions") >= 2).select(*cols, F.col("copies").alias("_n")),
+        _versions(bars).where((F.col("versions") >= 2) & (F.col("rows") >= 2))
+        .select(*cols, F.col("copies").alias("_n")),
         "_n").withColumn("rule", F.lit("conflicting_key"))
     return row_level.unionByName(repeated).unionByName(conflicting)
 
@@ -132,9 +144,7 @@ def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
     ``versions`` counts distinct rows over all seven columns (null equals null,
     NaN equals NaN); 1 means exact repeats only.
     """
-    cols = list(BAR_COLUMNS)
-    versions = bars.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return (versions.groupBy("ticker", "date")
+    return (_copies(bars).groupBy("ticker", "date")
             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2)
             .select("ticker", "date", "rows", "versions"))
