@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.operators import feed, features, prices, quality, reports, series
 from candela.plans.model_run import run_close_model
 from candela.plans.upsert import upsert_bars_table
-from candela.session import scratch_path
+from candela.session import cached, scratch_path
 from candela.sources import csv_files, landed_csv, sinks, tables
 
 # --------------------------------------------------------------------------
@@ -162,12 +162,15 @@ def landed_csv_ingest(spark: SparkSession, folder: str,
     """Typed bars parsed from landed CSV lines; rejects go to quarantine.
 
     Writes ``<target>/bars`` (accepted rows) and ``<target>/rejects`` (path,
-    line_no, text, reason) and returns the accepted rows read back.
+    line_no, text, reason) and returns the accepted rows read back. The lines
+    are parsed once; both outputs read the cached result.
     """
-    parsed = landed_csv.parse_landed(tables.read_bar_lines(spark, folder))
     target = target or scratch_path(spark, "landed-ingest")
-    landed_csv.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{target}/rejects")
-    landed_csv.accepted_bars(parsed).write.mode("errorifexists").parquet(f"{target}/bars")
+    with cached(landed_csv.parse_landed(tables.read_bar_lines(spark, folder))) as parsed:
+        landed_csv.rejected_lines(parsed).write.mode("errorifexists").parquet(
+            f"{target}/rejects")
+        landed_csv.accepted_bars(parsed).write.mode("errorifexists").parquet(
+            f"{target}/bars")
     return spark.read.parquet(f"{target}/bars")
 
 
@@ -197,11 +200,12 @@ def csv_daily_value_report(spark: SparkSession, folder: str,
     report read back from the Parquet file.
     """
     target = target or scratch_path(spark, "csv-report")
-    parsed = landed_csv.parse_landed(tables.read_bar_lines(spark, folder))
-    landed_csv.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{target}/rejects")
-    report = reports.daily_total_traded_value(landed_csv.accepted_bars(parsed))
-    sinks.write_single_file(report, f"{target}/stocks.parquet", "parquet",
-                            sort_by=["date"], overwrite=overwrite)
+    with cached(landed_csv.parse_landed(tables.read_bar_lines(spark, folder))) as parsed:
+        landed_csv.rejected_lines(parsed).write.mode("errorifexists").parquet(
+            f"{target}/rejects")
+        report = reports.daily_total_traded_value(landed_csv.accepted_bars(parsed))
+        sinks.write_single_file(report, f"{target}/stocks.parquet", "parquet",
+                                sort_by=["date"], overwrite=overwrite)
     # The CSV copy is written from the Parquet file just written, so the
     # report is computed once.
     written = spark.read.parquet(f"{target}/stocks.parquet")
