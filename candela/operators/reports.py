@@ -11,6 +11,8 @@ Column names follow the long-standing report layout: ``days_avg_trade`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -67,12 +69,16 @@ def _clean_sql(df: DataFrame, name: str) -> str:
 
 
 def most_traded_stock(spark: SparkSession, bars: DataFrame,
-                      view_name: str = BARS_VIEW) -> DataFrame:
+                      view_name: str | None = None) -> DataFrame:
     """The stock with the largest rounded mean close turnover, via Spark SQL.
 
     The bars are registered as a session view and the answer is one SQL
     statement; ties go to the smallest ticker, and a null value ranks last.
+    Without ``view_name`` the view gets a fresh name (``stock_prices_table``
+    plus a suffix), so concurrent jobs in one session do not replace each
+    other's view.
     """
+    view_name = view_name or f"{BARS_VIEW}_{uuid.uuid4().hex[:8]}"
     bars.createOrReplaceTempView(view_name)
     close = _clean_sql(bars, "close")
     return spark.sql(f"""
@@ -147,7 +153,7 @@ def ticker_report_card(bars: DataFrame) -> DataFrame:
 
 
 def stock_answers(spark: SparkSession, bars: DataFrame,
-                  view_name: str = BARS_VIEW) -> DataFrame:
+                  view_name: str | None = None) -> DataFrame:
     """The report run's two answers in one row.
 
     The most traded stock (largest mean close turnover) and the most volatile
