@@ -12,8 +12,9 @@ of total traded value per day. Both tables are numbered snapshots (see
   same table, whatever the batch sizes;
 * the stream's checkpoint records which files each batch consumed, so a
   stopped run resumes with the next file, without loss or double counting;
-* daily totals are recomputed only for the days a batch touched, from the
-  new current bars, so a replaced snapshot's old contribution disappears.
+* a batch reads and rewrites only the trading days it touched; daily totals
+  are recomputed for those days from their new current bars, so a replaced
+  snapshot's old contribution disappears.
 
 No watermark is used: corrections are accepted without a cut-off, and the
 state that grows is the current-bars table itself (one row per ticker-day).
@@ -80,24 +81,22 @@ def _daily_totals(current: DataFrame) -> DataFrame:
 
 def fold_batch(spark: SparkSession, tables: FeedTables, batch: DataFrame,
                batch_id: int, daily: bool = True) -> None:
-    """Fold one micro-batch of snapshots into the current-bars snapshot."""
-    base_version = snapshots.latest_below(spark, tables.current, batch_id)
-    base = snapshots.read_version(spark, tables.current, base_version, CURRENT_SCHEMA)
+    """Fold one micro-batch of snapshots into the current-bars snapshots.
+
+    Only the trading days present in the batch are read and rewritten; their
+    list is collected to the driver, which is bounded by the calendar.
+    """
     touched = materialize(latest_bars(batch))
-    if touched.isEmpty():
-        return
-    merged = latest_bars(base.select(*FEED_COLUMNS).unionByName(
-        touched.select(*FEED_COLUMNS)))
-    snapshots.write_version(merged.select(*CURRENT_BAR_COLUMNS), tables.current, batch_id)
-    if not daily:
+    days = [row["date"] for row in touched.select("date").distinct().collect()]
+    if not days:
         return
-    current = snapshots.read_version(spark, tables.current, batch_id, CURRENT_SCHEMA)
-    days = touched.select("date").distinct()
-    fresh = _daily_totals(current.join(days, "date", "left_semi"))
-    old_version = snapshots.latest_below(spark, tables.daily, batch_id)
-    old = snapshots.read_version(spark, tables.daily, old_version, DAILY_SCHEMA)
-    kept = old.join(days, "date", "left_anti")
-    snapshots.write_version(kept.unionByName(fresh), tables.daily, batch_id)
+    base = snapshots.read_dates(spark, snapshots.date_index(spark, tables.current, batch_id),
+                                CURRENT_SCHEMA, days)
+    merged = materialize(latest_bars(base.select(*FEED_COLUMNS).unionByName(
+        touched.select(*FEED_COLUMNS))).select(*CURRENT_BAR_COLUMNS))
+    snapshots.write_version(merged, tables.current, batch_id)
+    if daily:
+        snapshots.write_version(_daily_totals(merged), tables.daily, batch_id)
 
 
 def start_feed_upsert(spark: SparkSession, stream: DataFrame, tables: FeedTables,

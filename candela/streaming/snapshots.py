@@ -1,11 +1,16 @@
-"""Numbered Parquet snapshots of a table maintained by a streaming job.
-
-Version ``n`` of a table lives in ``<root>/v=<n>`` and is complete once Spark
-has written its ``_SUCCESS`` marker. Micro-batch ``n`` builds version ``n``
-from the newest complete version below ``n``, so replaying a batch after a
-failure rewrites the same folder with the same rows: the result is exactly
-once even though ``foreachBatch`` may run a batch more than once. Readers
-always see a complete version.
+"""Date-partitioned, numbered snapshots of a table kept by a streaming job.
+
+Micro-batch ``n`` writes version ``n`` of only the dates it touched:
+``<root>/v=<n>/day=<yyyy-MM-dd>/part-*``; the files also carry the ``date``
+column itself. A version is complete once Spark has written its ``_SUCCESS``
+marker. The current table is, for every date, that date's folder in the
+newest complete version that has it.
+
+Batch ``n`` merges into the newest versions *below* ``n``, so replaying a
+batch after a failure rewrites the same folder with the same rows: the result
+is exactly once although ``foreachBatch`` may run a batch more than once.
+Readers only ever see complete versions, and a batch costs the dates it
+touches, not the whole table.
 """
 
 from __future__ import annotations
@@ -13,8 +18,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_DATE_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,42 +30,65 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path, jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions under ``root``, ascending."""
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def _complete_versions(spark: SparkSession, root: str, below: int | None = None):
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
-        return []
+        return fs, []
     found = []
     for status in fs.listStatus(path):
         match = _VERSION.match(status.getPath().getName())
-        if match and status.isDirectory() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(match.group(1)))
-    return sorted(found)
+        if not (match and status.isDirectory()):
+            continue
+        number = int(match.group(1))
+        if below is not None and number >= below:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((number, status.getPath()))
+    return fs, sorted(found, key=lambda item: item[0])
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
-
-
-def latest_below(spark: SparkSession, root: str, limit: int | None = None) -> int | None:
-    """Newest complete version strictly below ``limit`` (any if None)."""
-    versions = [v for v in complete_versions(spark, root) if limit is None or v < limit]
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, root: str, version: int | None,
-                 schema: str) -> DataFrame:
-    """The rows of ``version``; an empty table of ``schema`` when None."""
-    if version is None:
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions under ``root``, ascending."""
+    return [number for number, _ in _complete_versions(spark, root)[1]]
+
+
+def date_index(spark: SparkSession, root: str, below: int | None = None) -> dict[str, str]:
+    """For every date, the folder holding its rows in the newest complete version.
+
+    Only versions below ``below`` count when it is given. The listing is of
+    folder names only (versions x dates), never of rows.
+    """
+    fs, versions = _complete_versions(spark, root, below)
+    newest: dict[str, str] = {}
+    for _, vpath in versions:
+        for status in fs.listStatus(vpath):
+            match = _DATE_DIR.match(status.getPath().getName())
+            if match and status.isDirectory():
+                newest[match.group(1)] = status.getPath().toString()
+    return newest
+
+
+def read_dates(spark: SparkSession, index: dict[str, str], schema: str,
+               dates=None) -> DataFrame:
+    """Rows of the given dates (all dates when None) from ``index``."""
+    keys = sorted(index) if dates is None else sorted(str(d) for d in dates if str(d) in index)
+    if not keys:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    return spark.read.schema(schema).parquet(*[index[k] for k in keys])
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return read_version(spark, root, latest_below(spark, root), schema)
+    return read_dates(spark, date_index(spark, root), schema)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as ``version``; a replay of the same batch replaces it."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    """Write ``df`` (with a ``date`` column) as ``version``, one folder per date.
+
+    A replay of the same batch replaces the folder of that version.
+    """
+    (df.withColumn("day", F.date_format("date", "yyyy-MM-dd"))
+     .write.mode("overwrite").partitionBy("day").parquet(version_path(root, version)))

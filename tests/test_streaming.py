@@ -91,3 +91,20 @@ def test_stream_resumes_after_stop_without_double_counting(spark, scratch_dir):
     assert _rows(feed_stream.read_current_bars(spark, tables)) == before
     daily = {r[0]: r[1] for r in feed_stream.read_daily_value(spark, tables).collect()}
     assert daily[d("2024-07-16")] == 400 * (10 + 12.5 + 9 + 12) / 4 + 10 * 5.0
+
+
+def test_a_batch_rewrites_only_the_days_it_touches(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "out")
+    _land(spark, source, SNAPSHOTS[:7], "part1")
+    tables = _run(spark, root, source, 1)
+    late = [(20, ts("2024-07-23 10:00:00"), "CD", d("2024-07-16"), 7.0, 7.0, 7.0, 7.0, 70)]
+    _land(spark, source, late, "part2")
+    _run(spark, root, source, 1)
+    last = snapshots.complete_versions(spark, tables.current)[-1]
+    written = sorted(os.listdir(snapshots.version_path(tables.current, last)))
+    assert [w for w in written if w.startswith("day=")] == ["day=2024-07-16"]
+    current = {(r["ticker"], r["date"]): r["update_id"]
+               for r in feed_stream.read_current_bars(spark, tables).collect()}
+    assert current[("CD", d("2024-07-16"))] == 20
+    assert current[("AB", d("2024-07-17"))] == 6
