@@ -40,6 +40,7 @@ def d(text):
     return date.fromisoformat(text)
 
 
+# Made-up bars: three tickers with distinct prices, one mean of 50.625.
 CLEAN_ROWS = [
     (d("2023-12-28"), 10.00, 12.00, 9.00, 11.00, 100, "AAA"),
     (d("2023-12-29"), 11.00, 13.00, 10.00, 12.00, 200, "AAA"),
@@ -52,6 +53,7 @@ CLEAN_ROWS = [
     (d("2024-01-03"), 51.00, 53.00, 50.00, 52.00, 50, "CCC"),
 ]
 
+# Made-up bars of one ticker with a missing open, close and volume.
 NULL_ROWS = [
     (d("2024-01-02"), 10.0, 10.0, 10.0, 10.0, 1000, "DDD"),
     (d("2024-01-03"), None, 20.0, 20.0, 20.0, 1000, "DDD"),
