@@ -71,31 +71,39 @@ def with_previous_close(bars: DataFrame) -> DataFrame:
     Repeated rows stay repeated.
     """
     cols = list(BAR_COLUMNS)
-    versions = (bars.select(*cols).withColumn("_year", F.year("date"))
-                .groupBy(*cols, "_year").agg(F.count(F.lit(1)).alias("_copies")))
-
-    in_year = Window.partitionBy("ticker", "_year").orderBy("date", *SAME_DAY_ORDER)
-    ordered = (versions
-               .withColumn("_lag", F.lag("close").over(in_year))
-               .withColumn("_first", F.row_number().over(in_year) == 1)
-               .withColumn("_last", F.lead(F.lit(1)).over(in_year).isNull()))
-
-    # Last close of each ticker-year, lagged per ticker. The year table keeps
-    # the copy count of its row, so it reads the same collapsed versions as
-    # the main branch and Spark reuses that shuffle instead of redoing it.
-    by_ticker = Window.partitionBy("ticker").orderBy("_year")
+    # Group keys as non-null columns (value plus an is-null flag): the window
+    # and the year join then share one hash partitioning, and null tickers or
+    # dates still form their own groups.
+    versions = (bars.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumns({"_tk": F.coalesce(F.col("ticker"), F.lit("")),
+                              "_tn": F.col("ticker").isNull(),
+                              "_yk": F.coalesce(F.year("date"), F.lit(0)),
+                              "_yn": F.col("date").isNull()}))
+    year_key = ["_tk", "_tn", "_yk", "_yn"]
+
+    # The ticker is constant inside a window partition, so ordering by it
+    # changes nothing; it keeps the column in use on every branch, so all
+    # branches read the same shuffle of the versions.
+    in_year = Window.partitionBy(*year_key).orderBy("date", "ticker", *SAME_DAY_ORDER)
+    # One select, so the three window functions share one window operator.
+    ordered = versions.select(
+        "*",
+        F.lag("close").over(in_year).alias("_lag"),
+        (F.row_number().over(in_year) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(in_year).isNull().alias("_last"))
+
+    # Last close of each ticker-year, lagged per ticker. The year table also
+    # reads the copy count, so it uses the same collapsed versions as the main
+    # branch and Spark reuses their shuffles instead of redoing them.
+    by_ticker = Window.partitionBy("_tk", "_tn").orderBy("_yn", "_yk")
     prev_year = (ordered.where(F.col("_last"))
-                 .select("ticker", "_year",
+                 .select(*year_key,
                          F.lag("close").over(by_ticker).alias("_prev_close"),
                          F.lag("_copies").over(by_ticker).alias("_prev_copies")))
 
     first = F.col("_first") & (F.col("_prev_copies") >= 1)
     light = F.least(F.col("_copies"), F.lit(COPY_CHUNK_ROWS))
-    # Null-safe keys keep Spark from adding a not-null filter to the year
-    # branch only, which would make its plan differ from the main branch.
-    prev_year = prev_year.withColumnRenamed("ticker", "_t").withColumnRenamed("_year", "_y")
-    on = (F.col("ticker").eqNullSafe(F.col("_t"))) & (F.col("_year").eqNullSafe(F.col("_y")))
-    in_place = (ordered.join(prev_year, on, "left")
+    in_place = (ordered.join(prev_year, year_key, "left")
                 .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), light)))
                 .select(*cols, F.when(F.col("_i") > 1, F.col("close"))
                         .when(first, F.col("_prev_close"))
