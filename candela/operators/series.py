@@ -95,7 +95,8 @@ def with_previous_close(bars: DataFrame) -> DataFrame:
     # Last close of each ticker-year, lagged per ticker. The year table also
     # reads the copy count, so it uses the same collapsed versions as the main
     # branch and Spark reuses their shuffles instead of redoing them.
-    by_ticker = Window.partitionBy("_tk", "_tn").orderBy("_yn", "_yk")
+    # Rows without a date sort first, as they do inside the windows.
+    by_ticker = Window.partitionBy("_tk", "_tn").orderBy(F.desc("_yn"), "_yk")
     prev_year = (ordered.where(F.col("_last"))
                  .select(*year_key,
                          F.lag("close").over(by_ticker).alias("_prev_close"),

@@ -17,7 +17,8 @@ def _brute_previous_close(rows):
             if v != v:
                 return (2, 0.0)
             return (1, v)
-        return (r[0], num(r[4]), num(r[1]), num(r[2]), num(r[3]), num(r[5]))
+        day = (0, d("2000-01-01")) if r[0] is None else (1, r[0])
+        return (day, num(r[4]), num(r[1]), num(r[2]), num(r[3]), num(r[5]))
 
     out = []
     by_ticker = {}
@@ -63,6 +64,10 @@ def test_previous_close_matches_brute_force_on_odd_rows(spark):
         if rng.random() < 0.2:
             rows.append(row)
     rows.extend([rows[0]] * 30)
+    # Rows without a ticker or a date form their own groups.
+    rows.extend([(None, 1.0, 1.0, 1.0, 7.0, 1, "AA"), (None, 1.0, 1.0, 1.0, 8.0, 1, "AA"),
+                 (d("2024-01-03"), 1.0, 1.0, 1.0, 9.0, 1, None),
+                 (d("2023-05-03"), 1.0, 1.0, 1.0, 6.0, 1, None)])
     df = spark.createDataFrame(rows, BAR_SCHEMA).repartition(5)
     got = series.with_previous_close(df).collect()
     assert _norm(got) == _norm(_brute_previous_close(rows))
