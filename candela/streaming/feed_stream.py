@@ -3,8 +3,9 @@
 The feed is read as a file stream. Each micro-batch is folded into a
 current-bars table - one row per normalized ticker and trading day holding
 its latest non-placeholder snapshot - and, for the daily report, into a table
-of total traded value per day. Both tables are numbered snapshots (see
-``candela.streaming.snapshots``) written from ``foreachBatch``:
+of total traded value per day. Both are numbered snapshots (see
+``candela.streaming.snapshots``) written from ``foreachBatch``: current bars
+per trading day, daily totals whole (one row per day):
 
 * "latest wins" is a max over (received_at, update_id), so folding a batch
   into the previous snapshot is order-free and idempotent: redeliveries,
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.functions import traded_value
 from candela.operators.feed import CURRENT_BAR_COLUMNS, FEED_COLUMNS, latest_bars
-from candela.session import materialize, scratch_path
+from candela.session import cached, scratch_path
 from candela.sources.tables import BAR_UPDATES, table_path
 from candela.streaming import snapshots
 
@@ -84,19 +85,28 @@ def fold_batch(spark: SparkSession, tables: FeedTables, batch: DataFrame,
     """Fold one micro-batch of snapshots into the current-bars snapshots.
 
     Only the trading days present in the batch are read and rewritten; their
-    list is collected to the driver, which is bounded by the calendar.
+    list is collected to the driver, which is bounded by the calendar. The
+    batch's latest bars and the merged days are cached while they are read
+    more than once; a lost cache block is recomputed from the same batch.
     """
-    touched = materialize(latest_bars(batch))
-    days = [row["date"] for row in touched.select("date").distinct().collect()]
-    if not days:
-        return
-    base = snapshots.read_dates(spark, snapshots.date_index(spark, tables.current, batch_id),
-                                CURRENT_SCHEMA, days)
-    merged = materialize(latest_bars(base.select(*FEED_COLUMNS).unionByName(
-        touched.select(*FEED_COLUMNS))).select(*CURRENT_BAR_COLUMNS))
-    snapshots.write_version(merged, tables.current, batch_id)
-    if daily:
-        snapshots.write_version(_daily_totals(merged), tables.daily, batch_id)
+    with cached(latest_bars(batch)) as touched:
+        days = [row["date"] for row in touched.select("date").distinct().collect()]
+        if not days:
+            return
+        index = snapshots.date_index(spark, tables.current, batch_id)
+        base = snapshots.read_dates(spark, index, CURRENT_SCHEMA, days)
+        merged = latest_bars(base.select(*FEED_COLUMNS).unionByName(
+            touched.select(*FEED_COLUMNS))).select(*CURRENT_BAR_COLUMNS)
+        with cached(merged) as merged:
+            snapshots.write_version(merged, tables.current, batch_id)
+            if daily:
+                # One row per trading day: the whole table is rewritten, with
+                # the touched days recomputed from their merged bars.
+                old = snapshots.read_whole(spark, tables.daily, DAILY_SCHEMA, batch_id)
+                touched_days = merged.select("date").distinct()
+                kept = old.join(touched_days, "date", "left_anti")
+                snapshots.write_whole_version(kept.unionByName(_daily_totals(merged)),
+                                              tables.daily, batch_id)
 
 
 def start_feed_upsert(spark: SparkSession, stream: DataFrame, tables: FeedTables,
@@ -123,7 +133,7 @@ def read_current_bars(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def read_daily_value(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return snapshots.read_latest(spark, tables.daily, DAILY_SCHEMA).orderBy("date")
+    return snapshots.read_whole(spark, tables.daily, DAILY_SCHEMA).orderBy("date")
 
 
 def ticker_daily_value(current: DataFrame) -> DataFrame:

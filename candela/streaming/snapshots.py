@@ -10,7 +10,8 @@ Batch ``n`` merges into the newest versions *below* ``n``, so replaying a
 batch after a failure rewrites the same folder with the same rows: the result
 is exactly once although ``foreachBatch`` may run a batch more than once.
 Readers only ever see complete versions, and a batch costs the dates it
-touches, not the whole table.
+touches, not the whole table. Small tables bounded by the calendar (one row
+per day) are instead written whole per version.
 """
 
 from __future__ import annotations
@@ -88,7 +89,26 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` (with a ``date`` column) as ``version``, one folder per date.
 
-    A replay of the same batch replaces the folder of that version.
+    Rows are grouped by day first, so each day is written by one task as one
+    file rather than as a file from every task; a day holds one row per ticker
+    at most, so no task gets more than the listed symbols. A replay of the
+    same batch replaces the folder of that version.
     """
     (df.withColumn("day", F.date_format("date", "yyyy-MM-dd"))
+     .repartition("day")
      .write.mode("overwrite").partitionBy("day").parquet(version_path(root, version)))
+
+
+def write_whole_version(df: DataFrame, root: str, version: int) -> None:
+    """Write a small table whole as ``version`` (one file; for tables bounded
+    by the calendar, such as one row per day)."""
+    df.repartition(1).write.mode("overwrite").parquet(version_path(root, version))
+
+
+def read_whole(spark: SparkSession, root: str, schema: str,
+               below: int | None = None) -> DataFrame:
+    """The newest complete whole version below ``below`` (an empty table if none)."""
+    versions = _complete_versions(spark, root, below)[1]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions[-1][1].toString())
