@@ -303,7 +303,8 @@ def train_test_hash_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def close_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Terms and coefficients of the close model on the hash split."""
-    return run_close_model(tables.read_bars(spark, folder), split="hash").coefficients()
+    return run_close_model(tables.read_bars(spark, folder), split="hash",
+                           keep_rows=False).coefficients()
 
 
 def close_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,11 +56,16 @@ class ModelRun:
 
 def run_close_model(bars: DataFrame, split: str = "random",
                     seed: int = features.SPLIT_SEED,
-                    fraction: float = features.TRAIN_FRACTION) -> ModelRun:
+                    fraction: float = features.TRAIN_FRACTION,
+                    keep_rows: bool = True) -> ModelRun:
     """Fit the close model on ``bars``.
 
     ``split`` is ``"random"`` (independent draw per row, seeded) or ``"hash"``
-    (repeatable split by ticker and date).
+    (repeatable split by ticker and date). With ``keep_rows`` the drawn rows
+    are checkpointed, so scoring and diagnostics read them instead of
+    re-running the lag pipeline; a random draw is always checkpointed, since
+    both halves must come from one draw. Without it (hash split, coefficients
+    only) the rows are computed once, by the fit.
     """
     complete = series.complete_rows(bars)
     if split == "hash":
@@ -69,6 +74,7 @@ def run_close_model(bars: DataFrame, split: str = "random",
         drawn = features.train_test_split(complete, fraction=fraction, seed=seed)
     else:
         raise ValueError(f"unknown split: {split}")
-    drawn = materialize(drawn)
+    if keep_rows or split == "random":
+        drawn = materialize(drawn)
     model = regression.fit_close_regression(drawn)
     return ModelRun(model=model, split=drawn)
