@@ -12,7 +12,10 @@ so the fit is one map-side-combined aggregation to a K-row ticker table and
 one global sum over it - exact for any number of tickers, with no K x K normal
 matrix and no iterations. In coefficient form, the intercept is ``a`` of the
 last-indexed ticker and ``c[t] = a[t] - intercept``. A ticker without training
-rows keeps ``c = 0``.
+rows keeps ``c = 0``, so it is scored with the intercept. When the last-indexed
+ticker itself has no training rows the intercept is not determined by the
+data; the highest-numbered ticker that has training rows then serves as the
+base.
 """
 
 from __future__ import annotations
@@ -111,7 +114,8 @@ def fit_close_regression(rows: DataFrame, train_col: str | None = "is_train"
                .drop("_position"))
     totals = tickers.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
                          F.count(F.lit(1)).alias("k"),
-                         F.max_by(F.struct("n", "my", "mx"), "ticker_index").alias("last"),
+                         F.max_by(F.struct("n", "my", "mx"),
+                                  F.when(F.col("n") > 0, F.col("ticker_index"))).alias("last"),
                          ).first()
     slope = 0.0
     if totals["sxx"] and totals["sxx"] > 0:
@@ -166,7 +170,8 @@ t AS (SELECT ticker, count(*) AS n, avg(close) AS my, avg(previous_close) AS mx,
 s AS (SELECT coalesce(sum(sxy) / nullif(sum(sxx), 0), 0) AS b FROM t),
 a AS (SELECT idx.ticker, idx.ticker_index, CASE WHEN t.n > 0 THEN t.my - s.b * t.mx END AS a
       FROM idx LEFT JOIN t USING (ticker), s),
-base AS (SELECT coalesce(max_by(a, ticker_index), 0) AS intercept,
+base AS (SELECT coalesce(max_by(a, CASE WHEN a IS NOT NULL THEN ticker_index END), 0)
+                  AS intercept,
                 max(ticker_index) AS last_index FROM a),
 m AS (SELECT a.ticker, coalesce(a.a, base.intercept) AS a, s.b FROM a, base, s)
 """

@@ -169,3 +169,22 @@ def test_number_rows_is_consecutive_across_partitions(spark):
     assert sorted(r["pos"] for r in got) == list(range(len(rows)))
     by_pos = sorted(got, key=lambda r: r["pos"])
     assert [(r["ticker"], r["rows"]) for r in by_pos] == ordered
+
+
+def test_untrained_last_ticker_uses_highest_trained_ticker_as_base(clean_bars):
+    from pyspark.sql import functions as F
+
+    complete = series.complete_rows(clean_bars)
+    rows = complete.select("date", "ticker", "close", "previous_close",
+                           (F.col("ticker") != "CCC").alias("is_train"))
+    model = regression.fit_close_regression(rows)
+    coef = {r[0]: r[1] for r in model.coefficients().collect()}
+    # CCC (index 2) has no training rows, so BBB (index 1) is the base.
+    base_a = {r["ticker"]: r["a"] for r in model.tickers.collect()}
+    assert coef["intercept"] == pytest.approx(base_a["BBB"])
+    assert coef["ticker=BBB"] == pytest.approx(0.0, abs=1e-9)
+    assert coef["intercept"] + coef["ticker=AAA"] == pytest.approx(base_a["AAA"])
+    scored = {r["date"]: r["prediction"] for r in model.transform(
+        rows.where("ticker = 'CCC'")).collect()}
+    assert scored[d("2024-01-03")] == pytest.approx(
+        coef["intercept"] + coef["previous_close"] * 51.0)
