@@ -43,11 +43,23 @@ def with_traded_value(bars: DataFrame) -> DataFrame:
     return bars.withColumn("average_return", traded_value_expr(bars))
 
 
+def _spread():
+    """Last sort key for a global sort: a seeded random number per row.
+
+    Rows with equal sort keys may come in any order, so this only breaks ties.
+    It lets range partitioning split a heavily repeated key - one ticker-day
+    delivered many times, or a turnover of zero or null - over several
+    partitions instead of sending it to one task; a hash of the row could not
+    split exact copies.
+    """
+    return F.rand(17)
+
+
 def ticker_daily_traded_value(bars: DataFrame) -> DataFrame:
     """Per-stock daily report: date, average_return, ticker, oldest first."""
     return (with_traded_value(bars)
             .select("date", "average_return", "ticker")
-            .orderBy("date", "ticker"))
+            .orderBy("date", "ticker", _spread()))
 
 
 def with_close_turnover(bars: DataFrame) -> DataFrame:
@@ -60,7 +72,7 @@ def bars_by_turnover(bars: DataFrame) -> DataFrame:
     """Every bar as (stock_name, average_trade), largest turnover first."""
     return (with_close_turnover(bars)
             .select("stock_name", "average_trade")
-            .orderBy(F.desc_nulls_last("average_trade")))
+            .orderBy(F.desc_nulls_last("average_trade"), _spread()))
 
 
 # Decimal type the four prices are read into for the rounded mean.
