@@ -1,0 +1 @@
+"""Readers of the input tables and landed CSV lines, and report sinks."""
