@@ -147,3 +147,12 @@ def test_layouts_with_conflicting_inferred_types_union_as_text(spark, scratch_di
                                         os.path.join(scratch_dir, "files"))
     assert dict(df.dtypes)["date"] == "string"
     assert sorted(r["date"] for r in df.collect()) == ["2024-01-02", "20240103"]
+
+
+def test_command_line_runs_a_job_and_saves_it(spark, tables_root, scratch_dir):
+    from candela.__main__ import main
+
+    out = os.path.join(scratch_dir, "report.parquet")
+    main(["daily_total_traded_value", os.path.join(tables_root, "sf0.001"),
+          "--show", "0", "--out", out])
+    assert spark.read.parquet(out).count() > 0
