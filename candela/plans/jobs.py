@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.operators import feed, features, prices, quality, reports, series
 from candela.plans.model_run import run_close_model
 from candela.plans.upsert import upsert_bars_table
-from candela.session import cached, scratch_path
+from candela.session import cached, materialize, scratch_path
 from candela.sources import csv_files, landed_csv, sinks, tables
 
 # --------------------------------------------------------------------------
@@ -286,8 +286,13 @@ def ticker_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
-    """Model rows with features = [previous_close, ticker indicator]."""
-    return features.feature_vector(series.complete_rows(tables.read_bars(spark, folder)))
+    """Model rows with features = [previous_close, ticker indicator].
+
+    The complete rows are read twice (ticker counts, then the rows), so they
+    are checkpointed once instead of re-running the lag pipeline.
+    """
+    complete = materialize(series.complete_rows(tables.read_bars(spark, folder)))
+    return features.feature_vector(complete)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
