@@ -156,3 +156,26 @@ def test_command_line_runs_a_job_and_saves_it(spark, tables_root, scratch_dir):
     main(["daily_total_traded_value", os.path.join(tables_root, "sf0.001"),
           "--show", "0", "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_reports_over_a_csv_read_with_inferred_types(spark, scratch_dir):
+    from candela.operators import reports, series
+
+    # Made-up bars written as a CSV file with a header, then read back the way
+    # the reports load their input: header plus inferred column types.
+    path = os.path.join(scratch_dir, "stock_prices.csv")
+    with open(path, "w") as fh:
+        fh.write("date,open,high,low,close,volume,ticker\n")
+        fh.write("2023-12-28,10.00,12.00,9.00,11.00,100,AAA\n")
+        fh.write("2023-12-29,11.00,13.00,10.00,12.00,200,AAA\n")
+        fh.write("2024-01-02,12.00,15.00,11.00,14.00,300,AAA\n")
+        fh.write("2024-01-02,50.50,52.00,49.00,51.00,80,CCC\n")
+        fh.write("2024-01-03,51.00,53.00,50.00,52.00,50,CCC\n")
+    bars = csv_files.read_csv_inferred(spark, path)
+    daily = [r[1] for r in reports.daily_total_traded_value(bars).collect()]
+    assert daily == [1050, 2300, 3900 + 4050, 2575]
+    assert reports.most_traded_stock(spark, bars).first()[0] == "CCC"
+    top = reports.most_volatile_stock_year(bars).first()
+    assert (top[0], top[1]) == ("CCC", "2024") and top[2] == pytest.approx(1475)
+    lagged = series.complete_rows(bars).orderBy("ticker", "date").collect()
+    assert [r["previous_close"] for r in lagged] == [11.0, 12.0, 51.0]
