@@ -188,3 +188,18 @@ def test_untrained_last_ticker_uses_highest_trained_ticker_as_base(clean_bars):
         rows.where("ticker = 'CCC'")).collect()}
     assert scored[d("2024-01-03")] == pytest.approx(
         coef["intercept"] + coef["previous_close"] * 51.0)
+
+
+def test_hot_group_of_copies_is_expanded_exactly(spark, clean_bars):
+    from pyspark.sql import functions as F
+
+    # Made-up hot bar: one AAA bar delivered 250,000 times, beyond one chunk.
+    hot = spark.range(250_000).select(
+        F.lit(d("2024-01-04")).alias("date"), F.lit(15.0).alias("open"),
+        F.lit(16.0).alias("high"), F.lit(14.0).alias("low"), F.lit(15.5).alias("close"),
+        F.lit(10).cast("bigint").alias("volume"), F.lit("AAA").alias("ticker"))
+    lagged = series.with_previous_close(clean_bars.unionByName(hot))
+    got = (lagged.where((F.col("ticker") == "AAA") & (F.col("date") == d("2024-01-04")))
+           .groupBy("previous_close").count().collect())
+    assert {r["previous_close"]: r["count"] for r in got} == {13.0: 1, 15.5: 249_999}
+    assert lagged.count() == 9 + 250_000
