@@ -138,3 +138,41 @@ def test_duplicate_keys(spark):
     got = {(r["ticker"], r["date"]): (r["rows"], r["versions"])
            for r in quality.duplicate_bar_keys(df).collect()}
     assert got == {("AB", d("2024-01-06")): (4, 2), ("ab ", d("2024-01-08")): (2, 1)}
+
+
+def test_latest_bars_and_merge_match_brute_force(spark):
+    import random
+
+    # Made-up random feed with redeliveries, placeholders, ties on
+    # received_at and tickers differing only in case or spaces.
+    rng = random.Random(5)
+    feed_rows = []
+    for uid in range(300):
+        t = rng.choice(["AB", "ab", " AB", "CD", "cd "])
+        day = d("2024-07-16").replace(day=16 + rng.randrange(4))
+        at = ts(f"2024-07-{16 + rng.randrange(8):02d} 1{rng.randrange(3)}:00:00")
+        prices = (None,) * 4 if rng.random() < 0.1 else tuple(
+            float(rng.randrange(1, 9)) for _ in range(4))
+        row = (uid, at, t, day) + prices + (rng.randrange(100),)
+        feed_rows.append(row)
+        if rng.random() < 0.2:
+            feed_rows.append(row)
+    best = {}
+    for r in feed_rows:
+        if all(p is None for p in r[4:8]):
+            continue
+        key = (r[2].strip().upper(), r[3])
+        if key not in best or (r[1], r[0]) > (best[key][1], best[key][0]):
+            best[key] = r
+    df = spark.createDataFrame(feed_rows, FEED_SCHEMA)
+    got = {(r["ticker"], r["date"]): r["update_id"] for r in feed.latest_bars(df).collect()}
+    assert got == {k: v[0] for k, v in best.items()}
+
+    bar_rows = [(d("2024-07-16").replace(day=15 + i % 6), 1.0, 1.0, 1.0, 1.0, i, t)
+                for i, t in enumerate(["AB", "ab ", "CD", "EF", "AB", "cd"] * 3)]
+    bars = spark.createDataFrame(bar_rows, BAR_SCHEMA)
+    merged = feed.merge_current_bars(bars, feed.latest_bars(df)).collect()
+    kept = [r for r in bar_rows if (r[6].strip().upper(), r[0]) not in best]
+    expected = sorted([tuple(r) for r in kept]
+                      + [(v[3], v[4], v[5], v[6], v[7], v[8], k[0]) for k, v in best.items()])
+    assert sorted(tuple(r) for r in merged) == expected
