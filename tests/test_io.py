@@ -179,3 +179,12 @@ def test_reports_over_a_csv_read_with_inferred_types(spark, scratch_dir):
     assert (top[0], top[1]) == ("CCC", "2024") and top[2] == pytest.approx(1475)
     lagged = series.complete_rows(bars).orderBy("ticker", "date").collect()
     assert [r["previous_close"] for r in lagged] == [11.0, 12.0, 51.0]
+
+
+def test_single_file_of_an_empty_report(spark, scratch_dir):
+    empty = spark.createDataFrame([], "date date, days_avg_trade double")
+    for fmt in ("parquet", "csv"):
+        target = os.path.join(scratch_dir, f"empty.{fmt}")
+        sinks.write_single_file(empty, target, fmt, sort_by=["date"])
+        assert os.path.isfile(target)
+    assert spark.read.parquet(os.path.join(scratch_dir, "empty.parquet")).count() == 0
