@@ -203,3 +203,20 @@ def test_hot_group_of_copies_is_expanded_exactly(spark, clean_bars):
            .groupBy("previous_close").count().collect())
     assert {r["previous_close"]: r["count"] for r in got} == {13.0: 1, 15.5: 249_999}
     assert lagged.count() == 9 + 250_000
+
+
+def test_empty_bars_give_empty_results(spark):
+    from candela.operators import prices, quality, reports
+    from candela.plans.model_run import run_close_model
+
+    empty = spark.createDataFrame([], BAR_SCHEMA)
+    assert series.with_previous_close(empty).count() == 0
+    assert features.ticker_one_hot(features.ticker_index(series.complete_rows(empty))).count() == 0
+    assert reports.daily_total_traded_value(empty).count() == 0
+    assert reports.stock_answers(spark, empty).count() == 1
+    assert prices.bars_by_turnover(empty).count() == 0
+    counts = {r[0]: r[1] for r in quality.bar_rule_counts(empty).collect()}
+    assert set(counts.values()) == {0} and len(counts) == 9
+    run = run_close_model(empty, split="hash")
+    assert [r[0] for r in run.coefficients().collect()] == ["previous_close", "intercept"]
+    assert run.predictions().count() == 0
