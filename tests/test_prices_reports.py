@@ -109,3 +109,12 @@ def test_year_totals(clean_bars):
             for r in reports.ticker_year_traded_value(clean_bars).collect()}
     assert rows[("AAA", "2023")] == (2, 3350)
     assert rows[("CCC", "2024")] == (2, 6625)
+
+
+def test_volume_above_two_to_the_31(spark):
+    rows = [(d("2024-01-02"), 2.0, 2.0, 2.0, 2.0, 3_000_000_000, "BIG"),
+            (d("2024-01-03"), 2.0, 2.0, 2.0, 2.0, 5_000_000_000, "BIG")]
+    df = spark.createDataFrame(rows, "date date, open double, high double, low double, "
+                                     "close double, volume bigint, ticker string")
+    assert [r[1] for r in reports.daily_total_traded_value(df).collect()] == [6e9, 1e10]
+    assert reports.ticker_mean_turnover(df).first()[1] == 8000000.0

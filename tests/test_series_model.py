@@ -220,3 +220,17 @@ def test_empty_bars_give_empty_results(spark):
     run = run_close_model(empty, split="hash")
     assert [r[0] for r in run.coefficients().collect()] == ["previous_close", "intercept"]
     assert run.predictions().count() == 0
+
+
+def test_one_ticker_model_has_slope_and_intercept_only(spark):
+    rows = [(d("2024-01-0%d" % i), 1.0, 1.0, 1.0, float(c), 1, "X")
+            for i, c in enumerate([10, 12, 11, 13, 12], start=1)]
+    complete = series.complete_rows(spark.createDataFrame(rows, BAR_SCHEMA))
+    model, _ = _fit_all(complete)
+    coef = [(r[0], r[1]) for r in model.coefficients().collect()]
+    assert [t for t, _ in coef] == ["previous_close", "intercept"]
+    # Least squares of (12, 11, 13, 12) on (10, 12, 11, 13).
+    xs, ys = [10, 12, 11, 13], [12, 11, 13, 12]
+    mx, my = sum(xs) / 4, sum(ys) / 4
+    b = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    assert coef[0][1] == pytest.approx(b) and coef[1][1] == pytest.approx(my - b * mx)
