@@ -50,3 +50,12 @@ def test_training_residuals_sum_to_zero_per_ticker(spark, bars):
     dot, scale = scored.agg(F.sum(F.col("e") * F.col("previous_close")),
                             F.sum(F.abs(F.col("e") * F.col("previous_close")))).first()
     assert abs(dot) <= 1e-9 * scale
+
+
+def test_daily_totals_add_up_to_all_traded_value(spark, bars):
+    from candela.operators import prices, reports
+
+    total = prices.with_traded_value(bars).agg(F.sum("average_return")).first()[0]
+    daily = reports.daily_total_traded_value(bars.repartition(7)).agg(
+        F.sum("days_avg_trade")).first()[0]
+    assert daily == pytest.approx(total, rel=1e-12)
