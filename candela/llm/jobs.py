@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from candela.llm import (
     decontamination,
     fingerprints,
+    jaccard_join,
     language_id,
     line_dedup,
     pieces,
     secret_scan,
+    suffix_dedup,
     toxicity,
     url_filter,
 )
@@ -129,3 +131,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.as_text(F.col("base")), 256).alias("base_sha256"),
         secret_scan.as_text(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda x: x["live"])).alias("n_live"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their four-word shingles."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicates(docs, shingle=4, percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 200 bytes or more that occur elsewhere."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_passages(docs, length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
