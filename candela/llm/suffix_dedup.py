@@ -79,14 +79,12 @@ def chosen_suffixes(data: np.ndarray, starts: np.ndarray, length: int,
         return (np.zeros(0, dtype=np.uint64),) * 3
     prefixes = _hashes(data, PREFIX)
     place = np.arange(len(prefixes), dtype=np.uint64)
-    bits = np.uint64(PLACE_BITS)
     low = np.uint64((1 << PLACE_BITS) - 1)
     mixed = (prefixes ^ (prefixes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
     chosen = _lowest((mixed & ~low) | place, length - PREFIX + 1)[starts] & low
     first = np.flatnonzero((np.diff(chosen.astype(np.int64), prepend=-1) != 0)
                            | (np.diff(starts, prepend=-2) != 1))
     last = np.r_[first[1:], len(starts)] - 1
-    del bits
     return prefixes[chosen[first].astype(np.int64)], starts[first], starts[last]
 
 
@@ -273,8 +271,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_column: s
     packed = F.shiftleft(F.col("low").cast("bigint"), 32) + F.col("high")
     lost = written(spans.groupBy(F.col("id").alias("_id")).agg(
         F.collect_list(packed).alias("_spans")), "repeated-spans")
-    size = lost.agg(F.sum(F.size("_spans")).alias("n"), F.count(F.lit(1)).alias("rows")).first()
-    row_bytes = 32 + 8 * (size["n"] or 0) // max(1, size["rows"])
     added = "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     schema, arrow = output_schema(docs, added)
 
@@ -287,7 +283,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_column: s
             yield with_columns(batch, arrow, kept=list(kept), n_bytes=list(sizes),
                                n_removed=list(removed), n_spans=list(runs))
 
-    return (docs.join(small_side(lost, row_bytes), F.col(id_column) == F.col("_id"), "left")
+    return (docs.join(lost, F.col(id_column) == F.col("_id"), "left")
             .drop("_id").mapInArrow(cut, schema))
 
 
