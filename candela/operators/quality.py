@@ -6,8 +6,8 @@ Nine rules, each counted over all rows (a row may break several):
 * null_volume        - volume null
 * negative_volume    - volume < 0
 * nonpositive_price  - a present price <= 0
-* inverted_range     - all four prices present and high < low, or open or
-                       close outside [low, high]
+* inverted_range     - no price null and high < low, or open or close outside
+                       [low, high]; NaN is larger than any number
 * weekend_date       - date on a Saturday or Sunday
 * untidy_ticker      - ticker differs from itself trimmed and upper-cased
 * repeated_row       - row identical to an earlier row (n copies give n - 1)
@@ -40,7 +40,11 @@ def _row_rule_conditions(bars: DataFrame) -> dict:
     nonpositive = F.lit(False)
     for p in prices:
         nonpositive = nonpositive | F.coalesce(p <= 0, F.lit(False))
-    inverted = all_present & ((h < lo) | (o < lo) | (o > h) | (c < lo) | (c > h))
+    # Spark orders NaN after all numbers and compares null to null, so a row
+    # with a null price gives null here unless another test already holds.
+    o, h, lo, c = (F.col(p) for p in PRICE_COLUMNS)
+    none_null = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
+    inverted = none_null & ((h < lo) | (o < lo) | (o > h) | (c < lo) | (c > h))
     volume = F.col("volume")
     return {
         "null_price": any_missing,
@@ -132,7 +136,7 @@ def rule_counts_from_quarantine(quarantine: DataFrame) -> DataFrame:
     rules = spark.createDataFrame([(r, i) for i, r in enumerate(RULES)],
                                   "rule string, _order int")
     counts = quarantine.groupBy("rule").agg(F.count(F.lit(1)).alias("bad_rows"))
-    return (F.broadcast(rules).join(counts, "rule", "left")
+    return (rules.join(counts, "rule", "left")
             .select("rule", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
                     "_order")
             .orderBy("_order").drop("_order"))
@@ -164,6 +168,8 @@ FROM ({_VERSIONS_SQL}) GROUP BY ticker, date HAVING sum(copies) >= 2
 _N = {p: f"CASE WHEN isnan({p}) THEN NULL ELSE {p} END" for p in PRICE_COLUMNS}
 _ALL_PRESENT = " AND ".join(f"({_N[p]}) IS NOT NULL" for p in PRICE_COLUMNS)
 
+_NONE_NULL = " AND ".join(f"{p} IS NOT NULL" for p in PRICE_COLUMNS)
+
 BAR_QUALITY_CHECKS_SQL = f"""
 WITH r AS (
   SELECT
@@ -172,7 +178,7 @@ WITH r AS (
     count_if(volume < 0) AS negative_volume,
     count_if({' OR '.join(f"coalesce(({_N[p]}) <= 0, false)" for p in PRICE_COLUMNS)})
       AS nonpositive_price,
-    count_if(({_ALL_PRESENT}) AND (high < low OR open < low OR open > high
+    count_if(({_NONE_NULL}) AND (high < low OR open < low OR open > high
                                    OR close < low OR close > high)) AS inverted_range,
     count_if(dayofweek(date) IN (0, 6)) AS weekend_date,
     count_if(ticker <> upper(trim(ticker))) AS untidy_ticker

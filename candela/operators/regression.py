@@ -35,6 +35,7 @@ from candela.session import checkpoint_root
 
 TERM_PREVIOUS_CLOSE = "previous_close"
 TERM_INTERCEPT = "intercept"
+MODEL_SCHEMA = "slope double, intercept double, ticker_count int, total_iterations int"
 
 
 @dataclass
@@ -67,6 +68,18 @@ class CloseRegressionModel:
         return (rows.join(self._ticker_table(), "ticker", "left")
                 .withColumn("prediction", pred).drop("_a"))
 
+    def save(self, path: str) -> None:
+        """Write the model to ``path``: its ticker table and one row of numbers."""
+        self.tickers.write.parquet(f"{path}/tickers")
+        self.tickers.sparkSession.createDataFrame(
+            [(self.slope, self.intercept, self.ticker_count, self.total_iterations)],
+            MODEL_SCHEMA).write.parquet(f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CloseRegressionModel:
+        numbers = spark.read.parquet(f"{path}/model").first().asDict()
+        return cls(tickers=spark.read.parquet(f"{path}/tickers"), **numbers)
+
     def coefficients(self) -> DataFrame:
         """(term, coefficient): previous_close, ticker=T in index order, intercept.
 

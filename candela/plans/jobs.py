@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import feed, features, prices, quality, reports, series
-from candela.plans.model_run import run_close_model
+from candela.operators.regression import CloseRegressionModel
+from candela.plans.model_run import ModelRun, run_close_model
 from candela.plans.upsert import upsert_bars_table
 from candela.session import cached, materialize, scratch_path
 from candela.sources import csv_files, landed_csv, sinks, tables
@@ -178,8 +179,8 @@ def csv_scan_inferred(spark: SparkSession, folder: str,
                       target: str | None = None) -> DataFrame:
     """Landed CSV files read with their header and inferred column types.
 
-    The lines are written back out as files (under ``target``, default a fresh
-    folder in the checkpoint folder) and read per header layout.
+    The lines are written back out as files with one column order (under
+    ``target``, default a fresh folder in the checkpoint folder) and read at once.
     """
     target = target or scratch_path(spark, "landed-files")
     return csv_files.read_landed_inferred(spark, tables.read_bar_lines(spark, folder), target)
@@ -197,11 +198,16 @@ def csv_daily_value_report(spark: SparkSession, folder: str,
     """Landed CSV -> daily total traded value -> one Parquet and one CSV file.
 
     Rejected lines are quarantined as in ``landed_csv_ingest``. Returns the
-    report read back from the Parquet file.
+    report read back from the Parquet file. When one of the outputs exists and
+    ``overwrite`` is false, nothing is parsed or written.
     """
     target = target or scratch_path(spark, "csv-report")
+    if not overwrite:
+        for name in ("rejects", "stocks.parquet", "stocks.csv"):
+            if sinks.path_exists(spark, f"{target}/{name}"):
+                raise FileExistsError(f"{target}/{name} exists")
     with cached(landed_csv.parse_landed(tables.read_bar_lines(spark, folder))) as parsed:
-        landed_csv.rejected_lines(parsed).write.mode("errorifexists").parquet(
+        landed_csv.rejected_lines(parsed).write.mode("overwrite" if overwrite else "errorifexists").parquet(
             f"{target}/rejects")
         report = reports.daily_total_traded_value(landed_csv.accepted_bars(parsed))
         sinks.write_single_file(report, f"{target}/stocks.parquet", "parquet",
@@ -306,29 +312,60 @@ def train_test_hash_split(spark: SparkSession, folder: str) -> DataFrame:
         series.complete_rows(tables.read_bars(spark, folder)))
 
 
-def close_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Terms and coefficients of the close model on the hash split."""
-    return run_close_model(tables.read_bars(spark, folder), split="hash",
-                           keep_rows=False).coefficients()
+def close_regression_fit(spark: SparkSession, folder: str,
+                         model_path: str | None = None) -> DataFrame:
+    """Terms and coefficients of the close model on the hash split.
+
+    The fitted model is kept in ``model_path`` (default: a fresh folder in the
+    checkpoint folder); scoring and diagnostics can load it from there.
+    """
+    model = run_close_model(tables.read_bars(spark, folder), split="hash", keep_rows=False).model
+    model.save(model_path or scratch_path(spark, "close-model"))
+    return model.coefficients()
+
 
+def _hash_split_run(spark: SparkSession, folder: str, model_path: str | None) -> ModelRun:
+    """The hash split with a model fitted on it, or with the saved one."""
+    bars = tables.read_bars(spark, folder)
+    if model_path is None:
+        return run_close_model(bars, split="hash")
+    return ModelRun(model=CloseRegressionModel.load(spark, model_path),
+                    split=features.train_test_hash_split(series.complete_rows(bars)))
 
-def close_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores for the held-out rows of the hash split."""
-    return run_close_model(tables.read_bars(spark, folder), split="hash").predictions()
 
+def close_prediction(spark: SparkSession, folder: str,
+                     model_path: str | None = None) -> DataFrame:
+    """Scores for the held-out rows of the hash split.
 
-def training_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    With ``model_path``, the model saved there is used and nothing is fitted.
+    """
+    return _hash_split_run(spark, folder, model_path).predictions()
+
+
+def training_residuals(spark: SparkSession, folder: str,
+                       model_path: str | None = None) -> DataFrame:
     """Residual of the close model on each training row of the hash split."""
-    return run_close_model(tables.read_bars(spark, folder), split="hash").residuals()
+    return _hash_split_run(spark, folder, model_path).residuals()
 
 
-def training_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def training_metrics(spark: SparkSession, folder: str,
+                     model_path: str | None = None) -> DataFrame:
     """RMSE, R2, MAE, explained variance and iterations on the training rows."""
-    return run_close_model(tables.read_bars(spark, folder), split="hash").metrics()
+    return _hash_split_run(spark, folder, model_path).metrics()
 
 
-def close_model_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The model run: random 70/30 split, fit, scores of the held-out rows."""
-    run = run_close_model(tables.read_bars(spark, folder), split="random")
-    return run.predictions().select("date", "ticker", "close", "prediction")
+def close_model_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The model run: random 70/30 split, fit, report, scores of the held-out rows.
 
+    Writes ``model``, ``coefficients`` (with the intercept), ``metrics`` (on the
+    training rows) and ``predictions`` under ``target`` (default: a fresh folder
+    in the checkpoint folder) and returns the predictions read back.
+    """
+    target = target or scratch_path(spark, "close-model-run")
+    run = run_close_model(tables.read_bars(spark, folder), split="random")
+    run.model.save(f"{target}/model")
+    run.coefficients().write.parquet(f"{target}/coefficients")
+    run.metrics().write.parquet(f"{target}/metrics")
+    (run.predictions().select("date", "ticker", "close", "prediction")
+     .write.parquet(f"{target}/predictions"))
+    return spark.read.parquet(f"{target}/predictions")

@@ -1,13 +1,9 @@
 """CSV files read with their header and types inferred from the values.
 
 ``read_csv_inferred`` is the plain reader for CSV files on storage. Landed
-files that arrive as a table of lines are first written back out as files -
-one folder per header layout, so that columns bind by name - and then read
-per layout with inferred types.
-
-A long landed file is written as several parts, each starting with a copy of
-the file's header, so no single task writes a whole hot file; the reader
-drops exactly one header line per part.
+files that arrive as a table of lines, each with its own column order, are
+first written back out as files with one common order, and then read at once,
+so that types are inferred over the values of all files.
 """
 
 from __future__ import annotations
@@ -15,13 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lines of one landed file per written part.
-LINES_PER_PART = 1_000_000
-
-# Distinct header layouts read one after another; more means the landing
-# zone needs its layouts normalized first.
-MAX_LAYOUTS = 64
-
 
 def read_csv_inferred(spark: SparkSession, paths, **options) -> DataFrame:
     """``spark.read.csv`` with a header line and inferred column types."""
@@ -32,65 +21,44 @@ def _clean(text_col):
     return F.regexp_replace(F.regexp_replace(text_col, "\r$", ""), "^\ufeff", "")
 
 
-def write_landed_files(lines: DataFrame, target: str,
-                       lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """Write (path, line_no, text) lines back out as CSV text files.
+def write_landed_files(lines: DataFrame, target: str) -> bool:
+    """Write (path, line_no, text) lines as CSV files with one column order.
 
-    Output: ``<target>/layout=<id>/file=<path>/chunk=<n>/part-*``, where ``id`` is the
-    hash of the header with case and spaces removed. Returns the distinct
-    layouts (layout id, header).
+    The columns are ``path`` and every name found in a header (line 1 of a
+    landed file); names that differ only in case are one column, and a file
+    without a column leaves it empty. Every task writes the lines it reads, so
+    a large landed file makes no large task. Returns whether there was a header.
     """
     headers = (lines.where(F.col("line_no") == 1)
-               .select("path", _clean(F.col("text")).alias("header"))
-               .withColumn("layout", F.substring(
-                   F.md5(F.lower(F.regexp_replace("header", r"\s", ""))), 1, 16)))
-    body = (lines.where(F.col("line_no") > 1)
-            .join(headers.select("path", "layout"), "path")
-            .select("path", "layout", "line_no",
-                    F.floor(F.col("line_no") / F.lit(lines_per_part)).alias("part"),
-                    F.regexp_replace("text", "\r$", "").alias("text")))
-    parts = body.select("path", "layout", "part").distinct()
-    header_copies = (parts.join(headers.select("path", "header"), "path")
-                     .select("path", "layout", F.lit(0).cast("bigint").alias("line_no"),
-                             "part", F.col("header").alias("text")))
-    # The sort starts with the output folder columns, so the writer keeps this
-    # order instead of re-sorting (and possibly moving the header copies).
-    out = (body.unionByName(header_copies)
-           .withColumnRenamed("path", "file")
-           .repartition("file", "part")
-           .sortWithinPartitions("layout", "file", "part", "line_no"))
-    (out.select("layout", "file", F.col("part").alias("chunk"), "text")
-     .write.partitionBy("layout", "file", "chunk").text(target))
-    return headers.select("layout", "header").dropDuplicates(["layout"])
+               .select("path", F.split(_clean(F.col("text")), ",", -1).alias("header"))
+               .withColumn("header", F.transform("header", lambda x: F.trim(x))))
+    names = (headers.select(F.posexplode("header").alias("place", "name")).where("name != ''")
+             .groupBy(F.lower("name").alias("key"))
+             .agg(F.min("place").alias("place"), F.min("name").alias("name"))
+             .orderBy("place", "key").collect())
+    if not names:
+        return False
+    widest = headers.agg(F.max(F.size("header"))).first()[0]
+    fields = F.from_csv(F.regexp_replace("text", "\r$", ""),
+                        ", ".join(f"f{i} string" for i in range(widest)))
+    keys = F.transform("header", lambda x: F.lower(x))
+    rows = (lines.where((F.col("line_no") > 1) & F.col("text").rlike(r"\S")).join(headers, "path")
+            .withColumn("fields", fields).withColumn("keys", keys)
+            .withColumn("fields", F.array(*[F.col(f"fields.f{i}") for i in range(widest)])))
+    place = lambda key: F.array_position("keys", F.lit(key)).cast("int")
+    (rows.select("path", *[F.when(place(row["key"]) > 0, F.get("fields", place(row["key"]) - 1))
+                           .alias(row["name"]) for row in names if row["key"] != "path"])
+     .write.options(header="true", ignoreLeadingWhiteSpace="false",
+                    ignoreTrailingWhiteSpace="false").csv(target))
+    return True
 
 
 def read_landed_inferred(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Landed lines as typed rows: one inferred read per header layout.
+    """Landed lines as rows with ``path`` and inferred types.
 
-    The layouts are unioned by column name (types widened where layouts
-    disagree) with ``path``, the landed file each row came from.
+    A column whose values fit no common type stays text, with every value as it
+    was written.
     """
-    layouts = write_landed_files(lines, target).limit(MAX_LAYOUTS + 1).collect()
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} header layouts; normalize them first")
-    frames = []
-    for row in layouts:
-        df = read_csv_inferred(spark, f"{target}/layout={row['layout']}",
-                               basePath=f"{target}/layout={row['layout']}")
-        frames.append(df.drop("chunk").withColumnRenamed("file", "path"))
-    if not frames:
+    if not write_landed_files(lines, target):
         return spark.createDataFrame([], "path string")
-    # A column inferred with different types in different layouts is kept as
-    # text everywhere, rather than letting the union cast text to, say, a
-    # timestamp and fail on values written another way.
-    types: dict[str, set] = {}
-    for df in frames:
-        for name, dtype in df.dtypes:
-            types.setdefault(name.lower(), set()).add(dtype)
-    mixed = {name for name, found in types.items() if len(found) > 1}
-    result = None
-    for df in frames:
-        df = df.select(*[F.col(c).cast("string").alias(c) if c.lower() in mixed else F.col(c)
-                         for c in df.columns])
-        result = df if result is None else result.unionByName(df, allowMissingColumns=True)
-    return result
+    return read_csv_inferred(spark, target)

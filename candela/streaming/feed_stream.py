@@ -142,27 +142,43 @@ def ticker_daily_value(current: DataFrame) -> DataFrame:
                           "update_id")
 
 
-def _run_over_table(spark: SparkSession, folder: str, daily: bool) -> FeedTables:
-    tables = FeedTables(scratch_path(spark, "feed-stream"))
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def _run_over_table(spark: SparkSession, folder: str, daily: bool, state: str | None,
+                    max_files_per_trigger: int | None) -> FeedTables:
+    """Stream what has landed in ``bar_updates``, a single file or a folder of part files.
+
+    ``state`` keeps the outputs and the progress. A run with the state of an
+    earlier one goes on after the files that it has read.
+    """
+    tables = FeedTables(state or scratch_path(spark, "feed-stream"))
     source = table_path(folder, BAR_UPDATES)
-    stream = read_feed_stream(spark, folder, file_glob=source.rsplit("/", 1)[1])
+    where = (source, "*.parquet") if _is_folder(spark, source) else (
+        folder, source.rsplit("/", 1)[1])
+    stream = read_feed_stream(spark, *where, max_files_per_trigger=max_files_per_trigger)
     start_feed_upsert(spark, stream, tables, daily=daily).awaitTermination()
     return tables
 
 
-def feed_to_bars_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_to_bars_stream(spark: SparkSession, folder: str, state: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``bar_updates`` into a current-bars table; return the table."""
-    tables = _run_over_table(spark, folder, daily=False)
+    tables = _run_over_table(spark, folder, False, state, max_files_per_trigger)
     return read_current_bars(spark, tables)
 
 
-def feed_daily_value_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_daily_value_stream(spark: SparkSession, folder: str, state: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``bar_updates`` into per-day totals over current bars."""
-    tables = _run_over_table(spark, folder, daily=True)
+    tables = _run_over_table(spark, folder, True, state, max_files_per_trigger)
     return read_daily_value(spark, tables)
 
 
-def feed_ticker_daily_value_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_ticker_daily_value_stream(spark: SparkSession, folder: str, state: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``bar_updates``; per-stock daily traded value of current bars."""
-    tables = _run_over_table(spark, folder, daily=False)
+    tables = _run_over_table(spark, folder, False, state, max_files_per_trigger)
     return ticker_daily_value(read_current_bars(spark, tables))

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from candela.operators import feed, quality
 from candela.plans import upsert
 
-from conftest import BAR_SCHEMA, d
+from bar_rows import BAR_SCHEMA, d
 
 FEED_SCHEMA = ("update_id bigint, received_at timestamp, ticker string, date date, "
                "open double, high double, low double, close double, volume bigint")
@@ -95,9 +95,10 @@ def _brute_quality(rows):
             counts["negative_volume"] += 1
         if any(not missing(p) and p <= 0 for p in prices):
             counts["nonpositive_price"] += 1
-        if not any(missing(p) for p in prices) and (h < lo or not lo <= o <= h
-                                                    or not lo <= c <= h):
-            counts["inverted_range"] += 1
+        if None not in prices:
+            # NaN is larger than any number.
+            o, h, lo, c = ((p != p, 0 if p != p else p) for p in prices)
+            counts["inverted_range"] += h < lo or not lo <= o <= h or not lo <= c <= h
         if date.weekday() >= 5:
             counts["weekend_date"] += 1
         if t != t.strip(" ").upper():

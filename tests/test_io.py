@@ -5,9 +5,10 @@ import os
 import pytest
 
 from candela.operators import prices, reports
+from candela.plans import jobs
 from candela.sources import csv_files, landed_csv, sinks
 
-from conftest import d
+from bar_rows import d
 
 
 def _files(folder):
@@ -128,14 +129,33 @@ def test_landed_files_read_with_inferred_types(spark, scratch_dir):
     assert rows[("y.csv", 3)]["ticker"] == "CD" and rows[("y.csv", 3)]["close"] == 3.5
 
 
-def test_long_landed_file_is_split_without_losing_lines(spark, scratch_dir):
-    files = {"big.csv": ["date,open,high,low,close,volume,ticker"]
-             + [f"2024-01-02,1,1,1,1,{i},AB" for i in range(1, 50)]}
-    target = os.path.join(scratch_dir, "files")
-    csv_files.write_landed_files(_lines(spark, files), target, lines_per_part=7)
-    df = csv_files.read_csv_inferred(spark, target)
-    assert sorted(r["volume"] for r in df.collect()) == list(range(1, 50))
-    assert df.select("chunk").distinct().count() == 8
+def test_seventy_header_layouts_keep_every_value_as_written(spark, scratch_dir):
+    files = {f"f{i}.csv": [f"Ticker,extra{i},date", f"AB, {i}.50 ,20240103", "CD,NA"]
+             for i in range(70)}
+    files["f0.csv"][1] = "AB,0.50,2024-01-02 00:00"
+    df = csv_files.read_landed_inferred(spark, _lines(spark, files),
+                                        os.path.join(scratch_dir, "files"))
+    assert len(df.columns) == 73
+    rows = {(r["path"], r["Ticker"]): r for r in df.collect()}
+    assert len(rows) == 140
+    assert rows[("f0.csv", "AB")]["date"] == "2024-01-02 00:00"
+    assert rows[("f9.csv", "AB")]["date"] == "20240103"
+    assert rows[("f9.csv", "AB")]["extra9"] == " 9.50 " and rows[("f9.csv", "AB")]["extra8"] is None
+
+
+def test_value_report_respects_overwrite(spark, tables_root, scratch_dir):
+    folder, target = os.path.join(tables_root, "sf0.001"), os.path.join(scratch_dir, "report")
+    first = jobs.csv_daily_value_report(spark, folder, target).collect()
+    with pytest.raises(FileExistsError):
+        jobs.csv_daily_value_report(spark, folder, target)
+    assert jobs.csv_daily_value_report(spark, folder, target, overwrite=True).collect() == first
+    other = os.path.join(scratch_dir, "other")
+    os.makedirs(other)
+    with open(os.path.join(other, "stocks.csv"), "w") as file:
+        file.write("kept")
+    with pytest.raises(FileExistsError):
+        jobs.csv_daily_value_report(spark, folder, other)
+    assert os.listdir(other) == ["stocks.csv"]
 
 
 def test_layouts_with_conflicting_inferred_types_union_as_text(spark, scratch_dir):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.operators import features, regression, series
+from candela.plans import jobs
 from candela.plans.model_run import run_close_model
 from candela.sources import tables
 
@@ -59,3 +60,22 @@ def test_daily_totals_add_up_to_all_traded_value(spark, bars):
     daily = reports.daily_total_traded_value(bars.repartition(7)).agg(
         F.sum("days_avg_trade")).first()[0]
     assert daily == pytest.approx(total, rel=1e-12)
+
+
+def test_model_run_reports_and_saved_model_scores_the_same(spark, tables_root, scratch_dir):
+    folder = os.path.join(tables_root, "sf0.001")
+    target = os.path.join(scratch_dir, "run")
+    scored = jobs.close_model_run(spark, folder, target)
+    model = regression.CloseRegressionModel.load(spark, f"{target}/model")
+    terms = {r["term"]: r["coefficient"] for r in
+             spark.read.parquet(f"{target}/coefficients").collect()}
+    assert terms["previous_close"] == model.slope and terms["intercept"] == model.intercept
+    metrics = spark.read.parquet(f"{target}/metrics").first()
+    assert metrics["rmse"] > 0 and 0 < metrics["r2"] <= 1 and scored.count() > 0
+    rounded = lambda rows: sorted(
+        tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows)
+    path = os.path.join(scratch_dir, "model")
+    jobs.close_regression_fit(spark, folder, path)
+    for job in (jobs.close_prediction, jobs.training_residuals, jobs.training_metrics):
+        fitted, loaded = job(spark, folder).collect(), job(spark, folder, path).collect()
+        assert rounded(loaded) == rounded(fitted)

@@ -4,7 +4,7 @@ import pytest
 
 from candela.operators import prices, reports
 
-from conftest import d
+from bar_rows import d
 
 
 def _col(df, name):

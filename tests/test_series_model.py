@@ -4,7 +4,7 @@ import pytest
 
 from candela.operators import features, regression, series
 
-from conftest import BAR_SCHEMA, d
+from bar_rows import BAR_SCHEMA, d
 
 
 def _brute_previous_close(rows):

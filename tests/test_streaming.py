@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from candela.operators import feed
 from candela.streaming import feed_stream, snapshots
 
-from conftest import d
+from bar_rows import d
 
 FEED_SCHEMA = ("update_id bigint, received_at timestamp, ticker string, date date, "
                "open double, high double, low double, close double, volume bigint")
@@ -108,3 +108,23 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, scratch_dir):
                for r in feed_stream.read_current_bars(spark, tables).collect()}
     assert current[("CD", d("2024-07-16"))] == 20
     assert current[("AB", d("2024-07-17"))] == 6
+
+
+def test_jobs_stream_part_files_and_resume(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    source = os.path.join(folder, "bar_updates.parquet")
+    os.makedirs(folder)
+    _land(spark, source, SNAPSHOTS[:3], "part-0")
+    _land(spark, source, SNAPSHOTS[3:5], "part-1")
+    named = (feed_stream.feed_to_bars_stream, feed_stream.feed_daily_value_stream,
+             feed_stream.feed_ticker_daily_value_stream)
+    states = [os.path.join(scratch_dir, f"state{i}") for i in range(3)]
+    for job, state in zip(named, states, strict=True):
+        job(spark, folder, state=state, max_files_per_trigger=1)
+    _land(spark, source, SNAPSHOTS[5:], "part-2")
+    bars, daily, by_ticker = (job(spark, folder, state=state)
+                              for job, state in zip(named, states, strict=True))
+    expected = spark.createDataFrame(SNAPSHOTS, FEED_SCHEMA)
+    assert _rows(bars) == _expected(spark)
+    assert _rows(by_ticker) == _rows(feed_stream.ticker_daily_value(feed.latest_bars(expected)))
+    assert _rows(daily) == _rows(feed_stream._daily_totals(feed.latest_bars(expected)))
