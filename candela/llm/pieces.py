@@ -37,7 +37,8 @@ from candela.llm.words import Numbers
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
+NONE: tuple[int, ...] = ()
 
 
 class PieceModel:
@@ -48,9 +49,12 @@ class PieceModel:
         self.scores = {piece: held[1] for piece, held in pieces.items()}
         self.byte_ids = byte_ids
         self.kind = kind
-        self.reach: dict[str, int] = {}  # longest piece that ends in a character
+        sizes: dict[str, set[int]] = {}
         for piece in pieces:
-            self.reach[piece[-1]] = max(self.reach.get(piece[-1], 1), len(piece))
+            if len(piece) > 1:
+                sizes.setdefault(piece[-3:], set()).add(len(piece))
+        # Lengths of the pieces that end in the same three characters, longest first.
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         apart = "".join(c for c in "\n\r\t" if not any(c in piece for piece in pieces))
         apart = apart.encode("unicode_escape").decode()
         self.word = re.compile(f" *[^ {apart}]+| +" + (f"|[{apart}]" if apart else ""))
@@ -86,10 +90,9 @@ class PieceModel:
         return parts
 
     def _stay_apart(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if (known := self._apart.get(key)) is None:
-            parts = [before, piece] if before else [piece]
-            known = self._apart[key] = self.merged(before + piece) == parts
+        """Whether merging leaves ``piece`` apart from the one before; remembered."""
+        parts = [before, piece] if before else [piece]
+        known = self._apart[before, piece] = self.merged(before + piece) == parts
         return known
 
     def segment(self, words: list[str]) -> Iterator[list[str]]:
@@ -112,20 +115,25 @@ class PieceModel:
 
     def _extend(self, word: str, end: int, total: list[float], start: list[int]) -> None:
         """Add the forward score of position ``end``."""
-        first = max(0, end - self.reach.get(word[end - 1], 1))
+        sizes = self.sizes.get(word[end - 3:end], NONE) if end > 2 else NONE
+        pair = self.sizes.get(word[end - 2:end], NONE) if end > 1 else NONE
+        at = end - 1
         if self.kind == "bpe":
-            for at in range(first, end - 1):
-                piece = word[at:end]
-                if piece in self.ids and self._stay_apart(word[start[at]:at], piece):
-                    break
-            else:
-                at = end - 1
+            for size in chain(sizes, pair):
+                place = end - size
+                if place >= 0 and (piece := word[place:end]) in self.ids:
+                    key = (word[start[place]:place], piece)
+                    apart = self._apart.get(key)
+                    if self._stay_apart(*key) if apart is None else apart:
+                        at = place
+                        break
             total.append(0.0)
             start.append(at)
             return
-        best, at = total[end - 1] + self.scores.get(word[end - 1], self.unknown), end - 1
-        for place in range(first, end - 1):
-            score = self.scores.get(word[place:end])
+        best = total[at] + self.scores.get(word[at], self.unknown)
+        for size in chain(sizes, pair):
+            place = end - size
+            score = self.scores.get(word[place:end]) if place >= 0 else None
             if score is not None and total[place] + score > best:
                 best, at = total[place] + score, place
         total.append(best)
