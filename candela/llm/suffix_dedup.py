@@ -258,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_column: s
         found = family.add(suffix_entries(part, id_column, length))
         prefixes = found if prefixes is None else prefixes.unionByName(found)
     prefixes = written(prefixes.distinct(), "shared-prefixes")
-    met = written(family.entries().join(small_side(prefixes, 8), "prefix"), "shared-suffixes")
+    met = written(family.entries().join(prefixes, "prefix"), "shared-suffixes")
     covers = written(met.groupBy("prefix", "covered").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "low", "high")).alias("one")),
         "covered-texts")
