@@ -199,9 +199,8 @@ def _border_spans(docs: DataFrame, borders: DataFrame, id_column: str, length: i
                  pa.array(low, pa.int32()), pa.array(single), pa.array(held, pa.binary())],
                 names=["prefix", "id", "low", "single", "held"])
 
-    places = borders.count()
     texts = docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
-    held = written(texts.join(small_side(wanted, 64 * places // max(1, wanted.count())), "id")
+    held = written(texts.join(wanted, "id")
                    .mapInArrow(fetch, f"prefix bigint, id {kind}, low int, single boolean, "
                                       "held binary"), "border-texts")
     large = written(held.groupBy("prefix").count().where(F.col("count") > group_rows)
