@@ -94,11 +94,11 @@ def fold_batch(spark: SparkSession, tables: FeedTables, batch: DataFrame,
         if not days:
             return
         index = snapshots.date_index(spark, tables.current, batch_id)
-        base = snapshots.read_dates(spark, index, CURRENT_SCHEMA, days)
+        base = snapshots.read_dates(spark, tables.current, index, CURRENT_SCHEMA, days)
         merged = latest_bars(base.select(*FEED_COLUMNS).unionByName(
             touched.select(*FEED_COLUMNS))).select(*CURRENT_BAR_COLUMNS)
         with cached(merged) as merged:
-            snapshots.write_version(merged, tables.current, batch_id)
+            snapshots.write_version(merged, tables.current, batch_id, index, days)
             if daily:
                 # One row per trading day: the whole table is rewritten, with
                 # the touched days recomputed from their merged bars.
@@ -182,3 +182,18 @@ def feed_ticker_daily_value_stream(spark: SparkSession, folder: str, state: str
     """Stream ``bar_updates``; per-stock daily traded value of current bars."""
     tables = _run_over_table(spark, folder, False, state, max_files_per_trigger)
     return ticker_daily_value(read_current_bars(spark, tables))
+
+
+def feed_current_bars_compaction(spark: SparkSession, folder: str,
+                                 max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream ``bar_updates`` in batches, fold the versions into one, return the table.
+
+    The table lies in a fresh folder, so the versions that compaction makes
+    needless are this run's own and are removed. For a table kept between runs,
+    call ``snapshots.compact`` and remove the folders that it names.
+    """
+    tables = _run_over_table(spark, folder, False, None, max_files_per_trigger)
+    for needless in snapshots.compact(spark, tables.current, CURRENT_SCHEMA):
+        place = spark._jvm.org.apache.hadoop.fs.Path(needless)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    return read_current_bars(spark, tables)

@@ -128,3 +128,38 @@ def test_jobs_stream_part_files_and_resume(spark, scratch_dir):
     assert _rows(bars) == _expected(spark)
     assert _rows(by_ticker) == _rows(feed_stream.ticker_daily_value(feed.latest_bars(expected)))
     assert _rows(daily) == _rows(feed_stream._daily_totals(feed.latest_bars(expected)))
+
+
+def test_compaction_keeps_the_current_bars_and_the_stream_goes_on(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "out")
+    for i, row in enumerate(SNAPSHOTS[:7]):
+        _land(spark, source, [row], f"f{i:02d}")
+    tables = _run(spark, root, source, 1)
+    before = _rows(feed_stream.read_current_bars(spark, tables))
+    last = snapshots.complete_versions(spark, tables.current)[-1]
+    # A version without a day table is unfinished and does not count.
+    unfinished = snapshots.version_path(tables.current, last + 1)
+    os.makedirs(unfinished)
+    needless = snapshots.compact(spark, tables.current, feed_stream.CURRENT_SCHEMA)
+    assert unfinished in needless
+    table = feed_stream.read_current_bars(spark, tables)
+    assert _rows(table) == before
+    assert not [path for path in table.inputFiles() if any(f"{x}/" in path for x in needless)]
+    assert snapshots.compact(spark, tables.current, feed_stream.CURRENT_SCHEMA) == needless
+    # A replay of the last batch merges into the compacted version.
+    feed_stream.fold_batch(spark, tables, spark.createDataFrame(SNAPSHOTS[6:7], FEED_SCHEMA), last)
+    assert _rows(feed_stream.read_current_bars(spark, tables)) == before
+    _land(spark, source, SNAPSHOTS[7:], "late")
+    _run(spark, root, source, 1)
+    assert _rows(feed_stream.read_current_bars(spark, tables)) == _expected(spark)
+
+
+def test_compaction_job_leaves_one_version(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "tables", "bar_updates.parquet")
+    os.makedirs(os.path.dirname(source))
+    _land(spark, source, SNAPSHOTS[:4], "part-0")
+    _land(spark, source, SNAPSHOTS[4:], "part-1")
+    table = feed_stream.feed_current_bars_compaction(spark, os.path.dirname(source))
+    assert _rows(table) == _expected(spark)
+    assert all("/all=" in path for path in table.inputFiles())
