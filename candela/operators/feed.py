@@ -24,10 +24,12 @@ CURRENT_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume
 def feed_redelivery_dedup(updates: DataFrame) -> DataFrame:
     """One row per update_id, all columns as sent.
 
-    Copies of an update_id are identical, so keeping any one is exact.
-    ``dropDuplicates`` is an aggregate with map-side combining.
+    Copies of an update_id are identical, so keeping any one is exact. Few rows
+    are copies, so they are dealt out first: combining them before the shuffle
+    would sort the whole feed a second time for little.
     """
-    return updates.select(*FEED_COLUMNS).dropDuplicates(["update_id"])
+    return (updates.select(*FEED_COLUMNS).repartition("update_id")
+            .dropDuplicates(["update_id"]))
 
 
 def latest_bars(updates: DataFrame) -> DataFrame:

@@ -55,11 +55,14 @@ def _spread():
     return F.rand(17)
 
 
+def daily_value_rows(bars: DataFrame) -> DataFrame:
+    """Per-stock daily report in no particular order: date, average_return, ticker."""
+    return with_traded_value(bars).select("date", "average_return", "ticker")
+
+
 def ticker_daily_traded_value(bars: DataFrame) -> DataFrame:
     """Per-stock daily report: date, average_return, ticker, oldest first."""
-    return (with_traded_value(bars)
-            .select("date", "average_return", "ticker")
-            .orderBy("date", "ticker", _spread()))
+    return daily_value_rows(bars).orderBy("date", "ticker", _spread())
 
 
 def with_close_turnover(bars: DataFrame) -> DataFrame:

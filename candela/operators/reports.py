@@ -76,12 +76,13 @@ def most_traded_stock(spark: SparkSession, bars: DataFrame,
     statement; ties go to the smallest ticker, and a null value ranks last.
     Without ``view_name`` the view gets a fresh name (``stock_prices_table``
     plus a suffix), so concurrent jobs in one session do not replace each
-    other's view.
+    other's view, and is dropped once the statement is resolved.
     """
+    own_view = view_name is None
     view_name = view_name or f"{BARS_VIEW}_{uuid.uuid4().hex[:8]}"
     bars.createOrReplaceTempView(view_name)
     close = _clean_sql(bars, "close")
-    return spark.sql(f"""
+    answer = spark.sql(f"""
         SELECT ticker,
                ROUND(try_divide(CAST(SUM({close} * volume) AS DOUBLE),
                                 COUNT(volume)) / 1000, 2)
@@ -90,6 +91,9 @@ def most_traded_stock(spark: SparkSession, bars: DataFrame,
         GROUP BY ticker
         ORDER BY BestTradedStockReduced1000 DESC NULLS LAST, ticker
         LIMIT 1""")
+    if own_view:
+        spark.catalog.dropTempView(view_name)
+    return answer
 
 
 def _volatility_expr(value_col: str):
@@ -152,35 +156,33 @@ def ticker_report_card(bars: DataFrame) -> DataFrame:
                  F.max("vol").alias("max_annual_std_deviation")))
 
 
-def stock_answers(spark: SparkSession, bars: DataFrame,
-                  view_name: str | None = None) -> DataFrame:
+def stock_answers(bars: DataFrame) -> DataFrame:
     """The report run's two answers in one row.
 
     The most traded stock (largest mean close turnover) and the most volatile
-    stock-year. Each winner is a top-1 over an aggregate; the two one-row
-    results are merged by a global ``max`` over a two-row union.
+    stock-year, from one scan: aggregates by ticker and year, then by ticker,
+    then overall. Ties go to the smallest ticker and year; nulls rank last.
     """
-    best = most_traded_stock(spark, bars, view_name)
-    vol = most_volatile_stock_year(bars).where(
-        F.col("annual_STD_deviation").isNotNull())
-    best_t = "struct<t:string,v:double>"
-    vol_t = "struct<t:string,y:string,v:double>"
-    left = best.select(
-        F.struct(F.col("ticker").alias("t"),
-                 F.col("BestTradedStockReduced1000").alias("v")).alias("best"),
-        F.lit(None).cast(vol_t).alias("vol"))
-    right = vol.select(
-        F.lit(None).cast(best_t).alias("best"),
-        F.struct(F.col("ticker").alias("t"), F.col("year").alias("y"),
-                 F.col("annual_STD_deviation").alias("v")).alias("vol"))
-    both = left.unionByName(right).agg(F.max("best").alias("best"),
-                                       F.max("vol").alias("vol"))
+    first = lambda value, *names: F.min(F.struct(
+        F.col(value).isNull().alias("unknown"), (-F.col(value)).alias("below"), *names, value))
+    per_year = (bars.select("ticker", year_text("date").alias("year"), "volume",
+                            close_turnover(bars).alias("t"), traded_value(bars).alias("v"))
+                .groupBy("ticker", "year")
+                .agg(F.sum("t").alias("t_sum"), F.count("volume").alias("vol_n"),
+                     _volatility_expr("v").alias("volatility")))
+    per_ticker = (per_year.groupBy("ticker")
+                  .agg(_mean_turnover_expr(F.sum("t_sum"), F.sum("vol_n")).alias("turnover"),
+                       first("volatility", "year").alias("top")))
+    both = (per_ticker.select("ticker", "turnover", "top.year", "top.volatility")
+            .agg(first("turnover", "ticker").alias("best"),
+                 first("volatility", "ticker", "year").alias("vol")))
+    known = lambda name: F.when(~F.col("vol.unknown"), F.col(f"vol.{name}"))
     return both.select(
-        F.col("best.t").alias("best_ticker"),
-        F.col("best.v").alias("best_traded_stock_reduced_1000"),
-        F.col("vol.t").alias("volatile_ticker"),
-        F.col("vol.y").alias("volatile_year"),
-        F.col("vol.v").alias("annual_std_deviation"))
+        F.col("best.ticker").alias("best_ticker"),
+        F.col("best.turnover").alias("best_traded_stock_reduced_1000"),
+        known("ticker").alias("volatile_ticker"),
+        known("year").alias("volatile_year"),
+        known("volatility").alias("annual_std_deviation"))
 
 
 # Reference SQL (DuckDB, over a ``bars`` view) for the reports above.

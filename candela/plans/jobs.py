@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.operators import feed, features, prices, quality, reports, series
+from candela.operators import feed, features, periods, prices, quality, reports, series
 from candela.operators.regression import CloseRegressionModel
 from candela.plans.model_run import ModelRun, run_close_model
-from candela.plans.upsert import upsert_bars_table
+from candela.plans.upsert import read_bars_table, upsert_bars_table, write_bars_table
 from candela.session import cached, materialize, scratch_path
 from candela.sources import csv_files, landed_csv, sinks, tables
 
@@ -83,7 +83,7 @@ def most_volatile_stock_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_answers_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report run's two answers in one row."""
-    return reports.stock_answers(spark, tables.read_bars(spark, folder))
+    return reports.stock_answers(tables.read_bars(spark, folder))
 
 
 def ticker_year_traded_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,10 +96,20 @@ def ticker_report_card(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ticker_report_card(tables.read_bars(spark, folder))
 
 
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price bars per stock, rolled up from the daily ones."""
+    return periods.monthly_bars(tables.read_bars(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Data quality
 
 
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays missing between successive bars of a stock."""
+    return periods.bar_gaps(tables.read_bars(spark, folder))
+
+
 def duplicate_bar_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker-days delivered more than once, with rows and distinct versions."""
     return quality.duplicate_bar_keys(tables.read_bars(spark, folder))
@@ -147,7 +157,7 @@ def csv_single_file_write(spark: SparkSession, folder: str,
 def csv_folder_write(spark: SparkSession, folder: str,
                      target: str | None = None) -> DataFrame:
     """Per-stock daily report written as a CSV folder with headers; read back."""
-    report = prices.ticker_daily_traded_value(tables.read_bars(spark, folder))
+    report = prices.daily_value_rows(tables.read_bars(spark, folder))
     target = target or scratch_path(spark, "ticker-daily-value")
     sinks.write_csv_folder(report, target)
     return sinks.read_csv_folder(spark, target,
@@ -240,8 +250,12 @@ def feed_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar table with the feed's current bars merged in (not written)."""
-    current = feed.latest_bars(tables.read_bar_updates(spark, folder))
+    """The bar table with the feed's current bars merged in (not written).
+
+    The current bars, far fewer than the feed's snapshots, are checkpointed
+    because the merge reads them twice.
+    """
+    current = materialize(feed.latest_bars(tables.read_bar_updates(spark, folder)))
     return feed.merge_current_bars(tables.read_bars(spark, folder), current)
 
 
@@ -254,16 +268,17 @@ def bars_upsert_from_feed(spark: SparkSession, folder: str,
                           table_path: str | None = None) -> DataFrame:
     """Merge the feed's current bars into a bar table, in place.
 
-    With no ``table_path``, a working copy of ``bars`` is first written to a
-    fresh folder in the checkpoint folder, so the input stays untouched. The
-    merged table replaces the old one and is returned read back.
+    ``table_path`` is a table written by ``upsert.write_bars_table``; only the
+    months that the feed touches are replaced. Without it, a working copy of
+    ``bars`` is first written to a fresh folder in the checkpoint folder, so the
+    input stays untouched. Returns the merged table read back.
     """
     if table_path is None:
         table_path = scratch_path(spark, "bars-table")
-        tables.read_bars(spark, folder).write.parquet(table_path)
+        write_bars_table(tables.read_bars(spark, folder), table_path)
     current = feed.latest_bars(tables.read_bar_updates(spark, folder))
     upsert_bars_table(spark, table_path, current)
-    return spark.read.parquet(table_path)
+    return read_bars_table(spark, table_path)
 
 
 # --------------------------------------------------------------------------

@@ -1,21 +1,53 @@
-"""Batch upsert of the feed's current bars into a stored bar table."""
+"""Batch upsert of the feed's current bars into a stored bar table.
+
+The stored table is partitioned by month, so an upsert reads and rewrites only
+the months that the feed touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candela.functions import BAR_COLUMNS
 from candela.operators import feed
 from candela.session import materialize
 
 
+def write_bars_table(bars: DataFrame, table_path: str) -> None:
+    """Write bars partitioned by month, replacing the months that ``bars`` has.
+
+    Adaptive execution gathers small months and splits large ones into files.
+    """
+    (bars.select(*BAR_COLUMNS, F.date_format("date", "yyyy-MM").alias("month"))
+     .hint("rebalance", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table_path))
+
+
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    # The month stays text, whatever the partition names look like.
+    schema = spark.read.parquet(table_path).drop("month").schema.add("month", "string")
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def read_bars_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The bars of a table written by ``write_bars_table``."""
+    return _stored(spark, table_path).select(*BAR_COLUMNS)
+
+
 def upsert_bars_table(spark: SparkSession, table_path: str, current: DataFrame) -> None:
     """Replace restated ticker-days and insert new ones, in place.
 
     ``current`` holds one current bar per normalized ticker and date (see
-    ``feed.latest_bars``). The merged table is checkpointed to the shared
-    checkpoint folder first, which cuts its lineage from the files about to be
-    replaced and keeps a complete copy until the overwrite has committed.
-    Running the same upsert again leaves the table unchanged.
+    ``feed.latest_bars``); it is computed once. The list of its months is
+    collected, which the calendar bounds. The merged months are checkpointed to
+    the shared checkpoint folder before they replace the old ones; should the
+    job die while Spark swaps the month folders, they are still there. Running
+    the same upsert again leaves the table unchanged.
     """
-    merged = feed.merge_current_bars(spark.read.parquet(table_path), current)
-    materialize(merged).write.mode("overwrite").parquet(table_path)
+    current = materialize(current)
+    months = [row["month"] for row in
+              current.select(F.date_format("date", "yyyy-MM").alias("month")).distinct().collect()]
+    touched = _stored(spark, table_path).where(F.col("month").isin(months))
+    write_bars_table(materialize(feed.merge_current_bars(touched, current)), table_path)

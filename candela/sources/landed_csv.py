@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from candela.functions import BAR_COLUMNS, PRICE_COLUMNS
 
-# Largest number of files whose headers are shipped to every task.
-MAX_BROADCAST_FILES = 5_000_000
+# Largest header table that is shipped to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 NULL_MARKERS = ("", "na", "null")
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -140,14 +140,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
                                                             "reason")
 
 
-def count_files(lines: DataFrame) -> int:
-    """Number of files (header lines); a cheap scan of ``line_no`` = 1."""
-    return lines.where(F.col("line_no") == 1).count()
+def header_bytes(lines: DataFrame) -> int:
+    """Bytes of all header lines and their paths; a cheap scan of ``line_no`` = 1."""
+    size = F.octet_length("text") + F.octet_length("path") + F.lit(100)
+    return lines.where(F.col("line_no") == 1).agg(F.sum(size)).first()[0] or 0
 
 
 def parse_landed(lines: DataFrame) -> DataFrame:
     """``parse_lines`` with the header table broadcast when its size allows."""
-    return parse_lines(lines, broadcast_headers=count_files(lines) <= MAX_BROADCAST_FILES)
+    return parse_lines(lines, broadcast_headers=header_bytes(lines) <= MAX_BROADCAST_BYTES)
 
 
 # Reference SQL (DuckDB, over a ``bar_lines`` view) for the same rules.

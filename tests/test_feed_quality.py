@@ -61,14 +61,22 @@ def test_upsert_replaces_restated_days_in_place_and_is_repeatable(spark, scratch
         (d("2024-07-15"), 8.0, 8.0, 8.0, 8.0, 1, "AB"),
     ], BAR_SCHEMA)
     table = os.path.join(scratch_dir, "bars")
-    bars.write.parquet(table)
+    upsert.write_bars_table(bars.union(spark.createDataFrame(
+        [(d("2023-01-02"), 7.0, 7.0, 7.0, 7.0, 1, "AB")], BAR_SCHEMA)), table)
+    old_month = os.path.join(table, "month=2023-01")
+    old_files = {name: os.stat(os.path.join(old_month, name)).st_mtime_ns
+                 for name in os.listdir(old_month)}
     current = feed.latest_bars(spark.createDataFrame(FEED, FEED_SCHEMA))
     upsert.upsert_bars_table(spark, table, current)
-    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    first = sorted(tuple(r) for r in upsert.read_bars_table(spark, table).collect())
     assert Counter((r[6], r[0]) for r in first) == {
-        ("AB", d("2024-07-15")): 2, ("AB", d("2024-07-16")): 1, ("CD", d("2024-07-18")): 1}
+        ("AB", d("2023-01-02")): 1, ("AB", d("2024-07-15")): 2, ("AB", d("2024-07-16")): 1,
+        ("CD", d("2024-07-18")): 1}
     upsert.upsert_bars_table(spark, table, current)
-    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
+    assert sorted(tuple(r) for r in upsert.read_bars_table(spark, table).collect()) == first
+    # Files of months without feed bars stay as they were.
+    assert old_files == {name: os.stat(os.path.join(old_month, name)).st_mtime_ns
+                         for name in os.listdir(old_month)}
 
 
 def _brute_quality(rows):

@@ -98,7 +98,7 @@ def test_report_card_and_answers(spark, clean_bars):
     assert card["CCC"]["BestTradedStockReduced1000"] == 3.34
     assert card["AAA"]["max_annual_std_deviation"] == pytest.approx(2500)
     assert card["CCC"]["max_annual_std_deviation"] == pytest.approx(1475)
-    ans = reports.stock_answers(spark, clean_bars).collect()
+    ans = reports.stock_answers(clean_bars).collect()
     assert len(ans) == 1
     assert ans[0]["best_ticker"] == "CCC" and ans[0]["volatile_ticker"] == "AAA"
     assert ans[0]["volatile_year"] == "2024"

@@ -213,7 +213,7 @@ def test_empty_bars_give_empty_results(spark):
     assert series.with_previous_close(empty).count() == 0
     assert features.ticker_one_hot(features.ticker_index(series.complete_rows(empty))).count() == 0
     assert reports.daily_total_traded_value(empty).count() == 0
-    assert reports.stock_answers(spark, empty).count() == 1
+    assert reports.stock_answers(empty).count() == 1
     assert prices.bars_by_turnover(empty).count() == 0
     counts = {r[0]: r[1] for r in quality.bar_rule_counts(empty).collect()}
     assert set(counts.values()) == {0} and len(counts) == 9
