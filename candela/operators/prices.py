@@ -27,11 +27,14 @@ def with_average_price(bars: DataFrame) -> DataFrame:
     Null when any price is null or NaN; zero and negative prices are used as
     they are. The mean is taken in decimal arithmetic on the prices as written
     (205.57, not its nearest binary fraction), so a mean of exactly 207.985
-    rounds up to 207.99 rather than falling just below the half.
+    rounds up to 207.99 rather than falling just below the half. Prices too
+    large for that type are averaged as they are.
     """
-    exact = [without_nan(bars, p).try_cast(EXACT_PRICE_TYPE) for p in PRICE_COLUMNS]
-    mean = (exact[0] + exact[1] + exact[2] + exact[3]) / F.lit(4)
-    return bars.withColumn("average_price", F.round(mean, 2).cast("double"))
+    mean = lambda p: (p[0] + p[1] + p[2] + p[3]) / F.lit(4)
+    prices = [without_nan(bars, p) for p in PRICE_COLUMNS]
+    exact = mean([p.try_cast(EXACT_PRICE_TYPE) for p in prices])
+    return bars.withColumn("average_price", F.coalesce(
+        F.round(exact, 2).cast("double"), F.round(mean(prices).cast("double"), 2)))
 
 
 def with_traded_value(bars: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from candela.operators import prices, reports
 
-from bar_rows import d
+from bar_rows import BAR_SCHEMA, d
 
 
 def _col(df, name):
@@ -118,3 +118,10 @@ def test_volume_above_two_to_the_31(spark):
                                      "close double, volume bigint, ticker string")
     assert [r[1] for r in reports.daily_total_traded_value(df).collect()] == [6e9, 1e10]
     assert reports.ticker_mean_turnover(df).first()[1] == 8000000.0
+
+
+def test_average_of_prices_beyond_the_decimal_type(spark):
+    bars = spark.createDataFrame([(d("2024-01-02"), 1e21, 1e21, 1e21, 1e21, 1, "BIG"),
+                                  (d("2024-01-02"), 1e21, None, 1e21, 1e21, 1, "GAP")], BAR_SCHEMA)
+    got = {r["ticker"]: r["average_price"] for r in prices.with_average_price(bars).collect()}
+    assert got == {"BIG": 1e21, "GAP": None}
