@@ -13,6 +13,8 @@ from candela.session import scratch_path
 
 # A join side is broadcast only when its written copy is at most this large.
 BROADCAST_BYTES = 32 << 20
+# What Spark's hash table takes for each row besides the values.
+ROW_OVERHEAD = 64
 # Python works on slices of a batch with about this many bytes of text.
 SLICE_BYTES = 4 << 20
 
@@ -29,11 +31,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_side(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if its rows, counted first, fit in ``limit`` bytes.
+    """``df`` with a broadcast hint if a hash table of its rows fits in ``limit`` bytes.
 
-    Larger tables come back as they are, so that Spark joins them by a shuffle.
+    The rows are counted first; ``row_bytes`` is the size of their values. Larger
+    tables come back as they are, so that Spark joins them by a shuffle.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+    return F.broadcast(df) if df.count() * (row_bytes + ROW_OVERHEAD) <= limit else df
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
