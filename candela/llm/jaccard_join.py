@@ -44,6 +44,8 @@ LEVEL_RATIO = 1.5
 PLACE_BLOCK = 20_000
 SET_BLOCK = 2_000
 KNOWN_WORDS = 500_000
+KEY_SHARE = 10_000
+SAMPLE_EVERY = 100
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -317,12 +319,58 @@ def _searched(groups: DataFrame, prepare: Callable) -> DataFrame:
     return groups.mapInArrow(search, "a bigint, b bigint")
 
 
+def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct (node, key) rows whose key has another node; input sorted by key, node.
+
+    Only the last row of a batch is held, until the next row shows whether its
+    key goes on.
+    """
+    nodes, keys = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    met = False  # the key of the held row has another node before it
+    for batch in batches:
+        nodes = np.concatenate([nodes, batch.column(0).to_numpy()])
+        keys = np.concatenate([keys, batch.column(1).to_numpy()])
+        if not len(keys):
+            continue
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        nodes, keys = nodes[new], keys[new]
+        same = keys[1:] == keys[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, met)
+        yield _members_batch(nodes[:-1][shared[:-1]], keys[:-1][shared[:-1]])
+        nodes, keys, met = nodes[-1:], keys[-1:], bool(shared[-1])
+    if met:
+        yield _members_batch(nodes, keys)
+
+
+def _members_batch(nodes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys)], names=["node", "key"])
+
+
+def _sharing(signed: DataFrame) -> DataFrame:
+    """Distinct (node, key) for the keys that more than one node has.
+
+    One shuffle by key brings the nodes together. Keys that hold more than one
+    in `KEY_SHARE` of the rows, found in a sample, would crowd one task: they
+    skip that shuffle and count as shared. The sample changes only the way.
+    """
+    met = signed.select("node", F.explode("keys").alias("key"))
+    sample = signed.sample(1 / SAMPLE_EVERY, seed=1).select(F.explode("keys").alias("key"))
+    counts = written(sample.groupBy("key").count().where("count >= 20"), "frequent-keys")
+    total = signed.agg(F.sum(F.size("keys"))).first()[0] or 0
+    crowded = counts.where(F.col("count") * (SAMPLE_EVERY * KEY_SHARE) >= total).select("key")
+    few = crowded.isEmpty()
+    others = met if few else met.join(F.broadcast(crowded), "key", "left_anti")
+    shared = (others.select("node", "key").repartition("key").sortWithinPartitions("key", "node")
+              .mapInArrow(shared_rows, "node bigint, key bigint"))
+    if few:
+        return shared
+    return shared.unionAll(met.join(F.broadcast(crowded), "key").select("node", "key").distinct())
+
+
 def _candidates(signed: DataFrame, percent: int, block: int) -> DataFrame:
     """(node, component) of all nodes that candidate links connect."""
-    met = signed.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    shared = written(met.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                     .where("low != high").select("key"), "meeting-places")
-    members = met.join(small_side(shared, 8), "key").distinct()
+    members = _sharing(signed.where("keys is not null").select("node", "keys"))
     points = (signed.where("point is not null").groupBy("node")
               .agg(F.min("point").alias("held")))
 

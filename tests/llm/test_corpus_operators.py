@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candela.llm import components, jaccard_join, suffix_dedup
@@ -54,6 +55,32 @@ def test_no_documents(spark):
     assert suffix_dedup.remove_repeated_passages(docs).count() == 0
 
 
+@pytest.mark.parametrize("rows_in_batch", [1, 2, 3, 50])
+def test_shared_rows_across_batches(rows_in_batch):
+    rng = np.random.default_rng(rows_in_batch)
+    rows = sorted((int(k), int(n)) for k, n in zip(rng.integers(0, 12, 40), rng.integers(0, 3, 40),
+                                                strict=True))
+    rows += [(20, 1), (20, 1), (20, 1), (21, 5), (22, 1), (22, 2)]
+    batches = [pa.RecordBatch.from_pydict({"node": [n for _, n in part], "key": [k for k, _ in part]})
+               for at in range(0, len(rows), rows_in_batch)
+               for part in [rows[at:at + rows_in_batch]]]
+    found = [(k, n) for batch in jaccard_join.shared_rows(iter(batches))
+             for n, k in zip(batch["node"].to_pylist(), batch["key"].to_pylist(),
+                             strict=True)]
+    distinct = sorted(set(rows))
+    assert found == [row for row in distinct if sum(k == row[0] for k, _ in distinct) > 1]
+
+
+@pytest.mark.parametrize("key_share", [1, 10_000])
+def test_crowded_keys_keep_all_members(spark, monkeypatch, key_share):
+    monkeypatch.setattr(jaccard_join, "SAMPLE_EVERY", 1)
+    monkeypatch.setattr(jaccard_join, "KEY_SHARE", key_share)
+    rows = [(node, [7, 100 + node // 2, 1000 + node]) for node in range(60)]
+    found = jaccard_join._sharing(spark.createDataFrame(rows, "node long, keys array<long>"))
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (node, key) for node, keys in rows for key in keys[:2])
+
+
 def test_meeting_keys_lose_no_link():
     rng = np.random.default_rng(5)
     for size in (6, 7, 12, 30, 100, 900):
