@@ -127,7 +127,10 @@ class LeakFinder:
             self.by_size[int(size)] = (own, MultiIndex(prints, radius))
 
     def _regions(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Word ranges (low, high) around all places with a shingle of an item."""
+        """Word ranges (low, high) around all places with a shingle of an item.
+
+        Each range lies within one text.
+        """
         places = []
         for width, known in self.known.items():
             hashed = _shingles(numbers, width)
@@ -137,7 +140,8 @@ class LeakFinder:
         text = np.searchsorted(ends, places, "right")
         low = np.maximum(places - self.longest, np.r_[0, ends][text])
         high = np.minimum(places + self.longest, ends[text])
-        joined = np.flatnonzero(np.r_[True, low[1:] > high[:-1]]) if len(low) else low
+        apart = (low[1:] > high[:-1]) | (text[1:] != text[:-1])
+        joined = np.flatnonzero(np.r_[True, apart]) if len(low) else low
         return np.column_stack([low[joined], np.maximum.reduceat(high, joined)
                                 if len(low) else high])
 
