@@ -10,8 +10,8 @@ character. It is rejected when that cross-entropy lies far above what texts of
 the language have; the limit is calibrated on training texts and is wider for
 short texts, whose cross-entropy varies more.
 
-Training counts words and n-grams of all labelled texts; only the calibration
-uses a sample. The model on the driver grows with the distinct 4-grams of the
+Training counts words and n-grams of all labelled texts, and all of them
+calibrate the rejection. The model on the driver grows with the distinct 4-grams of the
 languages, not with the corpus; beyond ``max_entries`` of them the rarest are
 pruned.
 """
@@ -37,7 +37,7 @@ DISCOUNT = 0.75
 START, END = 2, 3  # control characters that mark a word's start and end
 LETTER = re.compile(r"[^\W\d_]")
 MAX_ENTRIES = 4_000_000
-CALIBRATION_DOCS = 5_000
+FEW_DOCS = 30
 REJECT_DEVIATIONS = 16.0
 FLUSH_WORDS = 200_000
 CACHED_WORDS = 300_000
@@ -199,13 +199,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def train(labelled: DataFrame, max_entries: int = MAX_ENTRIES,
-          calibration_docs: int = CALIBRATION_DOCS) -> LanguageModel:
+def _limits(scored: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Usual cross-entropy of each language and how far its texts spread around it.
+
+    Takes the columns own, entropy and chars of the labelled texts. The few texts
+    of a rare language say little about its spread, and its model knows them by
+    heart, so its limits are at least those of all texts together.
+    """
+    weight = F.least("chars", F.lit(400.0))
+    sums = [F.percentile_approx("entropy", 0.5).alias("usual"), F.count("*").alias("docs"),
+            F.sum(weight).alias("w"), F.sum(weight * F.col("entropy")).alias("we"),
+            F.sum(weight * F.col("entropy") ** 2).alias("wee")]
+    found = scored.rollup("own").agg(*sums).toPandas()
+    around = found["wee"] - 2 * found["usual"] * found["we"] + found["usual"] ** 2 * found["w"]
+    found["spread"] = np.sqrt(np.maximum(around, 0) / found["docs"])
+    pooled = found[found["own"].isna()]
+    if pooled.empty or not pooled["docs"].iloc[0]:
+        return np.full(languages, np.inf), np.ones(languages)
+    usual = np.full(languages, pooled["usual"].iloc[0])
+    spread = np.full(languages, pooled["spread"].iloc[0])
+    found = found[found["own"].notna()]
+    own, few = found["own"].to_numpy(int), found["docs"].to_numpy() < FEW_DOCS
+    for limit, values in (usual, found["usual"]), (spread, found["spread"]):
+        limit[own] = np.where(few, np.maximum(values, limit[own]), values)
+    return usual, spread
+
+
+def train(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageModel:
     """Fit one model per value of ``lang`` on ``text``.
 
-    All rows with both columns are counted. About ``calibration_docs`` of them,
-    drawn by a hash of the text, calibrate the rejection. The number of
-    languages is taken to be small. Raises ValueError without labelled words.
+    All rows with both columns are counted and calibrate the rejection. The number
+    of languages is taken to be small. Raises ValueError without labelled words.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     grams = (labelled.mapInArrow(_count, "lang string, code bigint, count bigint")
@@ -219,28 +243,19 @@ def train(labelled: DataFrame, max_entries: int = MAX_ENTRIES,
     counts[at, np.searchsorted(languages, table["lang"].to_numpy())] = table["count"]
     model = LanguageModel.fit(languages, codes, counts)
 
-    every = max(1, labelled.count() // max(1, calibration_docs))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = MetWords(len(languages))
         for batch in slices(batches):
-            entropy, chars = model.entropies(batch.column("text").to_pylist(),
-                                             MetWords(len(languages)))
+            if len(met.numbers) > CACHED_WORDS:
+                met = MetWords(len(languages))
+            entropy, chars = model.entropies(batch.column("text").to_pylist(), met)
             own = np.searchsorted(languages, batch.column("lang").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own, pa.int32()), pa.array(entropy[np.arange(len(own)), own]),
                  pa.array(chars)], names=["own", "entropy", "chars"])
 
-    scored = sample.mapInArrow(score, "own int, entropy double, chars double").where("chars > 1")
-    usual = scored.groupBy("own").agg(F.expr("median(entropy)").alias("usual"))
-    limits = (scored.join(F.broadcast(usual), "own").groupBy("own").agg(
-        F.first("usual").alias("usual"),
-        F.sqrt(F.avg(F.pow(F.col("entropy") - F.col("usual"), 2)
-                     * F.least("chars", F.lit(400.0)))).alias("spread"))).toPandas()
-    model.usual = np.full(len(languages), limits["usual"].mean() if len(limits) else np.inf)
-    model.spread = np.full(len(languages), limits["spread"].max() if len(limits) else 1.0)
-    model.usual[limits["own"]] = limits["usual"]
-    model.spread[limits["own"]] = limits["spread"]
+    scored = labelled.mapInArrow(score, "own int, entropy double, chars double")
+    model.usual, model.spread = _limits(scored.where("chars > 1"), len(languages))
     return model
 
 
