@@ -1,19 +1,16 @@
 """Language ID with interpolated Kneser-Ney character models.
 
 Each language has a character 4-gram model over white-space-separated words.
-Models of all languages share sorted arrays of packed n-gram codes (four
-16-bit characters in one integer), with one column of log-probabilities per
-language, so one binary search scores an n-gram in every language.
+The whole n-gram table lies in the shared folder. An n-gram's probability needs
+only the n-grams with the same last character but one, so the table is scored in
+one group for each such character. Distinct words get their scores by a join with
+it, and texts by a join with their words. Words that make up a good part of the
+corpus are sent to every task instead, which changes no result.
 
 A text gets the language whose model gives the lowest cross-entropy per
 character. It is rejected when that cross-entropy lies far above what texts of
-the language have; the limit is calibrated on training texts and is wider for
+the language have; the limit is calibrated on all labelled texts and is wider for
 short texts, whose cross-entropy varies more.
-
-Training counts words and n-grams of all labelled texts, and all of them
-calibrate the rejection. The model on the driver grows with the distinct 4-grams of the
-languages, not with the corpus; beyond ``max_entries`` of them the rarest are
-pruned.
 """
 
 from __future__ import annotations
@@ -22,25 +19,27 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.tables import output_schema, slices, with_columns
-from candela.llm.words import Numbers
+from candela.llm.tables import output_schema, slices, small_side, written
 
 ORDER = 4
 DISCOUNT = 0.75
 START, END = 2, 3  # control characters that mark a word's start and end
 LETTER = re.compile(r"[^\W\d_]")
-MAX_ENTRIES = 4_000_000
 FEW_DOCS = 30
 REJECT_DEVIATIONS = 16.0
 FLUSH_WORDS = 200_000
-CACHED_WORDS = 300_000
+# Words sent to every task: each is at least one in so many of the corpus, so there
+# are at most as many. Longer ones are left to the join.
+COMMON_WORDS = 1_000_000
+COMMON_CHARS = 64
 UNKNOWN = "und"
 
 
@@ -64,9 +63,17 @@ def word_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[first + np.arange(lengths.sum())], lengths
 
 
+def _find(held: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``asked`` in the sorted ``held``, and which of them it has."""
+    at = np.searchsorted(held, asked)
+    known = at < len(held)
+    known[known] = held[at[known]] == asked[known]
+    return at, known
+
+
 @dataclass
 class LanguageModel:
-    """Sorted codes and log-probabilities by order, and the rejection limits."""
+    """Sorted codes and log-probabilities by order."""
 
     languages: list[str]
     grams: list[np.ndarray]      # by order, sorted
@@ -74,12 +81,15 @@ class LanguageModel:
     contexts: list[np.ndarray]   # by context length from 1, sorted
     backoffs: list[np.ndarray]   # log2 weight of the next lower order
     floor: float
-    usual: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    spread: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     @classmethod
-    def fit(cls, languages: list[str], codes: np.ndarray, counts: np.ndarray) -> LanguageModel:
-        """From the distinct 4-gram codes and their counts (a column per language)."""
+    def fit(cls, languages: list[str], codes: np.ndarray, counts: np.ndarray,
+            letters: tuple[np.ndarray, np.ndarray] | None = None) -> LanguageModel:
+        """From the distinct 4-gram codes and their counts (a column per language).
+
+        ``codes`` can be all those with one last character but one; ``letters`` then
+        has the characters of the whole table and how many others each follows.
+        """
         order = np.argsort(codes)
         levels = [(codes[order].astype(np.uint64), counts[order].astype(np.float64))]
         for length in range(ORDER - 1, 0, -1):
@@ -89,6 +99,7 @@ class LanguageModel:
             kinds = np.zeros((len(grams), len(languages)))
             np.add.at(kinds, at, held > 0)  # continuation counts
             levels.insert(0, (grams, kinds))
+        levels[0] = letters or levels[0]
         size = max(2, len(levels[0][0]))
         scores, contexts, backoffs = [], [], []
         lower = None
@@ -115,43 +126,40 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Summed log2 probability of each word, one column per language."""
         codes, lengths = word_windows(words)
+        return np.add.reduceat(self.code_scores(codes), np.cumsum(lengths) - lengths, axis=0)
+
+    def code_scores(self, codes: np.ndarray) -> np.ndarray:
+        """Log2 probability of each 4-gram's last character, one column per language."""
         total = np.zeros((len(codes), len(self.languages)), dtype=np.float32)
         rows = np.arange(len(codes))
         for order in range(ORDER, 0, -1):
             codes = codes & np.uint64((1 << (16 * order)) - 1) if order < ORDER else codes
-            grams = self.grams[order - 1]
-            at = np.minimum(np.searchsorted(grams, codes), len(grams) - 1)
-            known = grams[at] == codes
+            at, known = _find(self.grams[order - 1], codes)
             total[rows[known]] += self.scores[order - 1][at[known]]
             rows, codes = rows[~known], codes[~known]
             if not len(rows):
                 break
-            before = self.contexts[order - 1]
-            context = codes >> np.uint64(16)
-            at = np.minimum(np.searchsorted(before, context), len(before) - 1)
-            held = before[at] == context
+            at, held = _find(self.contexts[order - 1], codes >> np.uint64(16))
             total[rows[held]] += self.backoffs[order - 1][at[held]]
         else:
             total[rows] += self.floor
-        return np.add.reduceat(total, np.cumsum(lengths) - lengths, axis=0)
+        return total
 
-    def entropies(self, texts: list[str], met: MetWords) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text in each language, and its characters.
 
-        ``met`` keeps the scores of words met before.
-        """
-        split = [text.lower().split() for text in texts]
-        sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-        at = np.fromiter(map(met.numbers.__getitem__, chain.from_iterable(split)),
-                         dtype=np.int64, count=sizes.sum())
-        met.score_new(self)
-        sums = np.zeros((len(texts), len(self.languages) + 1))
-        filled = np.flatnonzero(sizes)
-        if len(filled):
-            starts = (np.cumsum(sizes) - sizes)[filled]
-            sums[filled] = np.add.reduceat(met.scores[at], starts, axis=0, dtype=np.float64)
-        chars = np.maximum(sums[:, -1], 1)
-        return -sums[:, :-1] / chars[:, None], chars
+@dataclass
+class Languages:
+    """The n-gram table of all languages and the limits of the rejection."""
+
+    names: list[str]
+    grams: DataFrame  # lang, code, count
+    letters: tuple[np.ndarray, np.ndarray]
+    usual: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    spread: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    @property
+    def columns(self) -> list[str]:
+        """The column with the scores of each language."""
+        return [f"s{i}" for i in range(len(self.names))]
 
     def deviations(self, entropy: np.ndarray, chars: np.ndarray, best: np.ndarray) -> np.ndarray:
         """How far each text's cross-entropy lies above its language's usual one."""
@@ -159,35 +167,19 @@ class LanguageModel:
                 / np.maximum(self.spread[best], 1e-3))
 
 
-class MetWords:
-    """Words met so far with their scores and lengths; one row for each word."""
-
-    def __init__(self, languages: int):
-        self.numbers = Numbers()
-        self.scores = np.zeros((0, languages + 1), dtype=np.float32)
-
-    def score_new(self, model: LanguageModel) -> None:
-        if new := self.numbers.take_new():
-            lengths = np.fromiter(map(len, new), dtype=np.float32, count=len(new)) + 1
-            self.scores = np.vstack([self.scores,
-                                     np.column_stack([model.word_scores(new), lengths])])
+def _key(column: str) -> Column:
+    return F.unhex(F.md5(F.col(column)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """4-gram counts by language; words are counted first, then cut up once each."""
-    held: dict[str, Counter[str]] = defaultdict(Counter)
+    """Word counts by language."""
+    held: dict[str | None, Counter[str]] = defaultdict(Counter)
 
     def flush() -> Iterator[pa.RecordBatch]:
         for lang, words in held.items():
-            if not words:
-                continue
-            codes, lengths = word_windows(list(words))
-            weights = np.repeat(np.fromiter(words.values(), np.int64, len(words)), lengths)
-            grams, at = np.unique(codes, return_inverse=True)
-            counts = np.bincount(at, weights).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)),
-                 pa.array(counts)], names=["lang", "code", "count"])
+                [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.string()),
+                 pa.array(list(words.values()), pa.int64())], names=["lang", "word", "count"])
         held.clear()
 
     for batch in slices(batches):
@@ -199,6 +191,118 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _counted(texts: DataFrame, *by: str) -> DataFrame:
+    counts = texts.select("lang", "text").mapInArrow(_count, "lang string, word string, count bigint")
+    return written(counts.groupBy(*by).agg(F.sum("count").alias("count")), "words")
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The 4-gram codes of each word, with its other columns."""
+    for batch in slices(batches, "word"):
+        codes, lengths = word_windows(batch.column("word").to_pylist())
+        rows = pa.array(np.repeat(np.arange(batch.num_rows), lengths))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(rows), pa.array(codes.view(np.int64)),
+             batch.column("count").take(rows)], names=[batch.schema.names[0], "code", "count"])
+
+
+def _code_scores(codes: DataFrame, model: Languages) -> DataFrame:
+    """``codes`` with their score in each language."""
+    names, letters, columns = model.names, model.letters, model.columns
+
+    def score(table: pa.Table) -> pa.Table:
+        own = pc.fill_null(pc.index_in(table["lang"], pa.array(names)), -1).to_numpy()
+        codes = table["code"].to_numpy().view(np.uint64)
+        asked, held = codes[own < 0], own >= 0
+        scores = np.zeros((0, len(names)), dtype=np.float32)
+        if len(asked):
+            grams, at = np.unique(codes[held], return_inverse=True)
+            counts = np.zeros((len(grams), len(names)))
+            counts[at, own[held]] = table["count"].to_numpy()[held]
+            scores = LanguageModel.fit(names, grams, counts, letters).code_scores(asked)
+        return pa.table([pa.array(asked.view(np.int64)), *map(pa.array, scores.T.copy())],
+                        names=["code", *columns])
+
+    asked = codes.select(F.lit(None).cast("string").alias("lang"), "code",
+                         F.lit(0).cast("bigint").alias("count"))
+    letter = F.shiftrightunsigned("code", 16).bitwiseAND(0xFFFF)
+    return (model.grams.select("lang", "code", "count").unionAll(asked)
+            .groupBy(letter.alias("letter")).applyInArrow(
+                score, "code bigint, " + ", ".join(f"{c} float" for c in columns)))
+
+
+def _text_scores(texts: DataFrame, words: DataFrame, model: Languages) -> DataFrame:
+    """Summed scores of each distinct text and language label, with its characters.
+
+    ``texts`` has lang and text, ``words`` all their words with counts. Equal texts
+    make one row; ``copies`` has their number, and ``letter`` tells if they have one.
+    """
+    columns = model.columns
+    places = words.select(_key("word").alias("word_key"), "word", F.lit(1).alias("count")).mapInArrow(
+        _cut, "word_key binary, code bigint, count int")
+    scored = written(
+        places.join(_code_scores(places.select("code").distinct(), model), "code")
+        .groupBy("word_key").agg(*[F.sum(c).alias(c) for c in columns]), "word_scores")
+    total = words.agg(F.sum("count")).first()[0] or 0
+    common = (words.where((F.col("count") * COMMON_WORDS >= total)
+                          & (F.length("word") <= COMMON_CHARS))
+              .withColumn("word_key", _key("word")).join(scored, "word_key")
+              .select("word", *columns).toPandas())
+    numbers = {word: number for number, word in enumerate(common["word"])}
+    lengths = np.fromiter(map(len, numbers), dtype=np.float64, count=len(numbers)) + 1
+    # The last row stands for all other words, whose scores are joined.
+    table = np.vstack([np.column_stack([common[columns].to_numpy(np.float64), lengths]),
+                       np.zeros((1, len(columns) + 1))]).astype(np.float32)
+    kinds = ("key binary, lang string, word string, copies int, chars double, letter boolean, "
+             + ", ".join(f"{c} double" for c in columns))
+    _, arrow = output_schema(texts.select(), kinds)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            split = [text.lower().split() for text in texts]
+            sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+            at = np.fromiter(map(numbers.get, chain.from_iterable(split), repeat(-1)),
+                             dtype=np.int64, count=sizes.sum())
+            sums = np.zeros((len(texts), len(columns) + 1))
+            if len(filled := np.flatnonzero(sizes)):
+                sums[filled] = np.add.reduceat(table[at], (np.cumsum(sizes) - sizes)[filled],
+                                               axis=0, dtype=np.float64)
+            other = np.flatnonzero(np.bincount(np.repeat(np.arange(len(texts)), sizes)[at < 0],
+                                               minlength=len(texts)))
+            rows, found, times = [], [], []
+            for row in other.tolist():
+                met = Counter(word for word in split[row] if word not in numbers)
+                sums[row, -1] += sum((len(word) + 1) * n for word, n in met.items())
+                rows += [row] * len(met)
+                found += met.keys()
+                times += met.values()
+            letters = [bool(LETTER.search(text)) for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("lang"), pa.nulls(len(texts), pa.string()),
+                 pa.array(np.ones(len(texts), np.int32)), pa.array(sums[:, -1]), pa.array(letters),
+                 *map(pa.array, sums[:, :-1].T.copy())], schema=arrow)
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(rows), batch.column("lang").take(rows),
+                 pa.array(found, pa.string()), pa.array(times, pa.int32()),
+                 *[pa.nulls(len(rows), kind.type) for kind in list(arrow)[4:]]], schema=arrow)
+
+    parts = written(texts.select(_key("text").alias("key"), "lang", "text").mapInArrow(score, kinds),
+                    "text_words")
+    own = parts.where("word is null").drop("word")
+    joined = (parts.where("word is not null")
+              .select("key", "lang", _key("word").alias("word_key"), F.col("copies").alias("times"))
+              .join(scored, "word_key")
+              .select("key", "lang", F.lit(0).alias("copies"), F.lit(0.0).alias("chars"),
+                      F.lit(False).alias("letter"), *[(F.col(c) * F.col("times")).alias(c)
+                                                      for c in columns]))
+    copies = F.sum("copies")
+    return own.unionAll(joined).groupBy("key", "lang").agg(
+        copies.alias("copies"), (F.sum("chars") / copies).alias("chars"),
+        F.max("letter").alias("letter"), *[(F.sum(c) / copies).alias(c) for c in columns])
+
+
 def _limits(scored: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
     """Usual cross-entropy of each language and how far its texts spread around it.
 
@@ -225,41 +329,38 @@ def _limits(scored: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
     return usual, spread
 
 
-def train(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageModel:
+def train(labelled: DataFrame) -> Languages:
     """Fit one model per value of ``lang`` on ``text``.
 
     All rows with both columns are counted and calibrate the rejection. The number
     of languages is taken to be small. Raises ValueError without labelled words.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    grams = (labelled.mapInArrow(_count, "lang string, code bigint, count bigint")
-             .groupBy("code", "lang").agg(F.sum("count").alias("count")))
-    table = grams.orderBy(F.desc("count"), "code", "lang").limit(max_entries).toPandas()
-    if table.empty:
+    words = _counted(labelled, "lang", "word")
+    grams = written(words.mapInArrow(_cut, "lang string, code bigint, count bigint")
+                    .groupBy("lang", "code").agg(F.sum("count").alias("count")), "grams")
+    pairs = grams.select("lang", F.col("code").bitwiseAND(0xFFFFFFFF).alias("pair")).distinct()
+    follows = pairs.groupBy("lang", F.col("pair").bitwiseAND(0xFFFF).alias("letter")).agg(
+        F.count("*").alias("kinds")).toPandas()
+    if follows.empty:
         raise ValueError("no labelled text to learn a language from")
-    languages = sorted(table["lang"].unique())
-    codes, at = np.unique(table["code"].to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(codes), len(languages)))
-    counts[at, np.searchsorted(languages, table["lang"].to_numpy())] = table["count"]
-    model = LanguageModel.fit(languages, codes, counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = MetWords(len(languages))
-        for batch in slices(batches):
-            if len(met.numbers) > CACHED_WORDS:
-                met = MetWords(len(languages))
-            entropy, chars = model.entropies(batch.column("text").to_pylist(), met)
-            own = np.searchsorted(languages, batch.column("lang").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int32()), pa.array(entropy[np.arange(len(own)), own]),
-                 pa.array(chars)], names=["own", "entropy", "chars"])
-
-    scored = labelled.mapInArrow(score, "own int, entropy double, chars double")
-    model.usual, model.spread = _limits(scored.where("chars > 1"), len(languages))
+    names = sorted(follows["lang"].unique())
+    letters, at = np.unique(follows["letter"].to_numpy(np.uint64), return_inverse=True)
+    kinds = np.zeros((len(letters), len(names)))
+    kinds[at, np.searchsorted(names, follows["lang"].to_numpy(str))] = follows["kinds"]
+    model = Languages(names, grams, (letters, kinds))
+
+    scored = _text_scores(labelled, words.groupBy("word").agg(F.sum("count").alias("count")), model)
+    own = F.array_position(F.array(*map(F.lit, names)), F.col("lang")).cast("int")
+    model.usual, model.spread = _limits(
+        scored.where("chars > 1").select(
+            (own - 1).alias("own"), "chars", F.explode(F.sequence(F.lit(1), "copies")),
+            (-F.element_at(F.array(*model.columns), own) / F.col("chars")).alias("entropy")),
+        len(names))
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel,
+def identify_languages(docs: DataFrame, model: Languages,
                        deviations: float = REJECT_DEVIATIONS) -> DataFrame:
     """``docs`` plus lang_pred, score and rejected, from ``text`` alone.
 
@@ -271,23 +372,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel,
     cross-entropy. Ties go to the first language by name. Columns of these
     names are replaced, all others are kept.
     """
-    schema, arrow = output_schema(docs, "lang_pred string, score double, rejected boolean")
+    added = "lang_pred string, score double, rejected boolean"
+    texts = docs.select(F.lit(None).cast("string").alias("lang"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    scored = _text_scores(texts, _counted(texts, "word"), model)
+    names = np.array([*model.names, UNKNOWN], dtype=object)
+    limits = Languages(model.names, None, None, model.usual, model.spread)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = MetWords(len(model.languages))
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in slices(batches):
-            if len(met.numbers) > CACHED_WORDS:
-                met = MetWords(len(model.languages))
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            entropy, chars = model.entropies(texts, met)
-            known = np.array([bool(LETTER.search(text)) for text in texts], dtype=bool)
+        for batch in batches:
+            chars = np.maximum(batch.column("chars").to_numpy(), 1)
+            known = batch.column("letter").to_numpy(zero_copy_only=False)
+            entropy = -np.column_stack([batch.column(c).to_numpy() for c in limits.columns]
+                                       ) / chars[:, None]
             best = entropy.argmin(axis=1)
-            lowest = entropy[np.arange(len(texts)), best]
+            lowest = entropy[np.arange(len(chars)), best]
             share = 1 / np.exp2((lowest[:, None] - entropy)
                                 * np.minimum(chars, 20)[:, None]).sum(axis=1)
-            far = model.deviations(lowest, chars, best) > deviations
-            yield with_columns(batch, arrow, lang_pred=names[np.where(known, best, -1)],
-                               score=np.where(known, share, 0.0), rejected=~known | far)
-
-    return docs.mapInArrow(predict, schema)
+            far = limits.deviations(lowest, chars, best) > deviations
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(names[np.where(known, best, -1)], pa.string()),
+                 pa.array(np.where(known, share, 0.0)), pa.array(~known | far)],
+                names=["text_key", "lang_pred", "score", "rejected"])
+
+    found = written(scored.mapInArrow(predict, f"text_key binary, {added}"), "languages")
+    schema, _ = output_schema(docs, added)
+    kept = [F.col(f"`{name}`") for name in schema.names[:-3]]
+    keyed = docs.select(*kept, F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
+    return keyed.join(small_side(found, 48), "text_key", "left").select(schema.names)
