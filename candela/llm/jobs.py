@@ -18,6 +18,7 @@ from candela.llm import (
     language_id,
     line_dedup,
     pieces,
+    quality,
     secret_scan,
     suffix_dedup,
     toxicity,
@@ -84,6 +85,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    weights = quality.train(docs, labels.where(_part("doc_id", 5) != 0))
+    return quality.score(docs, weights).select(
+        "doc_id", (_part("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the place."""
     docs = read_table(spark, folder, "documents")
