@@ -16,6 +16,7 @@ from candela.llm import (
     fingerprints,
     jaccard_join,
     language_id,
+    lexical_search,
     line_dedup,
     pieces,
     quality,
@@ -95,6 +96,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lexical_search.rank_documents(docs, read_table(spark, folder, "benchmark"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the place."""
     docs = read_table(spark, folder, "documents")
