@@ -248,6 +248,17 @@ def _search(counted: DataFrame, id_column: str, queries: Queries, corpus: Corpus
     return counted.select(id_column, "n_terms", "terms", "times").mapInArrow(run, schema)
 
 
+def _head(counted: DataFrame) -> DataFrame:
+    """The documents with the most query terms: `HEAD_DOCS`, and those equal to the last."""
+    sizes = counted.groupBy(F.size("terms").alias("size")).count().collect()
+    held = least = 0
+    for size, docs in sorted(map(tuple, sizes), reverse=True):
+        held, least = held + docs, size
+        if held >= HEAD_DOCS:
+            break
+    return counted.where(F.size("terms") >= least)
+
+
 def _ranked(found: DataFrame, id_column: str, top: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), id_column)
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -287,8 +298,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, id_column: str = "doc_id
         counted = written(_count_terms(docs, id_column, block), "term_counts")
         corpus = Corpus.of(counted, len(block.numbers))
         least = np.ones(len(block.ids), dtype=np.int64)
-        head = counted.orderBy(F.desc(F.size("terms")), id_column).limit(HEAD_DOCS)
-        for row in _ranked(_search(head, id_column, block, corpus, least, top), id_column,
+        for row in _ranked(_search(_head(counted), id_column, block, corpus, least, top), id_column,
                            top).where(F.col("rank") == top).collect():
             least[row["query"]] = row["score"]
         found = _ranked(_search(counted, id_column, block, corpus, least, top), id_column, top)

@@ -127,10 +127,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
     Without any label all weights are 0, which scores every text 0.5.
     """
     place = F.xxhash64(F.lit(13), id_column)
-    drawn = (labels.where(F.col(label).isin(0, 1) & F.col(id_column).isNotNull())
-             .select(F.col(id_column), F.col(label).cast("double").alias("label"),
-                     place.alias("place"))
-             .orderBy("place", "label").limit(max_rows))
+    usable = (labels.where(F.col(label).isin(0, 1) & F.col(id_column).isNotNull())
+              .select(F.col(id_column), F.col(label).cast("double").alias("label"),
+                      place.alias("place")))
+    # About twice the rows needed are sorted, however many labels there are.
+    share = F.pmod("place", F.lit(max(1, usable.count()))) < 2 * max_rows
+    drawn = usable.where(share).orderBy("place", "label").limit(max_rows)
     texts = docs.select(id_column, "text").join(F.broadcast(drawn), id_column)
     rows = written(_training_rows(texts.select("place", "label", "text")), "quality_rows")
     learners = -(-rows.count() // ROWS_PER_LEARNER)
