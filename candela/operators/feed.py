@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions import BAR_COLUMNS, is_placeholder, normalized_ticker, utc_day
+from candela.functions import (
+    BAR_COLUMNS,
+    PRICE_COLUMNS,
+    is_placeholder,
+    normalized_ticker,
+    utc_day,
+    without_nan,
+)
 
 FEED_COLUMNS = ("update_id", "received_at", "ticker", "date",
                 "open", "high", "low", "close", "volume")
@@ -83,6 +90,47 @@ def merge_current_bars(bars: DataFrame, current: DataFrame) -> DataFrame:
     return kept.unionByName(current.select(*BAR_COLUMNS))
 
 
+def reconcile_with_bars(updates: DataFrame, bars: DataFrame) -> DataFrame:
+    """What merging the feed's current bars would change in the bar table.
+
+    One row per normalized ticker and date that the feed or the table has, from the
+    feed's first to its last date: bar_rows, the table's rows; status (only_feed,
+    only_bars, equal or different); and differing, the names of the fields in which
+    any of these rows differs from the feed's bar, null where one side is missing.
+    NaN counts as null, and null equals null.
+
+    All rows of a field equal the feed's value if the least and the greatest do, so
+    the table is summed up by key before it meets the feed, and repeated rows cost
+    nothing. The dates of the feed are found first and limit what is read of the table.
+    """
+    first, last = updates.where(~is_placeholder()).agg(F.min("date"), F.max("date")).first()
+    fields = (*PRICE_COLUMNS, "volume")
+    held = (bars.where(F.col("date").between(F.lit(first), F.lit(last)))
+            .groupBy(normalized_ticker("ticker").alias("ticker"), "date")
+            .agg(F.count(F.lit(1)).alias("bar_rows"), *[
+                F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"),
+                         F.count(value).alias("n")).alias(f"{name}_held")
+                for name in fields for value in [without_nan(bars, name)]]))
+    current = latest_bars(updates)
+    current = current.select("ticker", "date", F.lit(True).alias("in_feed"),
+                             *[without_nan(current, name).alias(name) for name in fields])
+
+    def differs(name):
+        held, sent = F.col(f"{name}_held"), F.col(name)
+        return F.when(sent.isNull(), held["n"] > 0).otherwise(
+            (held["n"] < F.col("bar_rows")) | (held["least"] != sent) | (held["greatest"] != sent))
+
+    differing = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in fields]))
+    both = F.col("in_feed") & F.col("bar_rows").isNotNull()
+    return (current.join(held, ["ticker", "date"], "full_outer")
+            .withColumn("differing", F.when(both, differing))
+            .select("ticker", "date", F.coalesce("bar_rows", F.lit(0)).alias("bar_rows"),
+                    F.when(F.col("bar_rows").isNull(), "only_feed")
+                    .when(F.col("in_feed").isNull(), "only_bars")
+                    .when(F.size("differing") == 0, "equal").otherwise("different").alias("status"),
+                    "differing"))
+
+
 # Reference SQL (DuckDB, over ``bars`` and ``bar_updates`` views).
 FEED_REDELIVERY_DEDUP_SQL = """
 SELECT update_id, received_at, ticker, date, open, high, low, close, volume
@@ -138,3 +186,26 @@ FEED_DAILY_VALUE_SQL = f"""
 SELECT date, CAST(sum(volume * ((open + high + low + close) / 4)) AS DOUBLE) AS days_avg_trade
 FROM ({FEED_LATEST_BARS_SQL}) GROUP BY date ORDER BY date
 """
+
+FEED_BARS_RECONCILIATION_SQL = f"""
+WITH cur AS ({FEED_LATEST_BARS_SQL}),
+b AS (SELECT upper(trim(ticker)) AS ticker, date, open, high, low, close, volume FROM bars
+      WHERE date BETWEEN (SELECT min(date) FROM cur) AND (SELECT max(date) FROM cur)),
+pairs AS (
+  SELECT coalesce(cur.ticker, b.ticker) AS ticker, coalesce(cur.date, b.date) AS date,
+         cur.ticker IS NOT NULL AS in_feed, b.ticker IS NOT NULL AS in_bars,
+         {", ".join(f"nullif(cur.{c}, 'nan') IS DISTINCT FROM nullif(b.{c}, 'nan') AS {c}"
+                    for c in PRICE_COLUMNS)},
+         cur.volume IS DISTINCT FROM b.volume AS volume
+  FROM cur FULL JOIN b ON cur.ticker = b.ticker AND cur.date = b.date),
+k AS (SELECT ticker, date, bool_or(in_feed) AS in_feed, count(*) FILTER (in_bars) AS bar_rows,
+             list_filter([{", ".join(f"CASE WHEN bool_or({c}) THEN '{c}' END"
+                                     for c in (*PRICE_COLUMNS, "volume"))}],
+                         lambda x: x IS NOT NULL) AS fields
+      FROM pairs GROUP BY ticker, date)
+SELECT ticker, date, bar_rows,
+       CASE WHEN bar_rows = 0 THEN 'only_feed' WHEN NOT in_feed THEN 'only_bars'
+            WHEN len(fields) = 0 THEN 'equal' ELSE 'different' END AS status,
+       CASE WHEN in_feed AND bar_rows > 0 THEN fields END AS differing
+FROM k
+"""

@@ -20,17 +20,19 @@ base.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.functions import without_nan
 from candela.operators.features import (
     MAX_BROADCAST_TICKERS,
     TICKER_INDEX_SQL,
     TRAIN_TEST_HASH_SPLIT_SQL,
 )
 from candela.operators.ordering import number_rows
+from candela.operators.series import SAME_DAY_ORDER
 from candela.session import checkpoint_root
 
 TERM_PREVIOUS_CLOSE = "previous_close"
@@ -152,6 +154,22 @@ def residuals(model: CloseRegressionModel, train: DataFrame) -> DataFrame:
                     (F.col("close") - F.col("prediction")).alias("residuals")))
 
 
+def forecast_next_close(model: CloseRegressionModel, bars: DataFrame) -> DataFrame:
+    """(ticker, last_date, last_close, predicted_close) of each ticker the model trained on.
+
+    The last close is that of the last bar in the order of ``series.with_previous_close``,
+    complete or not; a NaN is given as null. It takes the place of the previous close
+    in the model. Without a last close there is no forecast.
+    """
+    last = bars.groupBy("ticker").agg(F.max(F.struct("date", *SAME_DAY_ORDER)).alias("last"))
+    last = last.select("ticker", F.col("last.date").alias("last_date"), F.col("last.close"))
+    trained = replace(model, tickers=model.tickers.where("has_train"))
+    known = last.join(trained.tickers.select("ticker"), "ticker", "left_semi")
+    return (trained.transform(known.withColumn("previous_close", without_nan(known, "close")))
+            .select("ticker", "last_date", F.col("previous_close").alias("last_close"),
+                    F.col("prediction").alias("predicted_close")))
+
+
 def training_metrics(model: CloseRegressionModel, train: DataFrame) -> DataFrame:
     """One row: total_iterations, rmse, r2, mae, explained_variance.
 
@@ -228,6 +246,16 @@ SELECT CAST(0 AS INTEGER) AS total_iterations,
 FROM p, mean
 """
 
+NEXT_CLOSE_FORECAST_SQL = f"""
+WITH {_FIT_SQL},
+l AS (SELECT ticker, date, nullif(close, 'nan') AS close FROM bars
+      QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC,
+        close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+        low DESC NULLS LAST, volume DESC NULLS LAST) = 1)
+SELECT l.ticker, l.date AS last_date, l.close AS last_close, m.a + m.b * l.close AS predicted_close
+FROM l JOIN m USING (ticker) WHERE ticker IN (SELECT ticker FROM t)
+"""
+
 
 def fit_with_mllib(features: DataFrame, max_iter: int = 100):
     """Fit MLlib's ``LinearRegression`` on ``feature_vector`` rows.

@@ -11,8 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.operators import feed, features, periods, prices, quality, reports, series
-from candela.operators.regression import CloseRegressionModel
+from candela.operators import (
+    backtest,
+    feed,
+    features,
+    periods,
+    prices,
+    quality,
+    reports,
+    returns,
+    series,
+)
+from candela.operators.regression import CloseRegressionModel, forecast_next_close
 from candela.plans.model_run import ModelRun, run_close_model
 from candela.plans.upsert import read_bars_table, upsert_bars_table, write_bars_table
 from candela.session import cached, materialize, scratch_path
@@ -230,6 +240,13 @@ def csv_daily_value_report(spark: SparkSession, folder: str,
     return written
 
 
+def landed_csv_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-days that arrived in several files with different values."""
+    lines = tables.read_bar_lines(spark, folder).unionByName(
+        tables.read_bar_resends(spark, folder))
+    return landed_csv.conflicting_days(landed_csv.accepted_bars(landed_csv.parse_landed(lines)))
+
+
 # --------------------------------------------------------------------------
 # Live feed (batch)
 
@@ -249,6 +266,12 @@ def feed_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_late_corrections(tables.read_bar_updates(spark, folder))
 
 
+def feed_bars_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What a merge of the feed would add to the bars, change or leave alone."""
+    return feed.reconcile_with_bars(tables.read_bar_updates(spark, folder),
+                                    tables.read_bars(spark, folder))
+
+
 def merged_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table with the feed's current bars merged in (not written).
 
@@ -384,3 +407,47 @@ def close_model_run(spark: SparkSession, folder: str, target: str | None = None)
     (run.predictions().select("date", "ticker", "close", "prediction")
      .write.parquet(f"{target}/predictions"))
     return spark.read.parquet(f"{target}/predictions")
+
+
+def close_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the close model in each year, fitted on all earlier years."""
+    return backtest.close_model_backtest(
+        materialize(series.complete_rows(tables.read_bars(spark, folder))))
+
+
+def next_close_forecast(spark: SparkSession, folder: str, target: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """The close expected on every stock's next trading day.
+
+    The model is fitted on the training rows of the hash split and saved under
+    ``target`` (default: a fresh folder in the checkpoint folder) with its
+    ``coefficients`` and ``metrics``, then loaded again. With ``model_path``, the
+    model saved there forecasts and nothing is fitted or written.
+    """
+    bars = tables.read_bars(spark, folder)
+    if model_path is None:
+        target = target or scratch_path(spark, "close-forecast")
+        model_path = f"{target}/model"
+        run = run_close_model(bars, split="hash")
+        run.model.save(model_path)
+        run.coefficients().write.parquet(f"{target}/coefficients")
+        run.metrics().write.parquet(f"{target}/metrics")
+    return forecast_next_close(CloseRegressionModel.load(spark, model_path), bars)
+
+
+# --------------------------------------------------------------------------
+# Returns
+
+
+def stock_return_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Average return and volatility of each stock and year.
+
+    Also writes the average return of all stocks by date, oldest first, as one
+    Parquet file ``average_returns.parquet`` under ``target`` (default: a fresh folder
+    in the checkpoint folder). Both reports read the same written returns.
+    """
+    target = target or scratch_path(spark, "stock-returns")
+    daily = materialize(returns.daily_returns(tables.read_bars(spark, folder)))
+    sinks.write_single_file(returns.average_return_by_date(daily),
+                            f"{target}/average_returns.parquet", "parquet", sort_by=["date"])
+    return returns.annual_return_volatility(daily)

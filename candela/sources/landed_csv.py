@@ -140,6 +140,24 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
                                                             "reason")
 
 
+def conflicting_days(bars: DataFrame) -> DataFrame:
+    """Ticker-days that several landed files hold with different values.
+
+    Takes accepted bars. One row per ticker and date that occurs in two or more files
+    and with two or more distinct combinations of prices and volume: versions, the
+    number of combinations, and paths, all files that hold the ticker-day, sorted.
+    Values compare as parsed, null equals null. A file that was sent again unchanged
+    makes no row, nor do versions within one file.
+    """
+    versions = (bars.groupBy("ticker", "date", *PRICE_COLUMNS, "volume")
+                .agg(F.collect_set("path").alias("paths")))
+    days = versions.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("versions"), F.collect_list("paths").alias("paths"))
+    return (days.where("versions > 1")
+            .withColumn("paths", F.array_sort(F.array_distinct(F.flatten("paths"))))
+            .where(F.size("paths") > 1))
+
+
 def header_bytes(lines: DataFrame) -> int:
     """Bytes of all header lines and their paths; a cheap scan of ``line_no`` = 1."""
     size = F.octet_length("text") + F.octet_length("path") + F.lit(100)
@@ -235,3 +253,13 @@ CSV_DAILY_VALUE_REPORT_SQL = f"""
 SELECT date, CAST(sum(volume * ((open + high + low + close) / 4)) AS DOUBLE) AS days_avg_trade
 FROM ({LANDED_CSV_INGEST_SQL}) GROUP BY date ORDER BY date
 """
+
+# Over ``bar_lines`` and ``bar_resends`` views.
+LANDED_CSV_DUPLICATES_SQL = f"""
+WITH landed AS (SELECT * FROM bar_lines UNION ALL SELECT * FROM bar_resends),
+b AS ({LANDED_CSV_INGEST_SQL.replace("FROM bar_lines", "FROM landed")})
+SELECT ticker, date, count(DISTINCT (open, high, low, close, volume)) AS versions,
+       list_sort(list(DISTINCT path)) AS paths
+FROM b GROUP BY ticker, date
+HAVING count(DISTINCT path) > 1 AND count(DISTINCT (open, high, low, close, volume)) > 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 BARS = "bars"
 BAR_UPDATES = "bar_updates"
 BAR_LINES = "bar_lines"
+BAR_RESENDS = "bar_resends"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,3 +44,8 @@ def read_bar_updates(spark: SparkSession, folder: str) -> DataFrame:
 def read_bar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV files, one row per text line: path, line_no, text."""
     return read_table(spark, folder, BAR_LINES)
+
+
+def read_bar_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV files that arrived again later: path, line_no, text."""
+    return read_table(spark, folder, BAR_RESENDS)

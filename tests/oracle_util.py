@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("bars", "bar_updates", "bar_lines", "lineitem")
+TABLES = ("bars", "bar_updates", "bar_lines", "bar_resends", "lineitem")
 
 
 def duck(folder: str):
