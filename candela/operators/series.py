@@ -39,13 +39,14 @@ COPY_CHUNK_ROWS = 100_000
 
 
 def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  number_col: str | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times, spreading big counts over tasks.
 
     A row is first split into chunks of at most ``chunk_rows`` copies; the
     chunk rows are redistributed round-robin and only then exploded, so no
     task generates more than ``chunk_rows`` copies of any one row. The count
-    column is dropped.
+    column is dropped. ``number_col`` names a column for the copies' numbers from 1.
     """
     n = F.col(count_col)
     chunks = (df.where(n > 0)
@@ -58,17 +59,25 @@ def expand_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_RO
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(num_partitions)
-    return (spread.withColumn("_i", F.explode(F.sequence(
-                F.lit(1).cast("bigint"), F.col("_len"))))
-            .drop("_chunk", "_len", "_i", count_col))
+    copies = spread.withColumn("_i", F.explode(F.sequence(
+        F.lit(1).cast("bigint"), F.col("_len"))))
+    if number_col:
+        copies = copies.withColumn(number_col, F.col("_chunk") * F.lit(chunk_rows) + F.col("_i"))
+    return copies.drop("_chunk", "_len", "_i", count_col)
 
 
-def with_previous_close(bars: DataFrame) -> DataFrame:
+def number_copies(df: DataFrame, number_col: str) -> DataFrame:
+    """``df`` with a column that numbers equal rows from 1."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return expand_copies(counted, "_copies", number_col=number_col)
+
+
+def with_previous_close(bars: DataFrame, number_col: str | None = None) -> DataFrame:
     """Add ``previous_close``: the close of the same ticker's preceding row.
 
     Gaps of days or years do not matter and the lag never crosses tickers
     (compared exactly as stored). The first row of a ticker gets null.
-    Repeated rows stay repeated.
+    Repeated rows stay repeated; ``number_col`` names a column that numbers them from 1.
     """
     cols = list(BAR_COLUMNS)
     # Group keys as non-null columns (value plus an is-null flag): the window
@@ -108,23 +117,26 @@ def with_previous_close(bars: DataFrame) -> DataFrame:
                 .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), light)))
                 .select(*cols, F.when(F.col("_i") > 1, F.col("close"))
                         .when(first, F.col("_prev_close"))
-                        .otherwise(F.col("_lag")).alias("previous_close")))
+                        .otherwise(F.col("_lag")).alias("previous_close"),
+                        *([F.col("_i").alias(number_col)] if number_col else [])))
 
     heavy = (versions.where(F.col("_copies") > COPY_CHUNK_ROWS)
              .withColumn("_copies", F.col("_copies") - COPY_CHUNK_ROWS))
-    spread = (expand_copies(heavy, "_copies")
-              .select(*cols, F.col("close").alias("previous_close")))
+    spread = (expand_copies(heavy, "_copies", number_col="_n")
+              .select(*cols, F.col("close").alias("previous_close"),
+                      *([(F.col("_n") + COPY_CHUNK_ROWS).alias(number_col)]
+                        if number_col else [])))
     return in_place.unionByName(spread)
 
 
-def complete_rows(bars: DataFrame) -> DataFrame:
+def complete_rows(bars: DataFrame, number_col: str | None = None) -> DataFrame:
     """Model input: bars with a previous close and no null or NaN value.
 
     The lag comes first, so each ticker loses its first row, a null close
     removes its own row and the next, and a row dropped for a null open still
-    passes its close on.
+    passes its close on. ``number_col`` names a column that numbers equal bars.
     """
-    lagged = with_previous_close(bars)
+    lagged = with_previous_close(bars, number_col)
     keep = F.lit(True)
     for name in list(BAR_COLUMNS) + ["previous_close"]:
         keep = keep & without_nan(lagged, name).isNotNull()

@@ -23,8 +23,13 @@ from candela.operators import (
     series,
 )
 from candela.operators.regression import CloseRegressionModel, forecast_next_close
-from candela.plans.model_run import ModelRun, run_close_model
-from candela.plans.upsert import read_bars_table, upsert_bars_table, write_bars_table
+from candela.plans.model_run import ModelRun, export_model_dataset, run_close_model
+from candela.plans.upsert import (
+    load_delivery,
+    read_bars_table,
+    upsert_bars_table,
+    write_bars_table,
+)
 from candela.session import cached, materialize, scratch_path
 from candela.sources import csv_files, landed_csv, sinks, tables
 
@@ -240,6 +245,23 @@ def csv_daily_value_report(spark: SparkSession, folder: str,
     return written
 
 
+def landed_history_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load two deliveries of landed files into one bar history, one after the other.
+
+    ``target`` (default: a fresh folder in the checkpoint folder) gets the table
+    ``history`` and, for each delivery, a table of its rejected lines in ``rejects``.
+    Returns the history read back, with the path and line of every bar.
+    """
+    target = target or scratch_path(spark, "landed-history")
+    deliveries = {"lines": tables.read_bar_lines, "resends": tables.read_bar_resends}
+    for name, read in deliveries.items():
+        with cached(landed_csv.parse_landed(read(spark, folder))) as parsed:
+            landed_csv.rejected_lines(parsed).write.mode("overwrite").parquet(
+                f"{target}/rejects/{name}")
+            load_delivery(spark, f"{target}/history", landed_csv.accepted_bars(parsed))
+    return read_bars_table(spark, f"{target}/history")
+
+
 def landed_csv_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker-days that arrived in several files with different values."""
     lines = tables.read_bar_lines(spark, folder).unionByName(
@@ -289,7 +311,7 @@ def merged_daily_total_traded_value(spark: SparkSession, folder: str) -> DataFra
 
 def bars_upsert_from_feed(spark: SparkSession, folder: str,
                           table_path: str | None = None) -> DataFrame:
-    """Merge the feed's current bars into a bar table, in place.
+    """Merge the feed's current bars into a stored bar table.
 
     ``table_path`` is a table written by ``upsert.write_bars_table``; only the
     months that the feed touches are replaced. Without it, a working copy of
@@ -341,7 +363,18 @@ def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Random 70/30 split of model rows, seed 1989."""
-    return features.train_test_split(series.complete_rows(tables.read_bars(spark, folder)))
+    return features.train_test_split(
+        series.complete_rows(tables.read_bars(spark, folder), features.COPY))
+
+
+def model_dataset_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The close model's data set with sparse feature vectors, split at random.
+
+    Writes the tables ``training`` and ``test`` under ``target`` (default: a fresh
+    folder in the checkpoint folder) and returns their rows without the vectors.
+    """
+    return export_model_dataset(tables.read_bars(spark, folder),
+                                target or scratch_path(spark, "model-dataset"))
 
 
 def train_test_hash_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
                                                             "reason")
 
 
+def last_lines(bars: DataFrame) -> DataFrame:
+    """The accepted bar that counts for each ticker and date: the last one delivered.
+
+    Lines are ordered by file name, then whole path, then line number. Tickers compare
+    exactly. Columns: those of a bar, path and line_no.
+    """
+    place = F.struct(F.substring_index("path", "/", -1), "path", "line_no")
+    values = (*PRICE_COLUMNS, "volume", "path", "line_no")
+    return (bars.groupBy("ticker", "date").agg(F.max_by(F.struct(*values), place).alias("last"))
+            .select("ticker", "date", "last.*"))
+
+
 def conflicting_days(bars: DataFrame) -> DataFrame:
     """Ticker-days that several landed files hold with different values.
 
@@ -263,3 +275,14 @@ SELECT ticker, date, count(DISTINCT (open, high, low, close, volume)) AS version
 FROM b GROUP BY ticker, date
 HAVING count(DISTINCT path) > 1 AND count(DISTINCT (open, high, low, close, volume)) > 1
 """
+
+# The rows that count when ``bar_resends`` are loaded onto ``bar_lines``.
+LANDED_HISTORY_LOAD_SQL = f"""
+WITH b AS (SELECT 1 AS delivery, * FROM ({LANDED_CSV_INGEST_SQL})
+           UNION ALL
+           SELECT 2, * FROM ({LANDED_CSV_INGEST_SQL.replace("FROM bar_lines", "FROM bar_resends")}))
+SELECT ticker, date, open, high, low, close, volume, path, line_no
+FROM b
+QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY delivery DESC,
+  regexp_extract(path, '[^/]*$') DESC, path DESC, line_no DESC) = 1
+"""

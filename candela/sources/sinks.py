@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame
 
 
-def _fs_and_path(spark, path: str):
+def filesystem(spark, path: str):
+    """The Hadoop file system of ``path``, the path as its object, and the JVM."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark._jsc.hadoopConfiguration()
@@ -24,11 +25,11 @@ def _fs_and_path(spark, path: str):
 
 
 def path_exists(spark, path: str) -> bool:
-    fs, hpath, _ = _fs_and_path(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _rename_into_place(spark, source, target, overwrite: bool) -> None:
+def rename_into_place(spark, source, target, overwrite: bool) -> None:
     """Rename a staged file onto ``target``; replace a file only if asked.
 
     With ``overwrite`` the rename itself replaces an existing target file (a
@@ -56,7 +57,7 @@ def write_single_file(df: DataFrame, target: str, fmt: str = "parquet",
     written without a header unless ``header`` is set.
     """
     spark = df.sparkSession
-    fs, target_path, jvm = _fs_and_path(spark, target)
+    fs, target_path, jvm = filesystem(spark, target)
     if fs.exists(target_path) and not overwrite:
         raise FileExistsError(f"target exists: {target}")
     parent = target_path.getParent()
@@ -74,7 +75,7 @@ def write_single_file(df: DataFrame, target: str, fmt: str = "parquet",
                  if s.isFile() and s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file, found {len(parts)}")
-        _rename_into_place(spark, parts[0], target_path, overwrite)
+        rename_into_place(spark, parts[0], target_path, overwrite)
     finally:
         if fs.exists(staging):
             fs.delete(staging, True)

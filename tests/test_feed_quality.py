@@ -2,6 +2,7 @@
 
 import math
 import os
+import pathlib
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -63,9 +64,9 @@ def test_upsert_replaces_restated_days_in_place_and_is_repeatable(spark, scratch
     table = os.path.join(scratch_dir, "bars")
     upsert.write_bars_table(bars.union(spark.createDataFrame(
         [(d("2023-01-02"), 7.0, 7.0, 7.0, 7.0, 1, "AB")], BAR_SCHEMA)), table)
-    old_month = os.path.join(table, "month=2023-01")
-    old_files = {name: os.stat(os.path.join(old_month, name)).st_mtime_ns
-                 for name in os.listdir(old_month)}
+    old_files = {path: path.stat().st_mtime_ns
+                 for path in pathlib.Path(table).rglob("month=2023-01/*")}
+    assert old_files
     current = feed.latest_bars(spark.createDataFrame(FEED, FEED_SCHEMA))
     upsert.upsert_bars_table(spark, table, current)
     first = sorted(tuple(r) for r in upsert.read_bars_table(spark, table).collect())
@@ -75,8 +76,8 @@ def test_upsert_replaces_restated_days_in_place_and_is_repeatable(spark, scratch
     upsert.upsert_bars_table(spark, table, current)
     assert sorted(tuple(r) for r in upsert.read_bars_table(spark, table).collect()) == first
     # Files of months without feed bars stay as they were.
-    assert old_files == {name: os.stat(os.path.join(old_month, name)).st_mtime_ns
-                         for name in os.listdir(old_month)}
+    assert old_files == {path: path.stat().st_mtime_ns
+                         for path in pathlib.Path(table).rglob("month=2023-01/*")}
 
 
 def _brute_quality(rows):
