@@ -37,7 +37,10 @@ from candela.llm.words import Numbers
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 1_000_000
+# What a task remembers, in bytes of words with their tokens, and in pairs of pieces.
+KNOWN_BYTES = 96 << 20
+WORD_OVERHEAD = 160
+KNOWN_PAIRS = 1_000_000
 NONE: tuple[int, ...] = ()
 
 
@@ -59,7 +62,9 @@ class PieceModel:
         apart = apart.encode("unicode_escape").decode()
         self.word = re.compile(f" *[^ {apart}]+| +" + (f"|[{apart}]" if apart else ""))
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._apart: dict[tuple[str, str], bool] = {}
+        # Whether merging leaves two neighbours apart, by both their numbers in one.
+        self._apart: dict[int, bool] = {}
+        self._numbers = max(self.ids.values(), default=0) + 1  # single characters follow
 
     @classmethod
     def load(cls, path: str, kind: str = "bpe") -> PieceModel:
@@ -89,46 +94,54 @@ class PieceModel:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stay_apart(self, before: str, piece: str) -> bool:
+    def _stay_apart(self, key: int, before: str, piece: str) -> bool:
         """Whether merging leaves ``piece`` apart from the one before; remembered."""
+        if len(self._apart) >= KNOWN_PAIRS:
+            self._apart.clear()
         parts = [before, piece] if before else [piece]
-        known = self._apart[before, piece] = self.merged(before + piece) == parts
+        known = self._apart[key] = self.merged(before + piece) == parts
         return known
 
     def segment(self, words: list[str]) -> Iterator[list[str]]:
         """Pieces of each of the sorted ``words``."""
-        before, total, start = "", [0.0], [0]  # by position: best score, start of last piece
+        # By position: best score, start of the last piece and (for bpe) its number.
+        before, total, start, last = "", [0.0], [0], [-1]
         for word in words:
             shared = 0
             for old, new in zip(before, word, strict=False):
                 if old != new:
                     break
                 shared += 1
-            del total[shared + 1:], start[shared + 1:]
+            del total[shared + 1:], start[shared + 1:], last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                self._extend(word, end, total, start)
+                self._extend(word, end, total, start, last)
             before, parts, end = word, [], len(word)
             while end:
                 parts.append(word[start[end]:end])
                 end = start[end]
             yield parts[::-1]
 
-    def _extend(self, word: str, end: int, total: list[float], start: list[int]) -> None:
+    def _extend(self, word: str, end: int, total: list[float], start: list[int],
+                last: list[int]) -> None:
         """Add the forward score of position ``end``."""
         sizes = self.sizes.get(word[end - 3:end], NONE) if end > 2 else NONE
         pair = self.sizes.get(word[end - 2:end], NONE) if end > 1 else NONE
         at = end - 1
         if self.kind == "bpe":
+            number = self._numbers + ord(word[at])
             for size in chain(sizes, pair):
                 place = end - size
-                if place >= 0 and (piece := word[place:end]) in self.ids:
-                    key = (word[start[place]:place], piece)
+                if place >= 0 and (piece := self.ids.get(word[place:end])) is not None:
+                    key = last[place] << 32 | piece
                     apart = self._apart.get(key)
-                    if self._stay_apart(*key) if apart is None else apart:
-                        at = place
+                    if apart is None:
+                        apart = self._stay_apart(key, word[start[place]:place], word[place:end])
+                    if apart:
+                        at, number = place, piece
                         break
             total.append(0.0)
             start.append(at)
+            last.append(number)
             return
         best = total[at] + self.scores.get(word[at], self.unknown)
         for size in chain(sizes, pair):
@@ -158,6 +171,7 @@ class WordCodes:
         self.tokens = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.sizes = np.zeros(0, dtype=np.int64)
+        self.bytes = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts end to end, and the offsets of each text."""
@@ -173,6 +187,7 @@ class WordCodes:
         return self.tokens[places], np.r_[0, ends][np.r_[0, np.cumsum(words)]]
 
     def _add(self, new: list[str]) -> None:
+        self.bytes += sum(map(len, new)) + WORD_OVERHEAD * len(new)
         order = sorted(range(len(new)), key=new.__getitem__)
         codes = [self.model.numbers(parts)
                  for parts in self.model.segment([new[i] for i in order])]
@@ -196,7 +211,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = WordCodes(model)
         for batch in slices(batches):
-            if len(held.numbers) > KNOWN_WORDS:
+            if held.bytes > KNOWN_BYTES:
                 held = WordCodes(model)
             texts = batch.column("text").to_pylist()
             tokens, offsets = held.encode([text or "" for text in texts])
