@@ -1,11 +1,14 @@
 """Language ID with interpolated Kneser-Ney character models.
 
-Each language has a character 4-gram model over white-space-separated words.
-The whole n-gram table lies in the shared folder. An n-gram's probability needs
-only the n-grams with the same last character but one, so the table is scored in
-one group for each such character. Distinct words get their scores by a join with
-it, and texts by a join with their words. Words that make up a good part of the
-corpus are sent to every task instead, which changes no result.
+Each language has a character 4-gram model over white-space-separated words,
+learnt from all labelled texts. The models lie in sorted arrays, in which a task
+looks up the n-grams of every new word that it meets.
+
+The arrays are sent to every task if their measured size allows it (`MODEL_BYTES`).
+Otherwise the n-gram table stays in the shared folder. An n-gram's probability needs
+only the n-grams with the same last character but one, so the arrays are then built
+for one such character at a time. Distinct words get their scores by a join with
+them, and texts by a join with their words. Both ways give the same results.
 
 A text gets the language whose model gives the lowest cross-entropy per
 character. It is rejected when that cross-entropy lies far above what texts of
@@ -18,7 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain, repeat
 
 import numpy as np
@@ -27,7 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.tables import output_schema, slices, small_side, written
+from candela.llm.tables import output_schema, slices, small_side, with_columns, written
+from candela.llm.words import Numbers
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -36,6 +40,11 @@ LETTER = re.compile(r"[^\W\d_]")
 FEW_DOCS = 30
 REJECT_DEVIATIONS = 16.0
 FLUSH_WORDS = 200_000
+# Size of the sorted arrays that may be sent to every task, and of the word scores
+# that a task remembers.
+MODEL_BYTES = 64 << 20
+KNOWN_BYTES = 96 << 20
+WORD_OVERHEAD = 160
 # Words sent to every task: each is at least one in so many of the corpus, so there
 # are at most as many. Longer ones are left to the join.
 COMMON_WORDS = 1_000_000
@@ -47,13 +56,14 @@ def word_windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """4-gram codes of marked words, and how many each word has.
 
     A word of n characters has n + 1 codes: one for each character and one for
-    its end, with START filling the places before the word. Characters beyond
-    the basic plane share one code.
+    its end, with START filling the places before the word. Characters beyond the
+    basic plane take the codes of surrogates and private characters in turn, so that
+    neighbours in a script differ.
     """
     pad = chr(START) * (ORDER - 1)
     text = pad + (chr(END) + pad).join(words) + chr(END)
-    chars = np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4"), 0xFFFF)
-    chars = chars.astype(np.uint64)
+    chars = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64)
+    chars = np.where(chars > 0xFFFF, 0xD800 + chars % 0x2100, chars)
     codes = np.zeros(len(chars) - ORDER + 1, dtype=np.uint64)
     for place in range(ORDER):
         codes = (codes << np.uint64(16)) | chars[place:len(codes) + place]
@@ -146,13 +156,46 @@ class LanguageModel:
         return total
 
 
+class MetWords:
+    """Words that a task has met, with their scores and lengths."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbers()
+        self.bytes = 0
+        self.scores = np.zeros((0, len(self.model.languages) + 1), dtype=np.float32)
+
+    def text_scores(self, texts: list[str]) -> np.ndarray:
+        """Summed scores of each text, one column per language, then its characters."""
+        if self.bytes > KNOWN_BYTES:
+            self.forget()
+        split = [text.lower().split() for text in texts]
+        sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)),
+                         dtype=np.int64, count=sizes.sum())
+        if new := self.numbers.take_new():
+            lengths = np.fromiter(map(len, new), dtype=np.float32, count=len(new)) + 1
+            found = np.column_stack([self.model.word_scores(new), lengths]).astype(np.float32)
+            self.scores = np.vstack([self.scores, found])
+            self.bytes += int(lengths.sum()) + found.nbytes + WORD_OVERHEAD * len(new)
+        sums = np.zeros((len(texts), self.scores.shape[1]))
+        if len(filled := np.flatnonzero(sizes)):
+            sums[filled] = np.add.reduceat(self.scores[at], (np.cumsum(sizes) - sizes)[filled],
+                                           axis=0, dtype=np.float64)
+        return sums
+
+
 @dataclass
 class Languages:
-    """The n-gram table of all languages and the limits of the rejection."""
+    """The n-gram models of all languages and the limits of the rejection."""
 
     names: list[str]
-    grams: DataFrame  # lang, code, count
+    grams: DataFrame | None  # lang, code, count
     letters: tuple[np.ndarray, np.ndarray]
+    arrays: LanguageModel | None = None  # of the whole table, if its size allows
     usual: np.ndarray = field(default_factory=lambda: np.zeros(0))
     spread: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
@@ -166,34 +209,63 @@ class Languages:
         return ((entropy - self.usual[best]) * np.sqrt(np.minimum(chars, 400))
                 / np.maximum(self.spread[best], 1e-3))
 
+    def judge(self, scores: np.ndarray, chars: np.ndarray, known: np.ndarray,
+              deviations: float) -> dict[str, pa.Array]:
+        """lang_pred, score and rejected from summed scores, a column per language.
+
+        ``known`` tells which texts have a letter.
+        """
+        chars = np.maximum(chars, 1)
+        entropy = -scores / chars[:, None]
+        best = entropy.argmin(axis=1)
+        lowest = entropy[np.arange(len(chars)), best]
+        share = 1 / np.exp2((lowest[:, None] - entropy)
+                            * np.minimum(chars, 20)[:, None]).sum(axis=1)
+        far = self.deviations(lowest, chars, best) > deviations
+        names = np.array([*self.names, UNKNOWN], dtype=object)
+        return {"lang_pred": pa.array(names[np.where(known, best, -1)], pa.string()),
+                "score": pa.array(np.where(known, share, 0.0)), "rejected": pa.array(~known | far)}
+
 
 def _key(column: str) -> Column:
     return F.unhex(F.md5(F.col(column)))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts by language."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, Counter[str]]]:
+    """Word counts by language, given out whenever many words are held."""
     held: dict[str | None, Counter[str]] = defaultdict(Counter)
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, words in held.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.string()),
-                 pa.array(list(words.values()), pa.int64())], names=["lang", "word", "count"])
-        held.clear()
-
     for batch in slices(batches):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(),
                               strict=True):
             held[lang].update(text.lower().split())
         if sum(map(len, held.values())) > FLUSH_WORDS:
-            yield from flush()
-    yield from flush()
+            yield from held.items()
+            held.clear()
+    yield from held.items()
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """4-gram counts by language; words are counted first, then cut up once each."""
+    for lang, words in _word_counts(batches):
+        if words:
+            codes, lengths = word_windows(list(words))
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), lengths)
+            grams, at = np.unique(codes, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)),
+                 pa.array(np.bincount(at, times).astype(np.int64))], names=["lang", "code", "count"])
+
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, words in _word_counts(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())],
+            names=["word", "count"])
 
-def _counted(texts: DataFrame, *by: str) -> DataFrame:
-    counts = texts.select("lang", "text").mapInArrow(_count, "lang string, word string, count bigint")
-    return written(counts.groupBy(*by).agg(F.sum("count").alias("count")), "words")
+
+def _counted_words(texts: DataFrame) -> DataFrame:
+    counts = texts.select("lang", "text").mapInArrow(_count_words, "word string, count bigint")
+    return written(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,13 +303,13 @@ def _code_scores(codes: DataFrame, model: Languages) -> DataFrame:
                 score, "code bigint, " + ", ".join(f"{c} float" for c in columns)))
 
 
-def _text_scores(texts: DataFrame, words: DataFrame, model: Languages) -> DataFrame:
+def _joined_scores(texts: DataFrame, model: Languages) -> DataFrame:
     """Summed scores of each distinct text and language label, with its characters.
 
-    ``texts`` has lang and text, ``words`` all their words with counts. Equal texts
-    make one row; ``copies`` has their number, and ``letter`` tells if they have one.
+    ``texts`` has lang and text. Equal texts make one row; ``copies`` has their number,
+    and ``letter`` tells if they have one. Nothing but common words is sent to all tasks.
     """
-    columns = model.columns
+    columns, words = model.columns, _counted_words(texts)
     places = words.select(_key("word").alias("word_key"), "word", F.lit(1).alias("count")).mapInArrow(
         _cut, "word_key binary, code bigint, count int")
     scored = written(
@@ -329,34 +401,60 @@ def _limits(scored: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
     return usual, spread
 
 
+def _in_arrays(grams: DataFrame, names: list[str]) -> LanguageModel | None:
+    """The models in sorted arrays, unless these would be too large to send around."""
+    if grams.count() * (8 + 4 * len(names)) > MODEL_BYTES:
+        return None
+    table = grams.toPandas()
+    codes, at = np.unique(table["code"].to_numpy().view(np.uint64), return_inverse=True)
+    counts = np.zeros((len(codes), len(names)))
+    counts[at, np.searchsorted(names, table["lang"].to_numpy(str))] = table["count"]
+    return LanguageModel.fit(names, codes, counts)
+
+
+def _own_entropies(labelled: DataFrame, model: Languages) -> DataFrame:
+    """(own, entropy, chars) of every labelled text, by the model of its own language."""
+    names, arrays = model.names, model.arrays
+    if arrays is None:
+        own = F.array_position(F.array(*map(F.lit, names)), F.col("lang")).cast("int")
+        return _joined_scores(labelled, model).where("chars > 1").select(
+            (own - 1).alias("own"), "chars", F.explode(F.sequence(F.lit(1), "copies")),
+            (-F.element_at(F.array(*model.columns), own) / F.col("chars")).alias("entropy"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = MetWords(arrays)
+        for batch in slices(batches):
+            sums = met.text_scores(batch.column("text").to_pylist())
+            own = np.searchsorted(names, batch.column("lang").to_pylist())
+            entropy = -sums[np.arange(len(own)), own] / np.maximum(sums[:, -1], 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int32()), pa.array(entropy), pa.array(sums[:, -1])],
+                names=["own", "entropy", "chars"])
+
+    return labelled.mapInArrow(score, "own int, entropy double, chars double").where("chars > 1")
+
+
 def train(labelled: DataFrame) -> Languages:
     """Fit one model per value of ``lang`` on ``text``.
 
     All rows with both columns are counted and calibrate the rejection. The number
-    of languages is taken to be small. Raises ValueError without labelled words.
+    of languages is taken to be small. Without labelled words there is no language.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    words = _counted(labelled, "lang", "word")
-    grams = written(words.mapInArrow(_cut, "lang string, code bigint, count bigint")
+    labelled = labelled.select("lang", "text").where("text is not null and lang is not null")
+    grams = written(labelled.mapInArrow(_count_grams, "lang string, code bigint, count bigint")
                     .groupBy("lang", "code").agg(F.sum("count").alias("count")), "grams")
     pairs = grams.select("lang", F.col("code").bitwiseAND(0xFFFFFFFF).alias("pair")).distinct()
     follows = pairs.groupBy("lang", F.col("pair").bitwiseAND(0xFFFF).alias("letter")).agg(
         F.count("*").alias("kinds")).toPandas()
-    if follows.empty:
-        raise ValueError("no labelled text to learn a language from")
     names = sorted(follows["lang"].unique())
     letters, at = np.unique(follows["letter"].to_numpy(np.uint64), return_inverse=True)
     kinds = np.zeros((len(letters), len(names)))
+    if not names:
+        return Languages([], None, (letters, kinds))
     kinds[at, np.searchsorted(names, follows["lang"].to_numpy(str))] = follows["kinds"]
-    model = Languages(names, grams, (letters, kinds))
-
-    scored = _text_scores(labelled, words.groupBy("word").agg(F.sum("count").alias("count")), model)
-    own = F.array_position(F.array(*map(F.lit, names)), F.col("lang")).cast("int")
-    model.usual, model.spread = _limits(
-        scored.where("chars > 1").select(
-            (own - 1).alias("own"), "chars", F.explode(F.sequence(F.lit(1), "copies")),
-            (-F.element_at(F.array(*model.columns), own) / F.col("chars")).alias("entropy")),
-        len(names))
+    model = Languages(names, grams, (letters, kinds), _in_arrays(grams, names))
+    labelled = labelled.where(F.col("lang").isin(names))
+    model.usual, model.spread = _limits(_own_entropies(labelled, model), len(names))
     return model
 
 
@@ -366,37 +464,43 @@ def identify_languages(docs: DataFrame, model: Languages,
 
     ``lang_pred`` is the language with the lowest cross-entropy per character,
     or ``und`` for a null text and one without a letter, which are rejected with
-    score 0. ``score`` (0 to 1) is the share of the chosen language when the
-    cross-entropies of the first characters are turned into probabilities.
-    ``rejected`` marks texts more than ``deviations`` above the usual
-    cross-entropy. Ties go to the first language by name. Columns of these
-    names are replaced, all others are kept.
+    score 0; so is every text if the model knows no language. ``score`` (0 to 1) is
+    the share of the chosen language when the cross-entropies of the first characters
+    are turned into probabilities. ``rejected`` marks texts more than ``deviations``
+    above the usual cross-entropy. Ties go to the first language by name. Columns of
+    these names are replaced, all others are kept.
     """
     added = "lang_pred string, score double, rejected boolean"
-    texts = docs.select(F.lit(None).cast("string").alias("lang"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-    scored = _text_scores(texts, _counted(texts, "word"), model)
-    names = np.array([*model.names, UNKNOWN], dtype=object)
-    limits = Languages(model.names, None, None, model.usual, model.spread)
+    schema, arrow = output_schema(docs, added)
+    kept = [F.col(f"`{name}`") for name in schema.names[:-3]]
+    if not model.names:
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(True).alias("rejected"))
+    arrays, limits = model.arrays, replace(model, grams=None, arrays=None)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = MetWords(arrays)
+        for batch in slices(batches):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            sums = met.text_scores(texts)
+            known = np.array([bool(LETTER.search(text)) for text in texts], dtype=bool)
+            yield with_columns(batch, arrow, **limits.judge(sums[:, :-1], sums[:, -1], known,
+                                                            deviations))
+
+    if arrays is not None:
+        return docs.mapInArrow(predict, schema)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chars = np.maximum(batch.column("chars").to_numpy(), 1)
-            known = batch.column("letter").to_numpy(zero_copy_only=False)
-            entropy = -np.column_stack([batch.column(c).to_numpy() for c in limits.columns]
-                                       ) / chars[:, None]
-            best = entropy.argmin(axis=1)
-            lowest = entropy[np.arange(len(chars)), best]
-            share = 1 / np.exp2((lowest[:, None] - entropy)
-                                * np.minimum(chars, 20)[:, None]).sum(axis=1)
-            far = limits.deviations(lowest, chars, best) > deviations
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(names[np.where(known, best, -1)], pa.string()),
-                 pa.array(np.where(known, share, 0.0)), pa.array(~known | far)],
-                names=["text_key", "lang_pred", "score", "rejected"])
+            scores = np.column_stack([batch.column(c).to_numpy() for c in limits.columns])
+            found = limits.judge(scores, batch.column("chars").to_numpy(),
+                                 batch.column("letter").to_numpy(zero_copy_only=False), deviations)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *found.values()],
+                                             names=["text_key", *found])
 
-    found = written(scored.mapInArrow(predict, f"text_key binary, {added}"), "languages")
-    schema, _ = output_schema(docs, added)
-    kept = [F.col(f"`{name}`") for name in schema.names[:-3]]
+    texts = docs.select(F.lit(None).cast("string").alias("lang"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    found = written(_joined_scores(texts, model).mapInArrow(judge, f"text_key binary, {added}"),
+                    "languages")
     keyed = docs.select(*kept, F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
     return keyed.join(small_side(found, 48), "text_key", "left").select(schema.names)
