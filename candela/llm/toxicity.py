@@ -8,8 +8,8 @@ gradient-boosted trees score the features, and an isotonic regression on
 labelled rows that the trees have not seen turns their scores into
 probabilities.
 
-The fit uses at most ``max_rows`` labelled rows, drawn by a hash of their id;
-scoring reads every text in full.
+The lexicon is counted over all labelled texts. The trees are fitted on at most
+``max_rows`` of them, drawn by a hash of their id; scoring reads every text in full.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.tables import output_schema, slices, with_columns, written
+from candela.llm.tables import output_schema, slices, small_side, with_columns, written
 
 MAX_ROWS = 20_000
-LEXICON_WORDS = 200
-MIN_DOCS = 5
+# A lexicon word is in at least so many toxic texts, so many times as often as in
+# others, and so many standard deviations more often than chance would have it.
+MIN_DOCS, MIN_RATIO, MIN_DEVIATIONS = 5, 4.0, 5.0
 TREES, DEPTH = 20, 3
 NEAR_WORDS = 4
 
@@ -48,9 +49,9 @@ LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7
                             "@": "a", "$": "s", "!": "i", "*": None, ".": None, "-": None,
                             "_": None})
 
-TOKEN = re.compile(r"\S+")
 LETTERS = re.compile(r"[^\W\d_]+")
-OBFUSCATED = re.compile(r"[^\W\d_]+[\d@$!*._-]+[^\W\d_]\S*")
+# Starts at the first letter of a run, so that a long run is read once.
+OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]+[\d@$!*._-]+[^\W\d_]\S*")
 CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 LOUD = re.compile(r"[!?]")
 OTHER_MARKS = re.compile(r"[^\w\s!?]")
@@ -77,18 +78,18 @@ def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
             _count(OTHER_MARKS, text) / n_chars, len(hidden) / n_words, np.log1p(n_chars)]
 
 
-def learn_lexicon(labelled: DataFrame, size: int = LEXICON_WORDS,
-                  min_docs: int = MIN_DOCS) -> frozenset[str]:
-    """Words found at least four times as often in toxic texts as in others."""
+def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
+    """Words found much more often in toxic texts than in others, from text and toxic."""
     words = labelled.select(
         "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     totals = labelled.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
     toxic, clean = (totals["t"] or 0) + 1, (totals["c"] or 0) + 1
     ratio = ((F.col("t") + 0.5) / toxic) / ((F.col("c") + 0.5) / clean)
+    expected = (F.col("t") + F.col("c")) * (toxic / (toxic + clean))
     found = (words.where("word != ''").groupBy("word")
              .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-             .where((F.col("t") >= min_docs) & (ratio >= 4))
-             .orderBy((ratio * F.sqrt("t")).desc(), "word").limit(size))
+             .where((F.col("t") >= MIN_DOCS) & (ratio >= MIN_RATIO)
+                    & (F.col("t") - expected >= MIN_DEVIATIONS * F.sqrt(expected))))
     return frozenset(row["word"] for row in found.collect())
 
 
@@ -116,17 +117,17 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
           max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``.
 
-    At most ``max_rows`` labels are used; every fourth calibrates. Rows without
-    a label or text are left out. When only one class is left, the model gives
+    All labels count for the lexicon. At most ``max_rows`` are used for the rest;
+    every fourth of them calibrates. Rows without a label or text are left out. When only one class is left, the model gives
     the share of toxic labels as every score.
     """
-    drawn = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_column).isNotNull())
-             .select(id_column, F.col("toxic").cast("double").alias("toxic"))
-             .orderBy(F.xxhash64(id_column), "toxic").limit(max_rows))
-    labelled = written(docs.select(id_column, "text").where("text is not null")
-                       .join(F.broadcast(drawn), id_column), "toxicity-rows")
+    usable = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_column).isNotNull())
+              .select(id_column, F.col("toxic").cast("double").alias("toxic")))
+    drawn = usable.orderBy(F.xxhash64(id_column), "toxic").limit(max_rows)
+    texts = docs.select(id_column, "text").where("text is not null")
+    labelled = written(texts.join(F.broadcast(drawn), id_column), "toxicity-rows")
     rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    lexicon = learn_lexicon(labelled)
+    lexicon = learn_lexicon(texts.join(small_side(usable, 16), id_column))
     if rate in (0.0, 1.0):
         return ToxicityModel(lexicon, None, None, rate)
     rows = written(add_features(labelled, lexicon), "toxicity-features").select(
