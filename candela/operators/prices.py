@@ -82,7 +82,7 @@ def bars_by_turnover(bars: DataFrame) -> DataFrame:
 
 
 # Decimal type the four prices are read into for the rounded mean.
-EXACT_PRICE_TYPE = "decimal(28,8)"
+EXACT_PRICE_TYPE = "decimal(30,18)"
 
 # Reference SQL (DuckDB, over a ``bars`` view) for the per-bar projections.
 OHLC_AVERAGE_PRICE_SQL = f"""

@@ -16,6 +16,12 @@ def test_average_price_rounds_half_up(clean_bars):
     assert got == [10.5, 11.5, 13.0, 14.0, 20.5, 22.0, 23.5, 50.63, 51.5]
 
 
+def test_average_price_just_below_half_a_cent_rounds_down(spark):
+    rows = [(d("2024-01-02"), p, p, p, p, 1, "X") for p in (0.0149999999999, 0.015, -0.015)]
+    got = _col(prices.with_average_price(spark.createDataFrame(rows, BAR_SCHEMA)), "average_price")
+    assert got == [0.01, 0.02, -0.02]
+
+
 def test_traded_value_uses_unrounded_mean(clean_bars):
     got = _col(prices.with_traded_value(clean_bars), "average_return")
     assert got == [1050, 2300, 3900, 1400, 2050, 4400, 2350, 4050, 2575]
