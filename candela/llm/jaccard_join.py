@@ -5,13 +5,15 @@ least ``percent`` / 100, and the groups that those links form. Documents with
 equal sets count as one node, so copies cost nothing further.
 
 1. *Where to look.* Shingles are hashed into groups, more of them for longer
-   texts. Two linked sets differ in so few shingles that at least one group
-   holds exactly the same ones in both. Nodes that agree in a group meet there;
-   no link is lost.
-2. *Candidates.* In each meeting place the nodes are points: how many shingles
-   they have in each of `AXES` fixed groups. An R-tree over the points bounds the
-   overlap of a node with a whole branch by the sum of the smaller coordinates,
-   and leaves out branches that cannot reach the similarity.
+   texts, and neighbouring groups form a region of about a hundred shingles. Two
+   linked sets have a region with no more than its share of their differences, and
+   these are so few that at least one of its groups holds exactly the same shingles
+   in both. Nodes that agree in a group meet there; no link is lost.
+2. *Candidates.* In each meeting place the nodes are points: how many shingles of
+   the region they have on each of `AXES` axes. An R-tree over the points bounds the
+   overlap of a node with a whole branch by the sum of the smaller coordinates, and
+   leaves out branches that must differ by more than the region's share. As regions
+   are small, the bound is as sharp for long texts as for short ones.
 3. *Verification.* Nodes connected by candidates are brought together with their
    shingle sets, and the same tree search now compares sets exactly.
 
@@ -24,6 +26,7 @@ are compared pair by pair in different tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -38,7 +41,8 @@ from candela.llm.words import Numbers
 
 SHINGLE = 5
 PERCENT = 80
-AXES = 64
+AXES = 32
+REGION_GROUPS = 30
 LEAF = 16
 LEVEL_RATIO = 1.5
 PLACE_BLOCK = 20_000
@@ -98,82 +102,137 @@ class Shingler:
         return np.unique(found)
 
 
-@cache
-def _levels(percent: int) -> list[tuple[int, int, int, int]]:
-    """Ranges of set sizes: (lowest, beyond, groups, spare groups).
+@dataclass(frozen=True)
+class Level:
+    """How sets of ``low`` to ``beyond`` shingles are cut up.
 
-    Two linked sets below ``beyond`` differ in at most ``groups - spare - 1``
-    shingles, so at least ``spare + 1`` groups are the same in both.
+    Two linked sets below ``beyond`` differ in at most ``differ`` shingles. ``widths``
+    has the groups of each region, ``same`` how many of them agree at least in a
+    region with no more than its share of the differences, ``most`` that share.
     """
-    levels, low = [], 1
-    while low < 1 << 40:
-        beyond = max(low + 1, int(low * LEVEL_RATIO))
-        differ = (100 - percent) * 2 * (beyond - 1) // (100 + percent)
-        spare = 1 + differ // 16
-        levels.append((low, beyond, differ + 1 + spare if differ else 0, spare))
-        low = beyond
-    return levels
-
-
-def meeting_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Keys under which a shingle set meets every set that it may link with."""
-    keys, size = [], len(found)
-    sparse = False
-    for number, (low, beyond, groups, spare) in enumerate(_levels(percent)):
-        if 100 * size < percent * low:
-            break
-        if size >= beyond or not groups:
-            continue
-        group = ((found >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        first = np.flatnonzero(np.diff(group[order], prepend=-1))
-        sums = np.add.reduceat(_mix(found[order]), first)
-        place = group[order][first].astype(np.uint64) + np.uint64(number << 40)
-        keys.append(_mix(sums + _mix(place)))
-        sparse |= groups - len(first) > spare
-    if sparse:
-        # The groups that agree may all be empty: two such sets share one of
-        # their first shingles in hash order instead.
-        keys.append(_mix(found[:size - -(-percent * size // 100) + 1]))
-    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
+    low: int
+    beyond: int
+    differ: int
+    groups: int
+    widths: np.ndarray
+    same: np.ndarray
+    most: np.ndarray
+
+
+@cache
+def _level(number: int, percent: int) -> Level:
+    low = 1 if number == 0 else _level(number - 1, percent).beyond
+    beyond = max(low + 1, int(low * LEVEL_RATIO))
+    differ = (100 - percent) * 2 * (beyond - 1) // (100 + percent)
+    groups = differ + 2 + differ // 4 if differ else 0
+    regions = min(-(-groups // REGION_GROUPS), REGION_MASK + 1)
+    widths = np.bincount(np.arange(groups) * regions // max(1, groups), minlength=regions)
+    return Level(low, beyond, differ, groups, widths,
+                 -(-widths * (groups - differ) // max(1, groups)),
+                 widths * differ // max(1, groups))
+
+
+# A key's last bits tell its level and region. The last level stands for whole sets.
+REGION_MASK, WHOLE = (1 << 16) - 1, 127 << 16
+PLACE_MASK = (1 << 23) - 1
 
-def as_point(found: np.ndarray) -> np.ndarray:
-    """How many of the shingles fall in each of the AXES groups."""
-    return np.bincount((found % np.uint64(AXES)).astype(np.int64), minlength=AXES)
+
+def _marked(keys: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    return (keys & np.uint64(~PLACE_MASK & (1 << 64) - 1)) | np.asarray(place).astype(np.uint64)
+
+
+@dataclass
+class Meetings:
+    """Keys under which a shingle set meets every set that it may link with.
+
+    ``places`` and ``points`` describe the set in each region that a key is of.
+    """
+
+    keys: np.ndarray
+    places: list[int]
+    points: list[bytes]
+
+    @classmethod
+    def of(cls, found: np.ndarray, percent: int) -> Meetings:
+        keys, places, points, size = [], [], [], len(found)
+        axes = (found % np.uint64(AXES)).astype(np.int64)
+
+        def describe(place: int, counts: np.ndarray, shares: np.ndarray) -> None:
+            """Each region's point, after what it must have in common with another."""
+            needs = counts.sum(axis=1) - shares * (size * (100 - percent) / (100 + percent))
+            held = np.column_stack([needs, counts]).astype("<f4")
+            places.extend(range(place, place + len(counts)))
+            points.extend(map(bytes, held))
+
+        whole, number = False, 0
+        while 100 * size >= percent * (level := _level(number, percent)).low:
+            mark, number = number << 16, number + 1
+            if size >= level.beyond or not level.groups:
+                continue
+            regions = len(level.widths)
+            group = ((found >> np.uint64(20)) % np.uint64(level.groups)).astype(np.int64)
+            region = group * regions // level.groups
+            describe(mark, np.bincount(region * AXES + axes, minlength=regions * AXES)
+                     .reshape(regions, AXES), level.widths / level.groups)
+            order = np.argsort(group, kind="stable")
+            first = np.flatnonzero(np.diff(group[order], prepend=-1))
+            filled = group[order][first]
+            sums = np.add.reduceat(_mix(found[order]), first) + _mix(filled.astype(np.uint64))
+            inside = filled * regions // level.groups
+            keys.append(_marked(_mix(sums), mark + inside))
+            # Where all groups that agree may be empty, two sets still share one of
+            # the region's first shingles in hash order, unless it has hardly any.
+            empty = level.widths - np.bincount(inside, minlength=regions)
+            for weak in np.flatnonzero(empty >= level.same).tolist():
+                held = found[region == weak]
+                if regions == 1 or len(held) <= level.most[weak]:
+                    whole = True
+                else:
+                    keys.append(_marked(_mix(held[:level.most[weak] + 1]), mark + weak))
+        if whole:
+            keys.append(_marked(_mix(found[:size - -(-percent * size // 100) + 1]), WHOLE))
+            describe(WHOLE, np.bincount(axes, minlength=AXES)[None, :], np.ones(1))
+        return cls(np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64), places, points)
+
+
+def as_points(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whole sets as points, and what each must have in common with another."""
+    points = np.stack([np.bincount((found % np.uint64(AXES)).astype(np.int64), minlength=AXES)
+                       for found in sets])
+    return points, points.sum(axis=1) * (2 * percent / (100 + percent))
 
 
 class CountTree:
     """R-tree over count vectors, packed level by level.
 
-    A box keeps the largest coordinates and the smallest size below it. The
-    overlap of a set with any set in the box is at most the sum of the smaller
-    coordinates.
+    The overlap of two sets is at most the sum of their smaller coordinates, and
+    twice that must reach the sum of their ``needs``. A box keeps the largest
+    coordinates and the smallest need below it.
     """
 
-    def __init__(self, points: np.ndarray, percent: int):
-        self.percent = percent
+    def __init__(self, points: np.ndarray, needs: np.ndarray):
         self.points = points
-        self.sizes = points.sum(axis=1)
+        self.needs = needs - 1e-6 * np.abs(needs) - 0.01  # they come rounded
         widest = np.argsort(-points.var(axis=0))[:2]
-        self.order = np.lexsort((*points[:, widest].T, self.sizes))
-        self.levels = [(points[self.order], self.sizes[self.order])]
+        self.order = np.lexsort((*points[:, widest].T, self.needs))
+        self.levels = [(points[self.order], self.needs[self.order])]
         while len(self.levels[-1][0]) > LEAF:
-            boxes, sizes = self.levels[-1]
+            boxes, needs = self.levels[-1]
             starts = np.arange(0, len(boxes), LEAF)
             self.levels.append((np.maximum.reduceat(boxes, starts),
-                                np.minimum.reduceat(sizes, starts)))
+                                np.minimum.reduceat(needs, starts)))
 
-    def near(self, point: np.ndarray, alive: np.ndarray) -> np.ndarray:
-        """Alive rows whose overlap with ``point`` may reach the similarity."""
-        size = point.sum()
+    def near(self, row: int, alive: np.ndarray) -> np.ndarray:
+        """Alive rows whose overlap with ``row`` may reach what both need."""
+        point, need = self.points[row], self.needs[row]
         at = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            boxes, sizes = self.levels[depth]
+            boxes, needs = self.levels[depth]
             if depth == 0:
                 at = at[alive[self.order[at]]]
             bound = np.minimum(boxes[at], point).sum(axis=1)
-            at = at[(100 + self.percent) * bound >= self.percent * (size + sizes[at])]
+            at = at[2 * bound >= need + needs[at]]
             if depth:
                 below = len(self.levels[depth - 1][0])
                 at = (at[:, None] * LEAF + np.arange(LEAF)).ravel()
@@ -194,7 +253,7 @@ class CountTree:
             reached = [seed]
             while reached and alive.any():
                 row = reached.pop()
-                found = linked(row, self.near(self.points[row], alive))
+                found = linked(row, self.near(row, alive))
                 alive[found] = False
                 for other in found.tolist():
                     yield row, other
@@ -263,24 +322,27 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, met = Shingler(shingle), set()
         for batch in slices(batches):
-            nodes, sizes, points, keys = [], [], [], []
+            nodes, sizes, keys, places, points = [], [], [], [], []
             for found in shingler.sets(batch.column("text").to_pylist()):
                 node = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
                 new = len(found) and node not in met
                 met.add(node)
                 nodes.append(node if len(found) else None)
                 sizes.append(len(found))
-                points.append(as_point(found).astype("<u4").tobytes() if new else None)
-                keys.append(meeting_keys(found, percent).view(np.int64) if new else None)
+                met_at = Meetings.of(found, percent) if new else None
+                keys.append(met_at and met_at.keys.view(np.int64))
+                places.append(met_at and met_at.places)
+                points.append(met_at and met_at.points)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(points, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "node", "n_shingles", "point", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
+                 pa.array(points, pa.list_(pa.binary()))],
+                names=["id", "node", "n_shingles", "keys", "places", "points"])
 
     signed = written(
         docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
-        .mapInArrow(sign, f"id {id_type}, node bigint, n_shingles bigint, point binary, "
-                          "keys array<bigint>"), "shingle-sets")
+        .mapInArrow(sign, f"id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, "
+                          "places array<int>, points array<binary>"), "shingle-sets")
     nodes = (signed.where("node is not null").groupBy("node")
              .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     links = _verified(docs, nodes, _candidates(signed, percent, place_block), shingle, percent,
@@ -371,14 +433,17 @@ def _sharing(signed: DataFrame) -> DataFrame:
 def _candidates(signed: DataFrame, percent: int, block: int) -> DataFrame:
     """(node, component) of all nodes that candidate links connect."""
     members = _sharing(signed.where("keys is not null").select("node", "keys"))
-    points = (signed.where("point is not null").groupBy("node")
-              .agg(F.min("point").alias("held")))
+    points = (signed.select("node", F.explode(F.arrays_zip("places", "points")).alias("at"))
+              .select("node", F.col("at.places").alias("place"), F.col("at.points").alias("held"))
+              .dropDuplicates(["node", "place"]))
 
     def prepare(held: list[bytes]):
-        points = np.frombuffer(b"".join(held), "<u4").reshape(-1, AXES).astype(np.int32)
-        return CountTree(points, percent), lambda row, found: found
+        rows = np.frombuffer(b"".join(held), "<f4").reshape(-1, AXES + 1)
+        return CountTree(rows[:, 1:], rows[:, 0]), lambda row, found: found
 
-    places = _in_blocks(members.join(points, "node"), "key", block, "meeting-members")
+    place = F.col("key").bitwiseAND(PLACE_MASK).cast("int")
+    places = _in_blocks(members.withColumn("place", place).join(points, ["node", "place"])
+                        .drop("place"), "key", block, "meeting-members")
     return connected_components(_searched(places, prepare))
 
 
@@ -406,7 +471,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, shingle:
             union = len(own) + np.array([len(sets[i]) for i in found.tolist()], dtype=np.int64)
             return found[100 * shared >= percent * (union - shared)]
 
-        return CountTree(np.stack([as_point(found) for found in sets]), percent), linked
+        return CountTree(*as_points(sets, percent)), linked
 
     sets = (docs.select(F.col(id_column).alias("id"), F.col("text").cast("binary").alias("text"))
             .join(small_side(wanted, 24), "id")

@@ -81,19 +81,63 @@ def test_crowded_keys_keep_all_members(spark, monkeypatch, key_share):
         (node, key) for node, keys in rows for key in keys[:2])
 
 
-def test_meeting_keys_lose_no_link():
-    rng = np.random.default_rng(5)
-    for size in (6, 7, 12, 30, 100, 900):
-        for _ in range(60):
-            base = rng.integers(0, 2**63, size, dtype=np.uint64)
-            cut = int(0.15 * size / 1.0)
-            other = np.unique(np.r_[base[cut // 2:], rng.integers(0, 2**63, cut // 2,
-                                                                  dtype=np.uint64)])
-            base = np.unique(base)
+def _meet(one, two, percent):
+    """Whether a key brings two sets together and the tree there keeps the pair."""
+    one, two = (jaccard_join.Meetings.of(found, percent) for found in (one, two))
+    held = [{place: np.frombuffer(point, "<f4") for place, point in
+             zip(found.places, found.points, strict=True)} for found in (one, two)]
+    shared = np.intersect1d(one.keys, two.keys)
+    for place in {int(key) & jaccard_join.PLACE_MASK for key in shared}:
+        rows = np.stack([points[place] for points in held])
+        if len(jaccard_join.CountTree(rows[:, 1:], rows[:, 0]).near(0, np.array([False, True]))):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_meeting_keys_lose_no_link(percent):
+    """Pairs as far apart as the similarity allows, cut at the end or all over."""
+    rng = np.random.default_rng(percent)
+    fresh = lambda count: rng.integers(0, 2**63, count, dtype=np.uint64)
+    linked = 0
+    for size in (6, 7, 12, 30, 100, 900, 4000):
+        for turn in range(60):
+            base = np.unique(fresh(size))
+            most = (100 - percent) * size // 100
+            gone = int(rng.integers(0, most + 1))
+            other = np.unique(np.r_[rng.permutation(base)[gone:], fresh((most - gone) // 2)])
             shared = len(np.intersect1d(base, other))
-            if 100 * shared >= 85 * (len(base) + len(other) - shared) and len(base) != shared:
-                assert np.intersect1d(jaccard_join.meeting_keys(base, 85),
-                                      jaccard_join.meeting_keys(other, 85)).size
+            if (100 * shared >= percent * (len(base) + len(other) - shared)
+                    and not np.array_equal(base, other)):
+                linked += 1
+                assert _meet(base, other, percent)
+    assert linked > 200
+
+
+def test_unlike_long_texts_that_share_a_passage_are_no_candidates():
+    """They have a tenth of their shingles in common."""
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    texts = [np.unique(np.r_[passage, rng.integers(0, 2**63, 3600, dtype=np.uint64)])
+             for _ in range(12)]
+    assert sum(_meet(texts[i], texts[j], 80) for i in range(12) for j in range(i)) <= 1
+
+
+def test_groups_of_long_texts(spark):
+    """Made-up texts of 1,500 words: chains of edits, beside unlike texts with a shared part."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    passage, docs = rng.choices(words, k=200), []
+    for _ in range(12):
+        text = passage + rng.choices(words, k=1300)
+        for _ in range(4):
+            docs.append((len(docs), " ".join(text)))
+            for at in rng.sample(range(1500), rng.choice([10, 40, 60])):
+                text[at] = rng.choice(words)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    groups = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in found.collect()}
+    assert groups == brute_groups(docs, 5, 80)
+    assert 12 < len({group for _, group in groups.values()}) < 48
 
 
 def test_components_of_chains_and_stars(spark):
