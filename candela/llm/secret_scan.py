@@ -1,12 +1,13 @@
 """Secret scan with corpus-wide ownership frequencies.
 
-Three patterns find secrets wherever they stand (`BASE_KINDS`). A fourth, long
-opaque strings of mixed letters and digits, finds many more candidates, most of
-them harmless. What tells them apart is who has them: the hash of each
+Three patterns find secrets wherever they stand (`BASE_KINDS`). A fourth finds
+long opaque strings, in which capitals, small letters and digits alternate as in
+a random key; paths, rules of dashes and long words do not. Many of them are
+harmless all the same. What tells them apart is who has them: the hash of each
 candidate is counted over the whole corpus by distinct owners and
-repositories. A value that several owners have was copied from an example; one
-that a single owner has looks live. Opaque strings are reported only when they
-look live.
+repositories. A value that several owners or many repositories have was copied
+from an example; one that few places of a single owner have looks live. Opaque
+strings are reported only when they look live.
 
 Positions come from built-in functions: a text is split at the matches, and the
 lengths of gaps and matches add up to offsets. Only hashes of candidates are
@@ -28,8 +29,14 @@ BASE_KINDS = [
     # Runs of 16 or more; shorter ones cannot be a match.
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-OPAQUE = ("opaque", r"[A-Za-z0-9+/_=-]{24,}", 0, 24)
+# A whole run of 24 or more with a capital, a small letter, and twice a letter
+# right after a digit. A slash ends a run, so that paths fall apart.
+OPAQUE = ("opaque", r"(?<![A-Za-z0-9+_=-])"
+                    r"(?=[a-z0-9+_=-]*[A-Z])(?=[A-Z0-9+_=-]*[a-z])"
+                    r"(?=[A-Za-z0-9+_=-]*[0-9][A-Za-z][A-Za-z0-9+_=-]*[0-9][A-Za-z])"
+                    r"[A-Za-z0-9+_=-]{24,}", 0, 24)
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 20
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -64,16 +71,18 @@ def _apart(spans: Column, others: Column) -> Column:
 
 def scan_secrets(docs: DataFrame, owner_column: str = "source", repository_column: str = "doc_id",
                  keep: tuple[str, ...] = ("doc_id",),
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Secrets in each text, one row per row of ``docs``.
 
     Returns the ``keep`` columns, ``base`` and ``spans``: arrays of structs
-    (start, kind, end, owners, live) sorted by start and kind. Offsets count
-    code points, the end is exclusive; kinds number `BASE_KINDS` and `OPAQUE`
-    from 0. ``base`` has the three base kinds, ``spans`` also the opaque strings
-    that fewer than ``example_owners`` owners have. ``live`` is false for values
-    that so many owners share. A null text has no span; rows without an owner
-    count as one owner.
+    (start, kind, end, owners, repositories, live) sorted by start and kind.
+    Offsets count code points, the end is exclusive; kinds number `BASE_KINDS`
+    and `OPAQUE` from 0. ``live`` is false for values that ``example_owners``
+    owners or ``example_repositories`` repositories share. ``base`` has the three
+    base kinds, ``spans`` also the opaque strings that look live. A null text has
+    no span; rows without an owner count as one owner, and so do those without a
+    repository.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.sort_array(F.concat(*[_spans(F.col("_text"), number, kind)
@@ -93,15 +102,18 @@ def scan_secrets(docs: DataFrame, owner_column: str = "source", repository_colum
     owners = written(
         candidates.groupBy(F.col("span.value").alias("value"),
                            F.coalesce(F.col("_owner").cast("string"), F.lit("")).alias("_owner"))
-        .agg(F.countDistinct("_repository").alias("repositories"))
+        .agg(F.countDistinct(F.coalesce(F.col("_repository").cast("string"), F.lit("")))
+             .alias("repositories"))
         .groupBy("value").agg(F.count(F.lit(1)).alias("owners"),
                               F.sum("repositories").alias("repositories")), "secret-owners")
     judged = candidates.join(owners, F.col("span.value") == F.col("value"))
-    live = F.col("owners") < example_owners
+    live = ((F.col("owners") < example_owners)
+            & (F.col("repositories") < example_repositories))
     spans = judged.where(live | (F.col("span.kind") < len(BASE_KINDS))).groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "owners",
-                                             live.alias("live")))).alias("spans"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint,live:boolean>>")
+                                             "repositories", live.alias("live")))).alias("spans"))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint,"
+                          "repositories:bigint,live:boolean>>")
     return (found.select(*keep, "_row").join(spans, "_row", "left")
             .withColumn("spans", F.coalesce("spans", none))
             .withColumn("base", F.filter("spans", lambda x: x["kind"] < len(BASE_KINDS)))
