@@ -10,9 +10,10 @@ The vector has three parts:
 
 * `EXACT` lanes of the hash of the whole paragraph, which tell texts apart;
 * the number of its pieces (up to 32 characters between punctuation marks);
-* `PACKED` integers with three 20-bit counters each: how many pieces have a 1
+* `PACKED` integers with two 30-bit counters each: how many pieces have a 1
   in each of 60 bits of their hash. The counters of two similar texts rise and
-  fall together, so their correlation measures how much the texts share.
+  fall together, so their correlation measures how much the texts share. The
+  longest text that a row can hold has about 2^30 pieces, so no counter runs over.
 
 All of it is built-in column expressions.
 """
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 from candela.llm.tables import small_side
 
 EXACT = 4
-PACKED = 20
-LANE_BITS = 20
+PACKED = 30
+LANE_BITS = 30
 MODULUS_MASK = (1 << 60) - 1
 COUNTER_MASK = (1 << LANE_BITS) - 1
-ONE_PER_COUNTER = 1 | (1 << LANE_BITS) | (1 << (2 * LANE_BITS))
+ONE_PER_COUNTER = 1 | (1 << LANE_BITS)
 PIECE = "[^.,;:!?\\n]{1,32}"
 BLOCK_DOCS = 500
 MAX_BOUNDS = 200
@@ -79,7 +80,7 @@ def _centred(fingerprint: Column) -> Column:
     counters = F.flatten(F.transform(
         F.slice(fingerprint, EXACT + 2, PACKED), lambda x: F.array(*[
             F.shiftright(x, LANE_BITS * place).bitwiseAND(F.lit(COUNTER_MASK))
-            for place in range(3)])))
+            for place in range(2)])))
     return F.transform(counters, lambda x: x - half)
 
 
