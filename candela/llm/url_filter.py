@@ -4,8 +4,14 @@ A rule allows or blocks a host with all its subdomains below a path. URLs that a
 rule covers are labelled by it, and those labels train Spark ML's
 gradient-boosted trees on what a URL looks like: length, depth, share of
 digits, entropy, parameter counts and statistics of its host's suffix. The
-trees judge the URLs that no rule covers. All of it runs in built-in column
-expressions and Spark ML.
+trees judge the URLs that no rule covers.
+
+Suffix statistics would give a row's own label away, and no rule may cover the
+suffix of a new URL. So the labelled URLs are split in two halves, each row takes
+its statistics from the other half, and a part of the rows has none. From these the
+trees learn to judge an unknown suffix by the other features.
+
+All of it runs in built-in column expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from candela.llm.tables import small_side, written
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MAX_ROWS = 20_000
 TREES, DEPTH = 10, 4
+HIDDEN_PARTS = 3  # one labelled URL in so many has no suffix statistics
 FEATURES = ["length", "host_length", "labels", "depth", "digits", "entropy", "parameters",
             "hyphens", "has_fragment", "has_query", "suffix_rows", "suffix_blocked"]
 
@@ -89,14 +96,26 @@ def _add_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def _suffix_counts(labelled: DataFrame) -> DataFrame:
+    """Labelled and blocked URLs of each suffix, in either half."""
+    return labelled.groupBy("_suffix").agg(*[
+        F.sum(F.when(F.col("_half") == half, value).otherwise(0.0)).alias(f"_{name}_{half}")
+        for half in (0, 1) for name, value in (("rows", F.lit(1.0)), ("blocked", F.col("_blocked")))])
+
+
+def _suffix_features(rows: Column, blocked: Column) -> dict[str, Column]:
+    """The suffix statistics from counts over one half; null counts as no URL."""
+    rows, blocked = F.coalesce(rows, F.lit(0.0)), F.coalesce(blocked, F.lit(0.0))
+    return {"_suffix_rows": F.log1p(rows), "_suffix_blocked": (blocked + 1) / (rows + 2)}
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url",
                max_rows: int = MAX_ROWS) -> DataFrame:
     """``pages`` plus host, path, rule and verdict (allow or block) of each URL.
 
     ``rule`` is the longest fitting rule, and null where the trees decide. They
     learn from at most ``max_rows`` URLs with a rule, drawn by a hash and weighted so
-    that both verdicts count the same; the suffix
-    statistics count all of them. When the rules label URLs in one way only, that
+    that both verdicts count the same; the suffix statistics count all of them. When the rules label URLs in one way only, that
     is the verdict for all others; without any labelled URL they are allowed. A
     null URL has an empty host and path. Columns of these names are replaced.
     """
@@ -107,15 +126,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url",
     place, verdict = _labelled_verdict(rules, F.col("host"), F.col("path"))
     urls = _add_features(urls.withColumns({"rule": place, "_label": verdict}))
     labelled = (urls.where("_label is not null")
-                .withColumn("_blocked", (F.col("_label") == "block").cast("double")))
-    suffixes = written(labelled.groupBy("_suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("_suffix_rows"),
-        ((F.sum("_blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("_suffix_blocked")),
-        "url-suffixes")
-    suffixes = small_side(suffixes, 200)
-    filled = {"_suffix_rows": 0.0, "_suffix_blocked": 0.5}
+                .withColumns({"_blocked": (F.col("_label") == "block").cast("double"),
+                              "_half": F.pmod(F.xxhash64("_url"), F.lit(2))}))
+    suffixes = small_side(written(_suffix_counts(labelled), "url-suffixes"), 200)
     columns = [f"_{name}" for name in FEATURES]
-    sample = written(labelled.join(suffixes, "_suffix", "left").fillna(filled)
+    other_half = [F.when(F.col("_half") == 0, F.col(f"_{name}_1")).otherwise(F.col(f"_{name}_0"))
+                  for name in ("rows", "blocked")]
+    hidden = F.pmod(F.xxhash64("_url", F.lit("hidden")), F.lit(HIDDEN_PARTS)) == 0
+    sample = written(labelled.join(suffixes, "_suffix", "left")
+                     .withColumns(_suffix_features(*[F.when(~hidden, c) for c in other_half]))
                      .select("_blocked", *columns)
                      .orderBy(F.xxhash64(*columns)).limit(max_rows), "url-rows")
     classes = {row["_blocked"]: row["count"]
@@ -131,8 +150,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url",
                               maxDepth=DEPTH, seed=7, predictionCol="_prediction",
                               weightCol="_weight").fit(assembler.transform(weighted))
         trees.setRawPredictionCol("_raw").setProbabilityCol("_probability")
+        both = [(F.col(f"_{name}_0") + F.col(f"_{name}_1")) / 2 for name in ("rows", "blocked")]
         judged = trees.transform(assembler.transform(
-            urls.join(suffixes, "_suffix", "left").fillna(filled)))
+            urls.join(suffixes, "_suffix", "left").withColumns(_suffix_features(*both))))
         other = F.when(F.col("_prediction") == 1, "block").otherwise("allow")
     return judged.select(*kept, "host", "path", "rule",
                          F.coalesce("_label", other).alias("verdict"))
