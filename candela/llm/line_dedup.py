@@ -313,12 +313,19 @@ def _drop_by_join(docs: DataFrame, references: DataFrame, min_docs: int, min_cha
     repeated = references.where(F.col("refs") >= min_docs).select("h1", "h2")
     lost = (lines.join(repeated, ["h1", "h2"]).groupBy("_id")
             .agg(F.collect_set("_line").alias("_lost")))
-    pieces = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.filter(pieces, lambda line, at: ~F.array_contains(F.col("_lost"), at))
-    return (docs.drop("n_lines", "n_dropped")
-            .join(lost, F.col(id_column) == F.col("_id"), "left")
-            .withColumn("n_lines", F.size(pieces).cast("bigint"))
-            .withColumn("n_dropped", F.coalesce(F.size("_lost"), F.lit(0)).cast("bigint"))
-            .withColumn("text", F.when(F.col("_lost").isNull(), F.col("text"))
-                        .otherwise(F.array_join(kept, "\n")))
-            .drop("_id", "_lost"))
+    schema, arrow = output_schema(docs, "n_lines bigint, n_dropped bigint")
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            counts = [(text or b"").count(b"\n") + 1 for text in texts]
+            gone = [set(places or ()) for places in batch.column("_lost").to_pylist()]
+            for row, places in enumerate(gone):
+                if places:
+                    texts[row] = b"\n".join(line for place, line in enumerate(
+                        texts[row].split(b"\n")) if place not in places)
+            yield with_columns(batch, arrow, text=pa.array(texts, pa.binary()).cast(pa.string()),
+                               n_lines=counts, n_dropped=[len(places) for places in gone])
+
+    return (docs.join(lost, F.col(id_column) == F.col("_id"), "left")
+            .drop("_id").mapInArrow(drop, schema))
