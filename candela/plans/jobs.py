@@ -10,11 +10,16 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.operators import (
     backtest,
+    direction,
     feed,
+    feed_history,
     features,
+    momentum,
+    peers,
     periods,
     prices,
     quality,
@@ -283,6 +288,11 @@ def feed_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
     return feed.latest_bars(tables.read_bar_updates(spark, folder))
 
 
+def feed_bar_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bar in the feed, with the time from and until it was valid."""
+    return feed_history.feed_bar_history(tables.read_bar_updates(spark, folder))
+
+
 def feed_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots that arrived after their trading day, with days late."""
     return feed.feed_late_corrections(tables.read_bar_updates(spark, folder))
@@ -484,3 +494,34 @@ def stock_return_report(spark: SparkSession, folder: str, target: str | None = N
     sinks.write_single_file(returns.average_return_by_date(daily),
                             f"{target}/average_returns.parquet", "parquet", sort_by=["date"])
     return returns.annual_return_volatility(daily)
+
+
+def stock_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stock, the ten whose daily returns move most closely with its own."""
+    return peers.stock_peers(materialize(returns.daily_returns(tables.read_bars(spark, folder))))
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Holding the past year's strongest stocks, month by month, beside holding all."""
+    return momentum.momentum_backtest(tables.read_bars(spark, folder))
+
+
+def close_direction_model(spark: SparkSession, folder: str,
+                          target: str | None = None) -> DataFrame:
+    """Whether each close of the newest year rose, with the probability given by a model.
+
+    The model learns from all earlier years. It is saved with its ``weights`` and
+    ``metrics`` under ``target`` (default: a fresh folder in the checkpoint folder).
+    """
+    target = target or scratch_path(spark, "close-direction")
+    bars = tables.read_bars(spark, folder)
+    newest = F.year("date") == F.lit(bars.agg(F.max(F.year("date"))).first()[0])
+    samples = materialize(direction.direction_samples(returns.daily_returns(bars)))
+    model = direction.fit_direction(samples.where(~newest))
+    if model.fitted is not None:
+        model.fitted.save(f"{target}/model")
+    spark.createDataFrame(model.weights(), "term string, weight double").write.parquet(
+        f"{target}/weights")
+    scored = model.score(samples.where(newest))
+    direction.direction_metrics(scored, model.share).write.parquet(f"{target}/metrics")
+    return scored.select("ticker", "date", "rose", "probability")

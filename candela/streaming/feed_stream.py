@@ -147,18 +147,24 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def read_landed_feed(spark: SparkSession, folder: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """``bar_updates`` in ``folder`` as a stream: a single file or a folder of part files."""
+    source = table_path(folder, BAR_UPDATES)
+    where = (source, "*.parquet") if _is_folder(spark, source) else (
+        folder, source.rsplit("/", 1)[1])
+    return read_feed_stream(spark, *where, max_files_per_trigger=max_files_per_trigger)
+
+
 def _run_over_table(spark: SparkSession, folder: str, daily: bool, state: str | None,
                     max_files_per_trigger: int | None) -> FeedTables:
-    """Stream what has landed in ``bar_updates``, a single file or a folder of part files.
+    """Stream what has landed in ``bar_updates``.
 
     ``state`` keeps the outputs and the progress. A run with the state of an
     earlier one goes on after the files that it has read.
     """
     tables = FeedTables(state or scratch_path(spark, "feed-stream"))
-    source = table_path(folder, BAR_UPDATES)
-    where = (source, "*.parquet") if _is_folder(spark, source) else (
-        folder, source.rsplit("/", 1)[1])
-    stream = read_feed_stream(spark, *where, max_files_per_trigger=max_files_per_trigger)
+    stream = read_landed_feed(spark, folder, max_files_per_trigger)
     start_feed_upsert(spark, stream, tables, daily=daily).awaitTermination()
     return tables
 

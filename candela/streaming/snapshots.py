@@ -99,28 +99,30 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return read_dates(spark, root, date_index(spark, root), schema)
 
 
-def _write(df: DataFrame, root: str, folder: str, index: dict[str, str], days) -> None:
+def _write(df: DataFrame, root: str, folder: str, index: dict[str, str], days,
+           spread_by: tuple[str, ...] = ()) -> None:
     """Write ``df``, one folder per date, and then the day table that completes it.
 
     Rows are grouped by day first, so each day is written by one task as one
-    file rather than as a file from every task; a day holds one row per ticker
-    at most, so no task gets more than the listed symbols.
+    file rather than as a file from every task. That suits tables with one row per
+    ticker and day; ``spread_by`` names columns that deal larger days out to several.
     """
     (df.withColumn("day", F.date_format("date", "yyyy-MM-dd"))
-     .repartition("day")
+     .repartition("day", *spread_by)
      .write.mode("overwrite").partitionBy("day").parquet(f"{root}/{folder}"))
     rows = sorted((index | {str(day): folder for day in days}).items())
     (df.sparkSession.createDataFrame(rows, DAYS_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(f"{root}/days/{folder}"))
 
 
-def write_version(df: DataFrame, root: str, version: int, index: dict[str, str], days) -> None:
+def write_version(df: DataFrame, root: str, version: int, index: dict[str, str], days,
+                  spread_by: tuple[str, ...] = ()) -> None:
     """Write ``df``, which holds all rows of ``days``, as ``version``.
 
     ``index`` tells where the rows of the other dates are. A replay of the same
     batch replaces the folder of that version.
     """
-    _write(df, root, _folder(version), index, days)
+    _write(df, root, _folder(version), index, days, spread_by)
 
 
 def compact(spark: SparkSession, root: str, schema: str) -> list[str]:
