@@ -34,7 +34,7 @@ from candela.llm.tables import output_schema, slices, small_side, with_columns,
 
 LENGTH = 200
 PREFIX = 64  # a power of two
-BATCHES = 2
+BATCHES = 4  # enough for two levels to merge
 GROUP_ROWS = 50_000
 PLACE_BITS = 34
 TEXT_SLICE = 1 << 20

@@ -179,3 +179,12 @@ def test_passages_match_brute_force(spark, options):
              suffix_dedup.remove_repeated_passages(docs, length=100, **options).collect()}
     assert [found[i] for i in range(len(texts))] == list(
         brute_cut([(text or "").encode() for text in texts], 100))
+
+
+def test_levels_of_equal_size_merge_while_documents_are_indexed(spark, monkeypatch):
+    levels, entries = [], suffix_dedup.SuffixFamily.entries
+    monkeypatch.setattr(suffix_dedup.SuffixFamily, "entries", lambda family: levels.append(
+        [batches for batches, _ in family.tables]) or entries(family))
+    docs = spark.createDataFrame([(i, f"{i % 3}" * 250) for i in range(12)], "doc_id long, text string")
+    found = suffix_dedup.remove_repeated_passages(docs).collect()
+    assert levels == [[2, 1, 1]] and {row["n_removed"] for row in found} == {250}
