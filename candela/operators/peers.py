@@ -1,14 +1,20 @@
 """For every stock, the stocks whose daily returns move most closely with its own.
 
 Joining the returns of all stocks by date would make a row for every pair of stocks
-and day. Here the stocks are dealt into blocks instead, and each pair of blocks is
-one group: its correlations are products of two matrices (stocks x days). A group
-holds at most two blocks over all trading days, whatever the number of stocks, and
-sends on only the best few peers of each of its stocks.
+and day. Here the stocks are dealt into parts instead, and each pair of parts is one
+group, to which the histories of its stocks are sent once. The group goes through them
+block by block: the correlations of two blocks are products of two matrices (stocks x
+days), and only the best few peers of each stock are sent on.
+
+A history is copied once for each part. So there are `PARTS` parts, however many stocks
+there are, until a part would hold more than `PART_BLOCKS` blocks; only from there on
+does their number grow, which bounds what a group holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +26,8 @@ from candela.operators.returns import DAILY_RETURNS_SQL
 PEERS = 10
 MIN_DAYS = 60
 BLOCK_STOCKS = 256
+PARTS = 24
+PART_BLOCKS = 16
 DIGITS = 6
 
 
@@ -68,6 +76,29 @@ def _best(found: np.ndarray, days: np.ndarray, stocks: list[str], others: list[s
                      "days": days[row, column].astype(np.int64)})
 
 
+def _part_count(stocks: int, block_stocks: int) -> int:
+    """`PARTS`; fewer where they would hold less than an eighth of a block each."""
+    return max(min(stocks // max(1, block_stocks // 8) + 1, PARTS),
+               stocks // (PART_BLOCKS * block_stocks))
+
+
+def paired_histories(returns: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
+    """Every ticker's days and returns, once for each pair of parts that its part is in.
+
+    ``low`` and ``high`` name the pair, and ``part`` is the ticker's own.
+    """
+    histories = returns.groupBy("ticker").agg(
+        F.array_sort(F.collect_list(F.struct("date", "daily_return"))).alias("history"))
+    parts = _part_count(returns.select("ticker").distinct().count(), block_stocks)
+    return (histories.select(
+        "ticker", F.pmod(F.xxhash64("ticker"), F.lit(parts)).alias("part"),
+        F.transform("history", lambda day: F.unix_date(day["date"])).alias("days"),
+        F.col("history.daily_return").alias("returns"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+        .select("ticker", "part", "days", "returns", F.least("part", "other").alias("low"),
+                F.greatest("part", "other").alias("high")))
+
+
 def stock_peers(returns: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS,
                 block_stocks: int = BLOCK_STOCKS) -> DataFrame:
     """(ticker, rank, peer, correlation, days): the closest ``peers`` of every ticker.
@@ -77,36 +108,34 @@ def stock_peers(returns: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS
     to 6 places; equal ones rank by peer. Pairs with fewer than ``min_days`` such days,
     or with a stock whose returns do not vary on them, have none. All pairs count.
     """
-    histories = returns.groupBy("ticker").agg(
-        F.array_sort(F.collect_list(F.struct("date", "daily_return"))).alias("history"))
-    blocks = returns.select("ticker").distinct().count() // block_stocks + 1
-    block = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
-    pairs = (histories.select(
-        "ticker", block.alias("block"),
-        F.transform("history", lambda day: F.unix_date(day["date"])).alias("days"),
-        F.col("history.daily_return").alias("returns"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("ticker")
-        days = np.unique(table["days"].combine_chunks().flatten())
-        sides = [table.filter(pc.equal(table["block"], table[side][0]))
-                 for side in ("low", "high")]
-        names = [side["ticker"].to_pylist() for side in sides]
-        if not names[0] or not names[1]:
-            return _best(np.zeros((0, 0)), np.zeros((0, 0)), [], [], peers)
-        found, shared = _correlations(*[_matrix(side, days) for side in sides], min_days)
-        if table["low"][0] == table["high"][0]:
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        low, high = table["low"][0], table["high"][0]
+        days = np.unique(np.concatenate([np.unique(chunk.flatten()) for chunk in
+                                         table["days"].chunks]))
+        order = pc.sort_indices(table, [("ticker", "ascending")])
+        own = table["part"].take(order)
+        firsts, seconds = [
+            [rows[start:start + block_stocks] for start in range(0, len(rows), block_stocks)]
+            for rows in (order.filter(pc.equal(own, part)) for part in (low, high))]
+        for number, rows in enumerate(firsts):
+            first = table.take(rows)
+            a, stocks = _matrix(first, days), first["ticker"].to_pylist()
             # Each pair once, so that it reads the same both ways round.
-            upper = np.triu(np.ones_like(found, dtype=bool), 1)
-            found = np.where(upper, found, np.where(upper.T, found.T, np.nan))
-            return _best(found, shared, *names, peers)
-        return pa.concat_tables([_best(found, shared, *names, peers),
-                                 _best(found.T, shared.T, *names[::-1], peers)])
+            for place in range(number if low == high else 0, len(seconds)):
+                second = table.take(seconds[place])
+                b, others = _matrix(second, days), second["ticker"].to_pylist()
+                found, shared = _correlations(a, b, min_days)
+                if low == high and place == number:
+                    upper = np.triu(np.ones_like(found, dtype=bool), 1)
+                    found = np.where(upper, found, np.where(upper.T, found.T, np.nan))
+                else:
+                    yield from _best(found.T, shared.T, others, stocks, peers).to_batches()
+                yield from _best(found, shared, stocks, others, peers).to_batches()
 
     closest = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    return (pairs.groupBy("low", "high").applyInArrow(
+    return (paired_histories(returns, block_stocks).groupBy("low", "high").applyInArrow(
         compare, "ticker string, peer string, correlation double, days bigint")
         .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= peers)
         .select("ticker", "rank", "peer", "correlation", "days"))

@@ -47,6 +47,18 @@ def test_peers_equal_brute_force_for_any_block_size(spark, block_stocks):
     assert {row["ticker"] for row in rows} == set(histories) - {"FLAT", "NEW", "ONCE"}
 
 
+def test_histories_are_copied_as_often_for_many_stocks_as_for_few(spark):
+    """Copies grow with the stocks, not with their square, and the peers stay the same."""
+    draw = random.Random(4)
+    histories = {f"T{n:03d}": [draw.gauss(0, 0.01) for _ in range(60)] for n in range(150)}
+    few, many = [_returns(spark, dict(list(histories.items())[:n])) for n in (50, 150)]
+    copies = [peers.paired_histories(rows, block_stocks=5).count() for rows in (few, many)]
+    assert copies[1] == 3 * copies[0]
+    found = [{tuple(row) for row in peers.stock_peers(many, block_stocks=size).collect()}
+             for size in (5, 1000)]
+    assert found[0] == found[1] and len(found[0]) == 1500
+
+
 def test_peers_of_nothing(spark):
     assert peers.stock_peers(_returns(spark, {"A": [0.1]}).limit(0)).collect() == []
     assert peers.stock_peers(_returns(spark, {"A": [0.1, 0.2] * 40})).collect() == []
