@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.tables import output_schema, slices, with_columns, written
+from candela.session import cached
 
 MAX_ROWS = 20_000
 ROWS_PER_LEARNER = 2_500
@@ -101,19 +102,17 @@ def _logistic(margin):
 
 
 def _training_rows(labelled: DataFrame) -> DataFrame:
-    """Distinct slots and values of each labelled text."""
-    kinds = "place bigint, label double, slots array<int>, shares array<double>"
+    """Distinct slots of each labelled text, and how often it has them."""
+    kinds = "place bigint, label double, slots array<int>, times array<int>"
     _, arrow = output_schema(labelled.select(), kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = TokenHashes()
         for batch in slices(batches):
-            slots, shares = [], []
-            for text in batch.column("text").to_pylist():
-                found, times = np.unique(text_slots(text or "", hashes), return_counts=True)
-                slots.append(np.append(found, BIAS))
-                shares.append(np.append(times * (SCALE / max(1, times.sum())), 1.0))
-            yield with_columns(batch, arrow, slots=slots, shares=shares)
+            counted = [np.unique(text_slots(text or "", hashes), return_counts=True)
+                       for text in batch.column("text").to_pylist()]
+            yield with_columns(batch, arrow, slots=[slots for slots, _ in counted],
+                               times=[times for _, times in counted])
 
     return labelled.mapInArrow(run, kinds)
 
@@ -137,30 +136,55 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
     rows = written(_training_rows(texts.select("place", "label", "text")), "quality_rows")
     learners = -(-rows.count() // ROWS_PER_LEARNER)
     state = Learner.fresh()
-    for _ in range(PASSES if learners else 0):
-        state = _next_pass(rows, state, learners)
+    if learners:
+        with cached(_dealt(rows, learners)) as lessons:
+            for _ in range(PASSES):
+                state = _next_pass(lessons, state, learners)
     return state.weights()
 
 
-def _next_pass(rows: DataFrame, start: Learner, learners: int) -> Learner:
-    """Every learner goes through its rows once; the mean of their states."""
+def _dealt(rows: DataFrame, learners: int) -> DataFrame:
+    """``rows`` by learner, each learner's in order and in one partition."""
+    return (rows.withColumn("learner", F.pmod("place", F.lit(learners)))
+            .repartition(learners, "learner").sortWithinPartitions("learner", "place", "label"))
+
+
+def _moves(lessons: DataFrame, start: Learner) -> DataFrame:
+    """(slot, gradient, square): how each learner's rows change the ``start`` state.
 
-    def learn(table: pa.Table) -> pa.Table:
-        state = Learner(start.gradients.copy(), start.squares.copy())
-        table = table.sort_by([("place", "ascending"), ("label", "ascending")])
-        for slots, shares, label in zip(table["slots"], table["shares"],
-                                        table["label"].to_pylist(), strict=True):
-            state.learn(slots.values.to_numpy(), shares.values.to_numpy(), label)
+    Learners read their rows where `_dealt` put them, so that a pass moves no texts.
+    """
+
+    def moved(state: Learner) -> pa.RecordBatch:
         changed = np.flatnonzero(state.squares != start.squares)
-        return pa.table({
+        return pa.RecordBatch.from_pydict({
             "slot": pa.array(changed, pa.int32()),
             "gradient": (state.gradients - start.gradients)[changed],
             "square": (state.squares - start.squares)[changed]})
 
-    moved = (rows.groupBy(F.pmod("place", F.lit(learners)).alias("learner"))
-             .applyInArrow(learn, "slot int, gradient double, square double")
-             .groupBy("slot").agg(F.sum("gradient").alias("gradient"),
-                                  F.sum("square").alias("square")).toPandas())
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = state = None
+        for batch in batches:
+            for number, label, slots, times in zip(
+                    batch["learner"].to_pylist(), batch["label"].to_pylist(), batch["slots"],
+                    batch["times"], strict=True):
+                if number != learner:
+                    if state:
+                        yield moved(state)
+                    learner, state = number, Learner(start.gradients.copy(), start.squares.copy())
+                times = times.values.to_numpy()
+                state.learn(np.append(slots.values.to_numpy(), BIAS),
+                            np.append(times * (SCALE / max(1, times.sum())), 1.0), label)
+        if state:
+            yield moved(state)
+
+    return lessons.mapInArrow(learn, "slot int, gradient double, square double")
+
+
+def _next_pass(lessons: DataFrame, start: Learner, learners: int) -> Learner:
+    """Every learner goes through its rows once; the mean of their states."""
+    moved = (_moves(lessons, start).groupBy("slot")
+             .agg(F.sum("gradient").alias("gradient"), F.sum("square").alias("square")).toPandas())
     after = Learner(start.gradients.copy(), start.squares.copy())
     after.gradients[moved["slot"]] += moved["gradient"] / learners
     after.squares[moved["slot"]] += moved["square"] / learners

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from candela.llm import quality
+from candela.session import scratch_path
 
 WORDS = "the river runs past old stone mills where people once ground corn for bread".split()
 
@@ -61,3 +62,24 @@ def test_training_does_not_depend_on_the_order_of_the_rows(spark):
     first = quality.train(rows, rows.drop("text"))
     again = quality.train(rows.orderBy("text").repartition(7), rows.drop("text").repartition(3))
     assert np.allclose(first, again)
+
+
+def test_passes_over_the_labelled_texts_do_not_shuffle_them(spark):
+    """Texts are dealt to the learners once, each learner's as a whole and in order."""
+    rows = spark.createDataFrame(
+        [(place, float(place % 2), [place], [1]) for place in range(100)],
+        "place bigint, label double, slots array<int>, times array<int>")
+    dealt = quality._dealt(rows.repartition(5), 7)
+    parts = dealt.rdd.mapPartitions(
+        lambda part: [[(row["learner"], row["place"]) for row in part]]).collect()
+    assert all(part == sorted(part) for part in parts)
+    assert sum(len({learner for learner, _ in part}) for part in parts) == 7
+    lessons = spark.read.schema(dealt.schema).parquet(_stored(dealt))
+    plan = quality._moves(lessons, quality.Learner.fresh())._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def _stored(rows):
+    path = scratch_path(rows.sparkSession, "lessons")
+    rows.write.parquet(path)
+    return path
