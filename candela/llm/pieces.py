@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,11 @@ from candela.llm.words import Numbers
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # What a task remembers, in bytes of words with their tokens, and in pairs of pieces.
-KNOWN_BYTES = 96 << 20
-WORD_OVERHEAD = 160
-KNOWN_PAIRS = 1_000_000
+KNOWN_BYTES = 48 << 20
+WORD_OVERHEAD = 240
+KNOWN_PAIRS = 250_000
+# Text encoded at once. Its words take more than ten times as much while they are looked up.
+SLICE_BYTES = 1 << 20
 NONE: tuple[int, ...] = ()
 
 
@@ -163,31 +165,61 @@ class PieceModel:
 
 
 class WordCodes:
-    """Token ids of the words met so far, end to end in one array."""
+    """Token ids of the words met so far, end to end in one array.
 
-    def __init__(self, model: PieceModel):
+    Beyond ``limit`` bytes, words met only once are forgotten, or all if that is not enough.
+    """
+
+    def __init__(self, model: PieceModel, limit: int = KNOWN_BYTES):
         self.model = model
+        self.limit = limit
+        self._forget_all()
+
+    def _forget_all(self) -> None:
         self.numbers = Numbers()
         self.tokens = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.sizes = np.zeros(0, dtype=np.int64)
+        self.again = np.zeros(0, dtype=bool)  # met more than once
         self.bytes = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts end to end, and the offsets of each text."""
+        if self.bytes > self.limit:
+            self._forget_rare()
+        known = len(self.numbers)
         split = [self.model.word.findall(" " + text) if text else [] for text in texts]
         words = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
         at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)),
                          dtype=np.int64, count=words.sum())
         self._add(self.numbers.take_new())
+        times = np.bincount(at, minlength=len(self.again))
+        times[:known] += 1
+        self.again |= times > 1
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         places = np.repeat(self.starts[at] - (ends - sizes), sizes) + np.arange(total)
         return self.tokens[places], np.r_[0, ends][np.r_[0, np.cumsum(words)]]
 
+    def _forget_rare(self) -> None:
+        """Keep the words met more than once, if they take at most half of the limit."""
+        kept = list(compress(self.numbers, self.again))
+        starts, sizes = self.starts[self.again], self.sizes[self.again]
+        tokens = self.tokens
+        self._forget_all()
+        size = _held_bytes(kept)
+        if size > self.limit // 2:
+            return
+        for word in kept:
+            self.numbers[word]
+        self.numbers.take_new()
+        self.bytes, self.sizes, self.starts = size, sizes, np.cumsum(sizes) - sizes
+        self.tokens = tokens[np.repeat(starts - self.starts, sizes) + np.arange(sizes.sum())]
+        self.again = np.zeros(len(kept), dtype=bool)
+
     def _add(self, new: list[str]) -> None:
-        self.bytes += sum(map(len, new)) + WORD_OVERHEAD * len(new)
+        self.bytes += _held_bytes(new)
         order = sorted(range(len(new)), key=new.__getitem__)
         codes = [self.model.numbers(parts)
                  for parts in self.model.segment([new[i] for i in order])]
@@ -198,6 +230,11 @@ class WordCodes:
         self.tokens = np.r_[self.tokens, np.fromiter(chain.from_iterable(codes), np.int32,
                                                      held.sum())]
         self.starts, self.sizes = np.r_[self.starts, starts], np.r_[self.sizes, sizes]
+        self.again = np.r_[self.again, np.zeros(len(new), dtype=bool)]
+
+
+def _held_bytes(words: list[str]) -> int:
+    return sum(map(len, words)) + WORD_OVERHEAD * len(words)
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -210,9 +247,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = WordCodes(model)
-        for batch in slices(batches):
-            if held.bytes > KNOWN_BYTES:
-                held = WordCodes(model)
+        for batch in slices(batches, limit=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             tokens, offsets = held.encode([text or "" for text in texts])
             missing = pa.array([text is None for text in texts] + [False])
