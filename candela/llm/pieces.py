@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -37,13 +38,17 @@ from candela.llm.words import Numbers
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-# What a task remembers, in bytes of words with their tokens, and in pairs of pieces.
+# What a task remembers, in bytes of words with their tokens, in pairs of pieces and in
+# ends of words.
 KNOWN_BYTES = 48 << 20
 WORD_OVERHEAD = 240
 KNOWN_PAIRS = 250_000
-# Text encoded at once. Its words take more than ten times as much while they are looked up.
+KNOWN_ENDINGS = 100_000
+# Text encoded at once (its words take more than ten times as much while they are looked
+# up), and tokens decoded at once.
 SLICE_BYTES = 1 << 20
-NONE: tuple[int, ...] = ()
+NEVER = float("-inf")
+Ending = tuple[str, list[tuple[int, int]]]
 
 
 class PieceModel:
@@ -54,12 +59,10 @@ class PieceModel:
         self.scores = {piece: held[1] for piece, held in pieces.items()}
         self.byte_ids = byte_ids
         self.kind = kind
-        sizes: dict[str, set[int]] = {}
-        for piece in pieces:
-            if len(piece) > 1:
-                sizes.setdefault(piece[-3:], set()).add(len(piece))
-        # Lengths of the pieces that end in the same three characters, longest first.
-        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
+        self.heads = {piece[:size] for piece in pieces for size in range(1, len(piece) + 1)}
+        # What _ending found for each text, and for each end that begins a piece.
+        self._endings: dict[str, Ending] = {}
+        self._tails: dict[str, Ending] = {}
         apart = "".join(c for c in "\n\r\t" if not any(c in piece for piece in pieces))
         apart = apart.encode("unicode_escape").decode()
         self.word = re.compile(f" *[^ {apart}]+| +" + (f"|[{apart}]" if apart else ""))
@@ -84,16 +87,16 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """``text`` cut by merging the best-scored neighbours again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = None, -1
-            for place in range(len(parts) - 1):
-                score = self.scores.get(parts[place] + parts[place + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, place
-            if best is None:
-                break
+        parts, score = list(text), self.scores.get
+        joined = [score(first + second, NEVER) for first, second in pairwise(parts)]
+        while joined and (best := max(joined)) > NEVER:
+            at = joined.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(joined):
+                joined[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
     def _stay_apart(self, key: int, before: str, piece: str) -> bool:
@@ -104,61 +107,84 @@ class PieceModel:
         known = self._apart[key] = self.merged(before + piece) == parts
         return known
 
+    def _ending(self, text: str) -> Ending:
+        """The longest end of ``text`` that begins a piece, and the pieces it ends in.
+
+        The pieces have two characters or more and are given by size and number,
+        longest first. Remembered.
+        """
+        if len(self._endings) >= KNOWN_ENDINGS:
+            self._endings.clear()
+        tail = text
+        while tail and tail not in self.heads:
+            tail = tail[1:]
+        if tail not in self._tails:
+            ends = [tail[at:] for at in range(len(tail) - 1)]
+            self._tails[tail] = tail, [(len(end), self.ids[end]) for end in ends if end in self.ids]
+        found = self._endings[text] = self._tails[tail]
+        return found
+
     def segment(self, words: list[str]) -> Iterator[list[str]]:
         """Pieces of each of the sorted ``words``."""
-        # By position: best score, start of the last piece and (for bpe) its number.
-        before, total, start, last = "", [0.0], [0], [-1]
+        extend = self._extend_merged if self.kind == "bpe" else self._extend_scored
+        endings = self._endings
+        # By position: best score or (for bpe) number of the last piece, start of the last
+        # piece, and the longest end that begins a piece.
+        before, total, start, tails = "", [-1 if self.kind == "bpe" else 0.0], [0], [""]
         for word in words:
             shared = 0
             for old, new in zip(before, word, strict=False):
                 if old != new:
                     break
                 shared += 1
-            del total[shared + 1:], start[shared + 1:], last[shared + 1:]
+            del total[shared + 1:], start[shared + 1:], tails[shared + 1:]
+            tail = tails[shared]
             for end in range(shared + 1, len(word) + 1):
-                self._extend(word, end, total, start, last)
+                text = tail + word[end - 1]
+                tail, found = endings.get(text) or self._ending(text)
+                tails.append(tail)
+                extend(word, end, found, total, start)
             before, parts, end = word, [], len(word)
             while end:
                 parts.append(word[start[end]:end])
                 end = start[end]
             yield parts[::-1]
 
-    def _extend(self, word: str, end: int, total: list[float], start: list[int],
-                last: list[int]) -> None:
+    def _extend_merged(self, word: str, end: int, found: list[tuple[int, int]],
+                       last: list[int], start: list[int]) -> None:
+        """Add the last piece that merging leaves at position ``end``."""
+        for size, piece in found:
+            place = end - size
+            key = last[place] << 32 | piece
+            apart = self._apart.get(key)
+            if apart is None:
+                apart = self._stay_apart(key, word[start[place]:place], word[place:end])
+            if apart:
+                last.append(piece)
+                start.append(place)
+                return
+        last.append(self._numbers + ord(word[end - 1]))
+        start.append(end - 1)
+
+    def _extend_scored(self, word: str, end: int, found: list[tuple[int, int]],
+                       total: list[float], start: list[int]) -> None:
         """Add the forward score of position ``end``."""
-        sizes = self.sizes.get(word[end - 3:end], NONE) if end > 2 else NONE
-        pair = self.sizes.get(word[end - 2:end], NONE) if end > 1 else NONE
         at = end - 1
-        if self.kind == "bpe":
-            number = self._numbers + ord(word[at])
-            for size in chain(sizes, pair):
-                place = end - size
-                if place >= 0 and (piece := self.ids.get(word[place:end])) is not None:
-                    key = last[place] << 32 | piece
-                    apart = self._apart.get(key)
-                    if apart is None:
-                        apart = self._stay_apart(key, word[start[place]:place], word[place:end])
-                    if apart:
-                        at, number = place, piece
-                        break
-            total.append(0.0)
-            start.append(at)
-            last.append(number)
-            return
         best = total[at] + self.scores.get(word[at], self.unknown)
-        for size in chain(sizes, pair):
+        for size, _ in found:
             place = end - size
-            score = self.scores.get(word[place:end]) if place >= 0 else None
-            if score is not None and total[place] + score > best:
-                best, at = total[place] + score, place
+            score = total[place] + self.scores[word[place:end]]
+            if score > best:
+                best, at = score, place
         total.append(best)
         start.append(at)
 
     def numbers(self, parts: list[str]) -> list[int]:
         found = []
         for part in parts:
-            if part in self.ids:
-                found.append(self.ids[part])
+            number = self.ids.get(part)
+            if number is not None:
+                found.append(number)
             else:
                 found.extend(self.byte_ids[byte] for byte in part.encode("utf-8", "replace"))
         return found
@@ -266,23 +292,23 @@ def decode(tokens: DataFrame, model: PieceModel) -> DataFrame:
     """
     schema, arrow = output_schema(tokens, "decoded string")
     size = max([*model.ids.values(), *model.byte_ids], default=0) + 1
-    parts = [b""] * size
+    parts = [b""] * (size + 1)  # the last one stands for ids outside the model
     for byte, number in enumerate(model.byte_ids):
         parts[number] = bytes([byte])
     for piece, number in model.ids.items():
         parts[number] = piece.encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for row in batch.column("token_ids"):
-                if not row.is_valid:
-                    texts.append(None)
-                    continue
-                ids = row.values.to_numpy(zero_copy_only=False)
-                ids = ids[(ids >= 0) & (ids < size)].tolist()
-                text = b"".join(map(parts.__getitem__, ids)).removeprefix(b" ")
-                texts.append(text.decode("utf-8", "replace"))
+        held = pa.array(parts, pa.binary())
+        for batch in slices(batches, "token_ids", SLICE_BYTES):
+            lists = batch.column("token_ids")
+            ids = pc.fill_null(lists.flatten(), -1).to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            found = held.take(pa.array(np.where((ids >= 0) & (ids < size), ids, size)))
+            joined = pc.binary_join(pa.ListArray.from_arrays(
+                pa.array(np.r_[0, ends], pa.int32()), found), b"").to_pylist()
+            texts = [text.removeprefix(b" ").decode("utf-8", "replace") if known else None
+                     for text, known in zip(joined, lists.is_valid().to_pylist(), strict=True)]
             yield with_columns(batch, arrow, decoded=texts)
 
     return tokens.mapInArrow(run, schema)

@@ -43,10 +43,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``limit`` bytes in each.
 
-    A single longer text makes a slice of its own.
+    A single longer text makes a slice of its own. In a column of lists, values count
+    instead of bytes.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+        held = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(held.type) else pc.binary_length
+        sizes = pc.fill_null(length(held), 0).to_pylist()
         start = total = 0
         for row, size in enumerate(sizes):
             if total and total + size > limit:
