stock_peers: send each stock's history to 8 groups instead of 24

Symptom: stock_peers shuffled 400 MB for 34 MB of bars, because every stock's history was copied to 24 groups so that all pairs of stocks meet.
Evidence: the exchange in front of the comparison wrote 344 MB of the 400 MB over 1,140 stocks.
Fix: stocks are dealt into a square grid whose lines are the groups, so that all pairs meet after 8 copies; matrices are filled stock by stock and keep fewer temporary arrays, which makes up for the larger groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 558 s, shuffle 4.24 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8980 -> 3586 s, shuffle 25.49 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 119 -> 90 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 652 -> 486 s, shuffle 4.24 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,18 +1,22 @@
 """For every stock, the stocks whose daily returns move most closely with its own.
 
 Joining the returns of all stocks by date would make a row for every pair of stocks
-and day. Here the stocks are dealt into parts instead, and each pair of parts is one
-group, to which the histories of its stocks are sent once. The group goes through them
-block by block: the correlations of two blocks are products of two matrices (stocks x
-days), and only the best few peers of each stock are sent on.
-
-A history is copied once for each part. So there are `PARTS` parts, however many stocks
-there are, until a part would hold more than `PART_BLOCKS` blocks; only from there on
-does their number grow, which bounds what a group holds.
+and day. Here the stocks are dealt into the cells of a square grid instead, and each
+line of the grid is one group, to which the histories of its stocks are sent once. The
+group goes through them block by block: the correlations of two blocks are products of
+two matrices (stocks x days), and only the best few peers of each stock are sent on.
+
+Lines have a slope and wrap around at the edges. When the side of the grid is prime, two
+cells of different columns share exactly one line, and the cells of a column share the
+upright one, so every pair of stocks meets. A history is copied once for each slope,
+while a group holds only one stock in ``side``. The side stays at `SIDE`, however many
+stocks there are, until a group would hold more than `GROUP_BLOCKS` blocks; only from
+there on does it grow, which bounds what a group holds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,27 +30,28 @@ from candela.operators.returns import DAILY_RETURNS_SQL
 PEERS = 10
 MIN_DAYS = 60
 BLOCK_STOCKS = 256
-PARTS = 24
-PART_BLOCKS = 16
+SIDE = 7
+GROUP_BLOCKS = 32
 DIGITS = 6
 
 
-def _matrix(table: pa.Table, days: np.ndarray) -> np.ndarray:
-    """Returns less their stock's mean, one row per stock; NaN where there is none."""
-    lists = table["days"].combine_chunks()
-    row = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-    values = np.full((len(lists), len(days)), np.nan)
-    values[row, np.searchsorted(days, lists.flatten())] = table["returns"].combine_chunks().flatten()
-    return values - np.nanmean(values, axis=1, keepdims=True)
+def _matrices(table: pa.Table, rows: pa.Array, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Returns less their stock's mean, one row per stock, and 1 where there is one, else 0."""
+    values = np.full((len(rows), len(days)), np.nan)
+    for place, row in enumerate(rows.to_pylist()):
+        values[place, np.searchsorted(days, table["days"][row].values)] = table["returns"][row].values
+    values -= np.nanmean(values, axis=1, keepdims=True)
+    known = (~np.isnan(values)).astype(float)
+    return np.nan_to_num(values, copy=False), known
 
 
-def _correlations(a: np.ndarray, b: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rounded correlation of every row of ``a`` with every row of ``b``, and shared days.
+def _correlations(x: np.ndarray, in_a: np.ndarray, y: np.ndarray, in_b: np.ndarray,
+                  min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rounded correlation of every row of ``x`` with every row of ``y``, and shared days.
 
-    NaN where they share fewer than ``min_days`` or one does not vary on them.
+    ``in_a`` and ``in_b`` mark their known returns. NaN where they share fewer than
+    ``min_days`` or one does not vary on them.
     """
-    in_a, in_b = (~np.isnan(a)).astype(float), (~np.isnan(b)).astype(float)
-    x, y = np.nan_to_num(a), np.nan_to_num(b)
     days, sum_x, sum_y = in_a @ in_b.T, x @ in_b.T, in_a @ y.T
     square_x, square_y = (x * x) @ in_b.T, in_a @ (y * y).T
     with np.errstate(all="ignore"):
@@ -57,46 +62,54 @@ def _correlations(a: np.ndarray, b: np.ndarray, min_days: int) -> tuple[np.ndarr
     unsure = ~((var_x > 1e-6 * square_x) & (var_y > 1e-6 * square_y)) & (days >= min_days)
     for i, j in zip(*np.nonzero(unsure), strict=True):
         both = (in_a[i] * in_b[j]) > 0
-        p, q = a[i, both], b[j, both]
+        p, q = x[i, both], y[j, both]
         varies = p.min() < p.max() and q.min() < q.max()
         found[i, j] = np.corrcoef(p, q)[0, 1] if varies else np.nan
     scale = 10 ** DIGITS
     return np.copysign(np.floor(np.abs(found) * scale + 0.5) / scale, found) + 0.0, days
 
 
-def _best(found: np.ndarray, days: np.ndarray, stocks: list[str], others: list[str],
-          peers: int) -> pa.Table:
+def _best(found: np.ndarray, days: np.ndarray, stocks: pa.ChunkedArray,
+          others: pa.ChunkedArray, peers: int) -> pa.Table:
     """The highest correlations of each row; equal ones by the order of ``others``."""
     order = np.argsort(-found, axis=1, kind="stable")[:, :peers]
     row, place = np.nonzero(~np.isnan(np.take_along_axis(found, order, axis=1)))
     column = order[row, place]
-    return pa.table({"ticker": pa.array(stocks, pa.string()).take(pa.array(row)),
-                     "peer": pa.array(others, pa.string()).take(pa.array(column)),
+    return pa.table({"ticker": stocks.take(pa.array(row)),
+                     "peer": others.take(pa.array(column)),
                      "correlation": found[row, column],
                      "days": days[row, column].astype(np.int64)})
 
 
-def _part_count(stocks: int, block_stocks: int) -> int:
-    """`PARTS`; fewer where they would hold less than an eighth of a block each."""
-    return max(min(stocks // max(1, block_stocks // 8) + 1, PARTS),
-               stocks // (PART_BLOCKS * block_stocks))
+def _grid_side(stocks: int, block_stocks: int) -> int:
+    """A prime: `SIDE`, less for a few stocks, more where groups would exceed their bound."""
+    side = max(2, min(8 * stocks // block_stocks, SIDE),
+               math.ceil(stocks / (GROUP_BLOCKS * block_stocks)))
+    while any(side % divisor == 0 for divisor in range(2, side)):
+        side += 1
+    return side
 
 
 def paired_histories(returns: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
-    """Every ticker's days and returns, once for each pair of parts that its part is in.
+    """Every ticker's days and returns, once for each line of the grid through its cell.
 
-    ``low`` and ``high`` name the pair, and ``part`` is the ticker's own.
+    ``slope`` and ``line`` name the line, and ``column`` is that of the ticker's cell. The
+    upright lines have the greatest slope.
     """
     histories = returns.groupBy("ticker").agg(
         F.array_sort(F.collect_list(F.struct("date", "daily_return"))).alias("history"))
-    parts = _part_count(returns.select("ticker").distinct().count(), block_stocks)
+    side = _grid_side(returns.select("ticker").distinct().count(), block_stocks)
+    cell = F.pmod(F.xxhash64("ticker"), F.lit(side * side))
     return (histories.select(
-        "ticker", F.pmod(F.xxhash64("ticker"), F.lit(parts)).alias("part"),
+        "ticker", (cell % side).alias("column"), F.floor(cell / side).alias("row"),
         F.transform("history", lambda day: F.unix_date(day["date"])).alias("days"),
         F.col("history.daily_return").alias("returns"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
-        .select("ticker", "part", "days", "returns", F.least("part", "other").alias("low"),
-                F.greatest("part", "other").alias("high")))
+        .withColumn("slope", F.explode(F.sequence(F.lit(0), F.lit(side))))
+        .withColumn("upright", F.col("slope") == side)
+        .select("ticker", "column", "days", "returns", "slope", "upright",
+                F.when(F.col("upright"), F.col("column"))
+                .otherwise(F.pmod(F.col("row") - F.col("slope") * F.col("column"), F.lit(side)))
+                .alias("line")))
 
 
 def stock_peers(returns: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS,
@@ -111,31 +124,30 @@ def stock_peers(returns: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        low, high = table["low"][0], table["high"][0]
+        upright = table["upright"][0].as_py()
         days = np.unique(np.concatenate([np.unique(chunk.flatten()) for chunk in
                                          table["days"].chunks]))
         order = pc.sort_indices(table, [("ticker", "ascending")])
-        own = table["part"].take(order)
-        firsts, seconds = [
-            [rows[start:start + block_stocks] for start in range(0, len(rows), block_stocks)]
-            for rows in (order.filter(pc.equal(own, part)) for part in (low, high))]
-        for number, rows in enumerate(firsts):
-            first = table.take(rows)
-            a, stocks = _matrix(first, days), first["ticker"].to_pylist()
+        stocks, columns = table["ticker"].take(order), table["column"].take(order).to_numpy()
+        blocks = [slice(start, start + block_stocks) for start in range(0, len(order), block_stocks)]
+        for number, first in enumerate(blocks):
+            a = _matrices(table, order[first], days)
             # Each pair once, so that it reads the same both ways round.
-            for place in range(number if low == high else 0, len(seconds)):
-                second = table.take(seconds[place])
-                b, others = _matrix(second, days), second["ticker"].to_pylist()
-                found, shared = _correlations(a, b, min_days)
-                if low == high and place == number:
+            for second in blocks[number:]:
+                b = a if second == first else _matrices(table, order[second], days)
+                found, shared = _correlations(*a, *b, min_days)
+                # Stocks of one cell meet on all of its lines; only the upright one counts.
+                found[(columns[first, None] == columns[second]) != upright] = np.nan
+                if second == first:
                     upper = np.triu(np.ones_like(found, dtype=bool), 1)
                     found = np.where(upper, found, np.where(upper.T, found.T, np.nan))
                 else:
-                    yield from _best(found.T, shared.T, others, stocks, peers).to_batches()
-                yield from _best(found, shared, stocks, others, peers).to_batches()
+                    yield from _best(found.T, shared.T, stocks[second], stocks[first],
+                                     peers).to_batches()
+                yield from _best(found, shared, stocks[first], stocks[second], peers).to_batches()
 
     closest = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    return (paired_histories(returns, block_stocks).groupBy("low", "high").applyInArrow(
+    return (paired_histories(returns, block_stocks).groupBy("slope", "line").applyInArrow(
         compare, "ticker string, peer string, correlation double, days bigint")
         .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= peers)
         .select("ticker", "rank", "peer", "correlation", "days"))

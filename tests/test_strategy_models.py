@@ -1,8 +1,10 @@
 """Peers, momentum, the direction model and the feed's history, on small invented rows."""
 
 import datetime as dt
+import itertools
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -59,6 +61,31 @@ def test_histories_are_copied_as_often_for_many_stocks_as_for_few(spark):
     assert found[0] == found[1] and len(found[0]) == 1500
 
 
+def test_every_pair_of_stocks_meets_once_with_few_copies(spark):
+    returns = _returns(spark, {f"T{n:03d}": [0.1] for n in range(150)})
+    copies = peers.paired_histories(returns, block_stocks=5).collect()
+    assert len(copies) == 8 * 150
+    groups = defaultdict(list)
+    for row in copies:
+        groups[row["slope"], row["line"], row["upright"]].append((row["ticker"], row["column"]))
+    met = Counter((a, b) for (_, _, upright), stocks in groups.items()
+                  for (a, column), (b, other) in itertools.combinations(sorted(stocks), 2)
+                  if (column == other) == upright)
+    assert set(met.values()) == {1} and len(met) == 150 * 149 // 2
+
+
+def test_a_stock_without_name_and_endless_returns_keep_their_place(spark):
+    draw = random.Random(5)
+    market = [draw.gauss(0, 0.02) for _ in range(70)]
+    histories = {None: market, "A": market, "B": [-value for value in market],
+                 "ENDLESS": [math.inf, *market[1:]], "UNKNOWN": [math.nan, *market[1:]]}
+    found = {(row["ticker"], row["peer"]): (row["correlation"], row["days"])
+             for row in peers.stock_peers(_returns(spark, histories)).collect()}
+    expected = {(None, "A"): (1.0, 70), (None, "B"): (-1.0, 70), (None, "UNKNOWN"): (1.0, 69),
+                ("A", "B"): (-1.0, 70), ("A", "UNKNOWN"): (1.0, 69), ("B", "UNKNOWN"): (-1.0, 69)}
+    assert found == expected | {(b, a): value for (a, b), value in expected.items()}
+
+
 def test_peers_of_nothing(spark):
     assert peers.stock_peers(_returns(spark, {"A": [0.1]}).limit(0)).collect() == []
     assert peers.stock_peers(_returns(spark, {"A": [0.1, 0.2] * 40})).collect() == []
