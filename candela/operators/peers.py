stock_peers: leave out histories too short for any peer before copying them

Symptom: stock_peers copied and compared stocks with fewer than 60 returns, although two stocks need 60 common days for a correlation.
Evidence: over 1,140 stocks the comparison read 6,808 copied histories, and only 500 of 851 stocks have 60 returns.
Fix: stocks with fewer returns than the least number of common days are filtered out before their histories are copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 558 s, shuffle 4.24 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8980 -> 3586 s, shuffle 25.49 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 119 -> 90 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 652 -> 486 s, shuffle 4.24 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -90,15 +90,19 @@ def _grid_side(stocks: int, block_stocks: int) -> int:
     return side
 
 
-def paired_histories(returns: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
+def paired_histories(returns: DataFrame, block_stocks: int = BLOCK_STOCKS,
+                     min_days: int = MIN_DAYS) -> DataFrame:
     """Every ticker's days and returns, once for each line of the grid through its cell.
 
+    Tickers with fewer than ``min_days`` returns cannot share as many, so they are left out.
     ``slope`` and ``line`` name the line, and ``column`` is that of the ticker's cell. The
     upright lines have the greatest slope.
     """
-    histories = returns.groupBy("ticker").agg(
+    histories = (returns.groupBy("ticker").agg(
         F.array_sort(F.collect_list(F.struct("date", "daily_return"))).alias("history"))
-    side = _grid_side(returns.select("ticker").distinct().count(), block_stocks)
+        .where(F.size("history") >= min_days))
+    stocks = returns.groupBy("ticker").count().where(F.col("count") >= min_days).count()
+    side = _grid_side(stocks, block_stocks)
     cell = F.pmod(F.xxhash64("ticker"), F.lit(side * side))
     return (histories.select(
         "ticker", (cell % side).alias("column"), F.floor(cell / side).alias("row"),
@@ -147,7 +151,7 @@ def stock_peers(returns: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS
                 yield from _best(found, shared, stocks[first], stocks[second], peers).to_batches()
 
     closest = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    return (paired_histories(returns, block_stocks).groupBy("slope", "line").applyInArrow(
+    return (paired_histories(returns, block_stocks, min_days).groupBy("slope", "line").applyInArrow(
         compare, "ticker string, peer string, correlation double, days bigint")
         .withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= peers)
         .select("ticker", "rank", "peer", "correlation", "days"))

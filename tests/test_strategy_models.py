@@ -63,7 +63,7 @@ def test_histories_are_copied_as_often_for_many_stocks_as_for_few(spark):
 
 def test_every_pair_of_stocks_meets_once_with_few_copies(spark):
     returns = _returns(spark, {f"T{n:03d}": [0.1] for n in range(150)})
-    copies = peers.paired_histories(returns, block_stocks=5).collect()
+    copies = peers.paired_histories(returns, block_stocks=5, min_days=1).collect()
     assert len(copies) == 8 * 150
     groups = defaultdict(list)
     for row in copies:
@@ -74,6 +74,12 @@ def test_every_pair_of_stocks_meets_once_with_few_copies(spark):
     assert set(met.values()) == {1} and len(met) == 150 * 149 // 2
 
 
+def test_histories_too_short_for_any_peer_are_not_copied(spark):
+    returns = _returns(spark, {"OLD": [0.1] * 60, "GAPS": [0.1, None] * 60, "NEW": [0.1] * 59})
+    copied = {row["ticker"] for row in peers.paired_histories(returns).collect()}
+    assert copied == {"OLD", "GAPS"}
+
+
 def test_a_stock_without_name_and_endless_returns_keep_their_place(spark):
     draw = random.Random(5)
     market = [draw.gauss(0, 0.02) for _ in range(70)]
